@@ -1,0 +1,67 @@
+"""Compare a Spark result with a brute-force DuckDB query over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+
+def duckdb_rows(table_dir: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(table_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def canon(v, digits: int = 6):
+    """A hashable, rounding-tolerant form of one value."""
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        if math.isinf(v):
+            return "inf" if v > 0 else "-inf"
+        if v == 0:
+            return 0.0
+        return float(f"{v:.{digits}g}")
+    if isinstance(v, int):
+        return float(v)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(canon(x, digits) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(canon(x, digits) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(canon(x, digits) for x in v)
+    return v
+
+
+def assert_same_rows(spark_df, table_dir: str, sql: str, digits: int = 6):
+    """Spark result and SQL result hold the same rows (as a multiset) and columns."""
+    cols, expected = duckdb_rows(table_dir, sql)
+    assert list(spark_df.columns) == cols, (spark_df.columns, cols)
+    got = Counter(tuple(canon(x, digits) for x in r) for r in spark_df.collect())
+    want = Counter(tuple(canon(x, digits) for x in r) for r in expected)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
+        f"missing e.g. {list(missing)[:3]}; unexpected e.g. {list(extra)[:3]}"
+    )
