@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from tickerlens.plans import rates
+from tickerlens.plans import market, news, rates
 
 JOBS = {
     name: getattr(module, name)
-    for module in (rates,)
+    for module in (rates, news, market)
     for name in dir(module)
     if not name.startswith("_") and callable(getattr(module, name)) and getattr(getattr(module, name), "__module__", "") == module.__name__
 }
