@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlens.operators import messages as M
 from tickerlens.operators import rates as R
 from tickerlens.operators import windows as W
 from tickerlens.session import use_utc
@@ -105,3 +106,8 @@ def lag_features(spark: SparkSession, root: str) -> DataFrame:
     """Padded lag features, target and next-step features per window."""
     use_utc(spark)
     return W.lag_features(price_windows(spark, root))
+
+
+def relay_rate_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Price messages as keyless JSON values for another topic."""
+    return M.rate_messages(tables.rate_ticks(spark, root))

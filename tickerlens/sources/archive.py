@@ -46,3 +46,21 @@ def export_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read delimited text with a header into declared types."""
     return spark.read.schema(schema).option("header", True).option("sep", sep).option("mode", "PERMISSIVE").csv(path)
+
+
+def export_delimited(df: DataFrame, path: str, sep: str) -> None:
+    """Delimited text with a header and any separator, such as ``;-;``."""
+    df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+
+
+def read_news_export(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";-;") -> DataFrame:
+    """Read news exports: delimited text with a header, fields possibly spanning
+    lines, into declared types; malformed cells become NULL."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("sep", sep)
+        .option("multiLine", True)
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
