@@ -86,7 +86,7 @@ def incremental_rates_load(spark: SparkSession, root: str, work_dir: str | None
     return spark.read.schema(CURATED_RATES).parquet(f"{out}/cryptorates")
 
 
-def news_file_stream(spark: SparkSession, root: str, work_dir: str | None = None, files_per_trigger: int = 2) -> DataFrame:
+def news_file_stream(spark: SparkSession, root: str, work_dir: str | None = None, files_per_trigger: int = 8) -> DataFrame:
     """Land the news archive by provider and day, replay it as a stream a few
     files per trigger, restart once from the checkpoint, and return what the
     stream delivered."""

@@ -50,17 +50,28 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
 
 def export_delimited(df: DataFrame, path: str, sep: str) -> None:
     """Delimited text with a header and any separator, such as ``;-;``."""
-    df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("sep", sep)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_news_export(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";-;") -> DataFrame:
     """Read news exports: delimited text with a header, fields possibly spanning
-    lines, into declared types; malformed cells become NULL."""
+    lines, into declared types; malformed cells become NULL.  As in the
+    exports themselves, an empty field reads as NULL; surrounding white
+    space is kept."""
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", sep)
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
