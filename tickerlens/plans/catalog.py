@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from tickerlens.plans import archive, market, news, pages, rates
+from tickerlens.plans import archive, forecast, market, news, pages, rates
 
 JOBS = {
     name: getattr(module, name)
-    for module in (rates, news, market, pages, archive)
+    for module in (rates, news, market, pages, archive, forecast)
     for name in dir(module)
     if not name.startswith("_") and callable(getattr(module, name)) and getattr(getattr(module, name), "__module__", "") == module.__name__
 }
