@@ -108,3 +108,112 @@ def preview_batches(spark: SparkSession, root: str, n: int = 20, work_dir: str |
         SJ.run_preview(spark, shown, f"{out}/{name}", f"{out}/{name}-checkpoint", n)
         parts.append(spark.read.parquet(f"{out}/{name}"))
     return parts[0].unionByName(parts[1]).select("source", "batch_id", "row")
+
+
+def curate_rates_table(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """The batch curation job: land raw prices by day, read the archive with its
+    declared schema, curate, and write the curated table partitioned by day.
+
+    Writing uses dynamic partition overwrite, so re-running a day replaces that
+    day's rows while other days stay; a new table is created when missing.
+    Returns the curated table as stored.
+    """
+    use_utc(spark)
+    out = work_dir or new_work_dir(spark, "cryptorates")
+    land_rate_ticks(tables.rate_ticks(spark, root), f"{out}/raw")
+    raw = archive.read_landed(spark, f"{out}/raw", LANDED_TICKS)
+    curated = R.curate_rates(raw).withColumn("day", utc_day(F.col("time_stamp")))
+    archive.land_partitioned(curated, f"{out}/cryptorates", ["day"])
+    stored = archive.read_landed(spark, f"{out}/cryptorates", T.StructType([*CURATED_RATES.fields, T.StructField("day", T.StringType())]))
+    return stored.drop("day")
+
+
+CURATED_NEWS = T.StructType(
+    [
+        T.StructField("article_id", T.StringType()),
+        T.StructField("content", T.StringType()),
+        T.StructField("time_stamp", T.TimestampType()),
+        T.StructField("mentions_bitcoin", T.BooleanType()),
+        T.StructField("mentions_ethereum", T.BooleanType()),
+        T.StructField("mentions_dogecoin", T.BooleanType()),
+    ]
+)
+
+
+def curate_news_table(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """The batch news curation job: read the raw archive by provider and day
+    folder, keep Bitcoin articles with their mention flags, and append them to
+    the curated news table (Parquet, created when missing).  Returns the table."""
+    from tickerlens.operators.news import curate_news
+
+    use_utc(spark)
+    out = work_dir or new_work_dir(spark, "cryptonews")
+    land_news(tables.news_articles(spark, root), f"{out}/raw")
+    raw = archive.read_landed(spark, f"{out}/raw", NEWS_ARTICLES)
+    archive.append_table(curate_news(raw), f"{out}/cryptonews")
+    return spark.read.schema(CURATED_NEWS).parquet(f"{out}/cryptonews")
+
+
+def validate_rate_ticks_tables(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Validate every price message, writing ``ok`` rows to the valid table and
+    all others, with their status, to the quarantine table.  Returns
+    ``msg_id, status`` of both tables."""
+    out = work_dir or new_work_dir(spark, "rates-validation")
+    checked = R.validate_rate_ticks(tables.rate_ticks(spark, root))
+    checked.write.mode("overwrite").partitionBy("status").parquet(f"{out}/checked")
+    stored = spark.read.parquet(f"{out}/checked")
+    archive.append_table(stored.where(F.col("status") == "ok").drop("status"), f"{out}/valid")
+    archive.append_table(stored.where(F.col("status") != "ok"), f"{out}/quarantine")
+    valid = spark.read.parquet(f"{out}/valid").select("msg_id", F.lit("ok").alias("status"))
+    quarantined = spark.read.parquet(f"{out}/quarantine").select("msg_id", "status")
+    return valid.unionByName(quarantined)
+
+
+def validate_feed_responses_tables(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Validate every stored provider response and write the unreadable ones
+    (neither ``ok`` nor ``empty``) to the quarantine table.  Returns the status
+    of every response."""
+    from tickerlens.operators.feeds import validate_feed_responses
+
+    out = work_dir or new_work_dir(spark, "feed-validation")
+    checked = validate_feed_responses(tables.feed_responses(spark, root))
+    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    stored = spark.read.parquet(f"{out}/checked")
+    archive.append_table(stored.where(~F.col("status").isin("ok", "empty")), f"{out}/quarantine")
+    return stored.select("response_id", "provider", "status", "item_count")
+
+
+def serving_store_with_retention(spark: SparkSession, root: str, as_of=None, work_dir: str | None = None) -> DataFrame:
+    """Store forecast micro-batches in the serving table (one folder per batch
+    id, a replayed batch replacing its folder), then expire forecasts written
+    more than a week before ``as_of`` (default: the latest write) by writing
+    the merged live rows as the new table version.  Returns that version."""
+    from tickerlens.operators import serving as V
+
+    out = work_dir or new_work_dir(spark, "serving")
+    batches = tables.forecast_batches(spark, root)
+    archive.land_partitioned(batches, f"{out}/batches", ["batch_id"])
+    stored = spark.read.parquet(f"{out}/batches")
+    when = as_of or V.latest_write_time(stored)
+    live = V.merge_latest(stored)
+    if when is not None:
+        live = V.apply_retention(live, when)
+    live.write.mode("overwrite").parquet(f"{out}/current")
+    return spark.read.parquet(f"{out}/current").select(*V.SERVING_COLUMNS)
+
+
+def article_sentiment_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Majority sentence label of each Bitcoin article, computed as a stream
+    over the news table: each micro-batch's first rows are kept for display
+    and all rows are written to the sink.  Returns the sink."""
+    from tickerlens.operators import sentiment as S
+
+    out = work_dir or new_work_dir(spark, "article-sentiment")
+    lexicon = S.lexicon_map(tables.sentiment_lexicon(spark, root))
+    news = file_stream(spark, root, NEWS_ARTICLES, 1, glob="news_articles.parquet")
+    labelled = S.article_sentiment(news, lexicon)
+    SJ.run_preview(spark, labelled, f"{out}/shown", f"{out}/shown-checkpoint")
+    from tickerlens.streaming.core import run_available
+
+    run_available(labelled, f"{out}/labels", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/labels").select("article_id", "text", "timestamp", "sentiment")
