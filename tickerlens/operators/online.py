@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlens.operators.ordered import positions, running_totals, time_chunk
+from tickerlens.operators.ordered import running_totals, time_chunk
+from tickerlens.session import materialize
 
 N_LAGS = 10
 
@@ -215,8 +216,8 @@ def online_forest(
     rows = rows.select("*", *exprs)
     keys = ["currency", "member"]
     chunk = time_chunk(F.col("end_window"), chunk_seconds)
-    numbered = positions(rows, keys, ["end_window"], chunk)
-    totals = running_totals(numbered, keys, ["end_window"], stat_cols, chunk)
+    rows = materialize(rows, "forest-members")
+    totals = materialize(running_totals(rows, keys, ["end_window"], stat_cols, chunk, position="position"), "forest-totals")
     lagged = totals.select(
         *keys, (F.col("position") + window).alias("position"), *[F.col(f"{c}_total").alias(f"{c}_old") for c in stat_cols]
     )

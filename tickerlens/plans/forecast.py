@@ -10,7 +10,7 @@ from tickerlens.operators import online as O
 from tickerlens.operators import serving as V
 from tickerlens.operators import windows as W
 from tickerlens.plans.rates import price_windows
-from tickerlens.session import new_work_dir, use_utc
+from tickerlens.session import materialize, new_work_dir, use_utc
 from tickerlens.streaming.jobs import serving_writer
 
 
@@ -23,7 +23,7 @@ def prequential_forecast(spark: SparkSession, root: str) -> DataFrame:
     least squares on lag features, score it, learn it, forecast the next
     price; with the rolling RMSE of the last 10 forecasts."""
     use_utc(spark)
-    windows = price_windows(spark, root)
+    windows = materialize(price_windows(spark, root), "price-windows")
     pq = O.prequential_least_squares(W.lag_features(windows))
     starts = windows.select(F.col("window_end").alias("end_window"), F.col("symbol").alias("currency"), F.col("window_start").alias("start_window"))
     return _with_error(pq, "rolling_rmse").join(starts, ["end_window", "currency"]).select(
@@ -35,7 +35,7 @@ def online_forest_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Per coin, forecasts of an online forest of 50 randomized trees trained
     window by window, with the rolling RMSE of its last 10 back-tests."""
     use_utc(spark)
-    windows = price_windows(spark, root)
+    windows = materialize(price_windows(spark, root), "price-windows")
     f = O.online_forest(W.lag_features(windows))
     starts = windows.select(F.col("window_end").alias("end_window"), F.col("symbol").alias("currency"), F.col("window_start").alias("start_window"))
     return _with_error(f, "rolling_rmse").join(starts, ["end_window", "currency"]).select(
@@ -48,7 +48,7 @@ def forecast_record(spark: SparkSession, root: str) -> DataFrame:
     rolling RMSE, trend forecast and its rolling RMSE, the actual price, and
     both back-test forecasts."""
     use_utc(spark)
-    windows = price_windows(spark, root)
+    windows = materialize(price_windows(spark, root), "price-windows")
     trend = W.trend_forecast_with_error(windows)
     forest = _with_error(O.online_forest(W.lag_features(windows)), "rolling_rmse").select(
         "end_window",

@@ -35,3 +35,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared root, unique to this run."""
     return f"{shared_root(spark)}/tickerlens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet below the shared root and read it back.
+
+    Cuts the lineage of a result that several later branches reuse, so the
+    branches neither recompute it nor rescan its inputs, and a lost executor
+    only recomputes from this table.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
