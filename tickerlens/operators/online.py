@@ -216,7 +216,6 @@ def online_forest(
     rows = rows.select("*", *exprs)
     keys = ["currency", "member"]
     chunk = time_chunk(F.col("end_window"), chunk_seconds)
-    rows = materialize(rows, "forest-members")
     totals = materialize(running_totals(rows, keys, ["end_window"], stat_cols, chunk, position="position"), "forest-totals")
     lagged = totals.select(
         *keys, (F.col("position") + window).alias("position"), *[F.col(f"{c}_total").alias(f"{c}_old") for c in stat_cols]

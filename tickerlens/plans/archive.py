@@ -184,22 +184,21 @@ def validate_feed_responses_tables(spark: SparkSession, root: str, work_dir: str
 
 
 def serving_store_with_retention(spark: SparkSession, root: str, as_of=None, work_dir: str | None = None) -> DataFrame:
-    """Store forecast micro-batches in the serving table (one folder per batch
-    id, a replayed batch replacing its folder), then expire forecasts written
-    more than a week before ``as_of`` (default: the latest write) by writing
-    the merged live rows as the new table version.  Returns that version."""
+    """Merge forecast micro-batches into the serving table (last write wins per
+    window end and coin) and store it; then expire forecasts written more than
+    a week before ``as_of`` (default: the latest write) by writing the live
+    rows as the table's next version, so expired rows are gone from storage.
+    Returns that version."""
     from tickerlens.operators import serving as V
 
     out = work_dir or new_work_dir(spark, "serving")
     batches = tables.forecast_batches(spark, root)
-    archive.land_partitioned(batches, f"{out}/batches", ["batch_id"])
-    stored = spark.read.parquet(f"{out}/batches")
+    V.merge_latest(batches).write.mode("overwrite").parquet(f"{out}/v1")
+    stored = spark.read.parquet(f"{out}/v1")
     when = as_of or V.latest_write_time(stored)
-    live = V.merge_latest(stored)
-    if when is not None:
-        live = V.apply_retention(live, when)
-    live.write.mode("overwrite").parquet(f"{out}/current")
-    return spark.read.parquet(f"{out}/current").select(*V.SERVING_COLUMNS)
+    live = stored if when is None else V.apply_retention(stored, when)
+    live.write.mode("overwrite").parquet(f"{out}/v2")
+    return spark.read.parquet(f"{out}/v2").select(*V.SERVING_COLUMNS)
 
 
 def article_sentiment_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
