@@ -56,7 +56,7 @@ def curate_rates(
 
 
 def _blank(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == F.lit(""))
+    return c.isNull() | c.rlike(r"^\s*$")
 
 
 def validate_rate_ticks(ticks: DataFrame) -> DataFrame:

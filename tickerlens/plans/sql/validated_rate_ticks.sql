@@ -6,7 +6,7 @@ WITH t AS (
   FROM rate_ticks)
 SELECT msg_id,
        CASE WHEN "timestamp" IS NULL THEN 'missing_timestamp'
-            WHEN symbol IS NULL OR trim(symbol) = '' THEN 'missing_symbol'
+            WHEN symbol IS NULL OR regexp_full_match(symbol, '\s*') THEN 'missing_symbol'
             WHEN p IS NULL OR isnan(p) THEN 'bad_price'
             WHEN msg_id > first_id THEN 'duplicate'
             ELSE 'ok' END AS status
