@@ -29,6 +29,21 @@ def filter_asset_type(df: DataFrame, kind: str = "crypto", col: str = "type") ->
     return df.where(F.col(col) == F.lit(kind))
 
 
+def derive_scaled(df: DataFrame, col: str, factor: float, out: str) -> DataFrame:
+    """Adds ``out = col * factor``."""
+    return df.withColumn(out, F.col(col) * F.lit(factor))
+
+
+def filter_time_range(df: DataFrame, col: str, after=None, until=None) -> DataFrame:
+    """Rows strictly after ``after`` and, when given, at or before ``until``."""
+    cond = F.lit(True)
+    if after is not None:
+        cond = cond & (F.col(col) > F.lit(after))
+    if until is not None:
+        cond = cond & (F.col(col) <= F.lit(until))
+    return df.where(cond)
+
+
 def fill_numeric_nulls(df: DataFrame, value: int = 0) -> DataFrame:
     """Fill NULLs of numeric columns only; text columns stay NULL."""
     return df.na.fill(value)

@@ -97,14 +97,18 @@ def document_polarity(news: DataFrame, lexicon: Column) -> DataFrame:
     ).select("article_id", "polarity", polarity_label(F.col("polarity")).alias("label"))
 
 
+def drop_neutral(df: DataFrame, label_col: str = "label") -> DataFrame:
+    """Removes rows labelled neutral."""
+    return df.where(F.col(label_col) != "neutral")
+
+
 def sentiment_distribution(news: DataFrame, lexicon: Column) -> DataFrame:
     """Positive and negative articles per asset word; neutral ones are left out."""
     scored = news.select(
         "content", "title", polarity_label(mean_known_weight(F.col("content"), lexicon)).alias("label")
     )
     return (
-        asset_matches(scored)
-        .where(F.col("label") != "neutral")
+        drop_neutral(asset_matches(scored))
         .groupBy("asset", "label")
         .agg(F.count(F.lit(1)).alias("article_count"))
     )

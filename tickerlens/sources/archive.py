@@ -75,3 +75,27 @@ def read_news_export(spark: SparkSession, path: str, schema: T.StructType, sep:
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+
+
+# The Avro file source, named by class so it resolves wherever the Avro
+# module's classes are on the classpath (the short name "avro" needs the
+# module registered as a package).
+AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
+
+
+def read_archive_day(spark: SparkSession, root: str, schema: T.StructType, day: str, fmt: str = "parquet") -> DataFrame:
+    """One day of a landed archive; the ``day`` filter prunes to that folder."""
+    from pyspark.sql import functions as F
+
+    return read_landed(spark, root, schema, fmt).where(F.col("day") == F.lit(day))
+
+
+def read_avro_files(spark: SparkSession, root: str, schema: T.StructType, suffix: str = "avro") -> DataFrame:
+    """Raw files whose name ends in ``suffix`` below ``root``, read as Avro with a declared schema."""
+    return (
+        spark.read.schema(schema)
+        .format(AVRO_FORMAT)
+        .option("pathGlobFilter", f"*{suffix}")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+    )
