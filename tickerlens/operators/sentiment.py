@@ -1,9 +1,10 @@
 """Lexicon sentiment: sentence labels, article labels and windowed indices.
 
-The lexicon (word -> weight) is turned into a map literal once per job, so
-scoring is a projection inside whole-stage code generation with no shuffle
-and no Python.  The lexicon's size is checked before it is collected; a
-lexicon too large for a literal is rejected with an explicit error.
+A lexicon (``word, weight``) of checked, bounded size becomes a map literal,
+so scoring is a projection with no shuffle and no Python.  A lexicon above
+the bound is never collected: sentences are exploded into tokens, joined to
+the lexicon table and summed back per sentence, with Spark choosing the
+join strategy from the table's measured size.
 """
 
 from __future__ import annotations
@@ -19,18 +20,24 @@ from tickerlens.functions.text import (
     polarity_label,
     positive_share,
     sentence_labels,
+    sentences,
+    tokens,
 )
 from tickerlens.operators.news import asset_matches, bitcoin_articles
 
-MAX_LEXICON_WORDS = 100_000
+MAX_LEXICON_WORDS = 50_000
 
 
-def lexicon_map(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> Column:
-    """A ``map<string,double>`` literal from a ``word, weight`` table of checked size."""
-    words = lexicon.where(F.col("word").isNotNull() & F.col("weight").isNotNull()).select("word", "weight")
-    n = words.count()
-    if n > max_words:
-        raise ValueError(f"lexicon has {n} words; at most {max_words} fit in a map literal")
+def _clean_lexicon(lexicon: DataFrame) -> DataFrame:
+    return lexicon.where(F.col("word").isNotNull() & F.col("weight").isNotNull()).select("word", "weight")
+
+
+def lexicon_map(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> Column | None:
+    """A ``map<string,double>`` literal from a ``word, weight`` table, or None
+    when the table has more than ``max_words`` words."""
+    words = _clean_lexicon(lexicon)
+    if words.limit(max_words + 1).count() > max_words:
+        return None
     rows = words.collect()
     if not rows:
         return F.create_map().cast("map<string,double>")
@@ -40,39 +47,76 @@ def lexicon_map(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> Colum
     )
 
 
-def sentence_sentiment(news: DataFrame, lexicon: Column) -> DataFrame:
+class Lexicon:
+    """A sentiment lexicon used either as a map literal or as a joined table."""
+
+    def __init__(self, table: DataFrame, max_words: int = MAX_LEXICON_WORDS):
+        self.table = _clean_lexicon(table)
+        self.map = lexicon_map(table, max_words)
+
+    def with_labels(self, df: DataFrame, text: str = "content", out: str = "labels") -> DataFrame:
+        """Adds the sentence labels of ``text`` (NULL text gives NULL)."""
+        if self.map is not None:
+            return df.withColumn(out, sentence_labels(F.col(text), self.map))
+        return _labels_by_join(df, text, out, self.table)
+
+    def with_polarity(self, df: DataFrame, text: str = "content", out: str = "polarity") -> DataFrame:
+        """Adds the mean weight of the known words of ``text`` (0 when none)."""
+        if self.map is not None:
+            return df.withColumn(out, mean_known_weight(F.col(text), self.map))
+        return _polarity_by_join(df, text, out, self.table)
+
+
+def _labels_by_join(df: DataFrame, text: str, out: str, lexicon: DataFrame) -> DataFrame:
+    d = df.withColumn("_rid", F.monotonically_increasing_id())
+    sents = d.select("_rid", F.posexplode(sentences(F.col(text))).alias("_si", "_s"))
+    toks = sents.select("_rid", "_si", F.explode(tokens(F.col("_s"))).alias("word"))
+    scored = (
+        toks.join(lexicon, "word", "left")
+        .groupBy("_rid", "_si")
+        .agg(F.sum(F.coalesce(F.col("weight"), F.lit(0.0))).alias("_score"))
+    )
+    labels = scored.groupBy("_rid").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_si", polarity_label(F.col("_score")).alias("l")))), lambda x: x["l"]).alias("_labels")
+    )
+    joined = d.join(labels, "_rid", "left")
+    empty = F.array().cast("array<string>")
+    return joined.withColumn(out, F.when(F.col(text).isNotNull(), F.coalesce(F.col("_labels"), empty))).drop("_rid", "_labels")
+
+
+def _polarity_by_join(df: DataFrame, text: str, out: str, lexicon: DataFrame) -> DataFrame:
+    d = df.withColumn("_rid", F.monotonically_increasing_id())
+    toks = d.select("_rid", F.explode(tokens(F.col(text))).alias("word"))
+    mean = toks.join(lexicon, "word", "inner").groupBy("_rid").agg(F.avg("weight").alias("_mean"))
+    return d.join(mean, "_rid", "left").withColumn(out, F.coalesce(F.col("_mean"), F.lit(0.0))).drop("_rid", "_mean")
+
+
+def sentence_sentiment(news: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Label of every sentence of every article with text."""
-    return news.where(F.col("content").isNotNull()).select(
-        "article_id", sentence_labels(F.col("content"), lexicon).alias("labels")
+    return lexicon.with_labels(news.where(F.col("content").isNotNull()).select("article_id", "content")).select(
+        "article_id", "labels"
     )
 
 
-def article_sentiment(news: DataFrame, lexicon: Column) -> DataFrame:
+def article_sentiment(news: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Majority sentence label of each Bitcoin article."""
-    return bitcoin_articles(news).select(
-        "article_id",
-        F.col("content").alias("text"),
-        "timestamp",
-        majority_label(sentence_labels(F.col("content"), lexicon)).alias("sentiment"),
+    labelled = lexicon.with_labels(bitcoin_articles(news).select("article_id", "content", "timestamp"))
+    return labelled.select(
+        "article_id", F.col("content").alias("text"), "timestamp", majority_label(F.col("labels")).alias("sentiment")
     )
 
 
-def sentence_label_histogram(news: DataFrame, lexicon: Column) -> DataFrame:
+def sentence_label_histogram(news: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Count of each sentence label per Bitcoin article, in first-seen order."""
-    return bitcoin_articles(news).select(
-        "article_id", label_histogram(sentence_labels(F.col("content"), lexicon)).alias("histogram")
-    )
+    labelled = lexicon.with_labels(bitcoin_articles(news).select("article_id", "content"))
+    return labelled.select("article_id", label_histogram(F.col("labels")).alias("histogram"))
 
 
-def scored_bitcoin_articles(news: DataFrame, lexicon: Column) -> DataFrame:
+def scored_bitcoin_articles(news: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Bitcoin articles with a publication time, each with its positive-sentence share."""
-    return (
-        bitcoin_articles(news)
-        .where(F.col("timestamp").isNotNull())
-        .select(
-            epoch_millis(F.col("timestamp")).alias("ts"),
-            positive_share(sentence_labels(F.col("content"), lexicon)).alias("score"),
-        )
+    articles = bitcoin_articles(news).where(F.col("timestamp").isNotNull()).select("content", "timestamp")
+    return lexicon.with_labels(articles).select(
+        epoch_millis(F.col("timestamp")).alias("ts"), positive_share(F.col("labels")).alias("score")
     )
 
 
@@ -85,16 +129,15 @@ def window_average(scored: DataFrame, size: str, time_col: str = "ts", value_col
     )
 
 
-def sentiment_index(news: DataFrame, lexicon: Column, size: str = "2 minutes") -> DataFrame:
+def sentiment_index(news: DataFrame, lexicon: Lexicon, size: str = "2 minutes") -> DataFrame:
     """Average positive-sentence share of Bitcoin articles per tumbling window."""
     return window_average(scored_bitcoin_articles(news, lexicon), size)
 
 
-def document_polarity(news: DataFrame, lexicon: Column) -> DataFrame:
+def document_polarity(news: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One signed tone score per article (mean known-word weight) and its label."""
-    return news.select(
-        "article_id", mean_known_weight(F.col("content"), lexicon).alias("polarity")
-    ).select("article_id", "polarity", polarity_label(F.col("polarity")).alias("label"))
+    scored = lexicon.with_polarity(news.select("article_id", "content"))
+    return scored.select("article_id", "polarity", polarity_label(F.col("polarity")).alias("label"))
 
 
 def drop_neutral(df: DataFrame, label_col: str = "label") -> DataFrame:
@@ -102,10 +145,10 @@ def drop_neutral(df: DataFrame, label_col: str = "label") -> DataFrame:
     return df.where(F.col(label_col) != "neutral")
 
 
-def sentiment_distribution(news: DataFrame, lexicon: Column) -> DataFrame:
+def sentiment_distribution(news: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Positive and negative articles per asset word; neutral ones are left out."""
-    scored = news.select(
-        "content", "title", polarity_label(mean_known_weight(F.col("content"), lexicon)).alias("label")
+    scored = lexicon.with_polarity(news.select("content", "title")).withColumn(
+        "label", polarity_label(F.col("polarity"))
     )
     return (
         drop_neutral(asset_matches(scored))

@@ -208,7 +208,7 @@ def article_sentiment_stream(spark: SparkSession, root: str, work_dir: str | Non
     from tickerlens.operators import sentiment as S
 
     out = work_dir or new_work_dir(spark, "article-sentiment")
-    lexicon = S.lexicon_map(tables.sentiment_lexicon(spark, root))
+    lexicon = S.Lexicon(tables.sentiment_lexicon(spark, root))
     news = file_stream(spark, root, NEWS_ARTICLES, 1, glob="news_articles.parquet")
     labelled = S.article_sentiment(news, lexicon)
     SJ.run_preview(spark, labelled, f"{out}/shown", f"{out}/shown-checkpoint")

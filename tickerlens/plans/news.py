@@ -13,7 +13,7 @@ from tickerlens.sources import tables
 
 
 def _lexicon(spark: SparkSession, root: str):
-    return S.lexicon_map(tables.sentiment_lexicon(spark, root))
+    return S.Lexicon(tables.sentiment_lexicon(spark, root))
 
 
 def curated_news(spark: SparkSession, root: str) -> DataFrame:

@@ -61,7 +61,13 @@ def run_news_replay(spark: SparkSession, landing: str, sink: str, checkpoint: st
 
 
 def sentiment_index_stream(news: DataFrame, lexicon, size: str = "2 minutes", delay: str = "2 minutes") -> DataFrame:
-    """Windowed sentiment index on a news stream, each window emitted once when closed."""
+    """Windowed sentiment index on a news stream, each window emitted once when closed.
+
+    Streams score with the lexicon's map literal; a lexicon too large for it
+    is rejected here.
+    """
+    if lexicon.map is None:
+        raise ValueError("streaming sentiment needs a lexicon small enough for a map literal")
     scored = S.scored_bitcoin_articles(news, lexicon).withWatermark("ts", delay)
     return S.window_average(scored, size)
 
