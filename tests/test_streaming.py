@@ -98,3 +98,39 @@ def test_archive_by_day_round_trip(spark, small_dir, scratch):
 def test_csv_export_round_trip(spark, small_dir, scratch):
     back = A.export_rates_csv(spark, small_dir, work_dir=f"{scratch}/csv")
     assert _bag(back) == _bag(curate_rates(tables.rate_ticks(spark, small_dir)))
+
+
+def test_sentiment_and_enrichment_streams_equal_batch(spark, small_dir, scratch):
+    from tickerlens.operators import sentiment as S
+    from tickerlens.operators.joins import enrich_with_window_score, windowed_ticks
+    from tickerlens.sources.schemas import NEWS_ARTICLES
+    from tickerlens.streaming.jobs import SENTIMENT_MESSAGE
+
+    news = tables.news_articles(spark, small_dir)
+    ticks = tables.rate_ticks(spark, small_dir)
+    lexicon = S.Lexicon(tables.sentiment_lexicon(spark, small_dir))
+    # Made-up closing rows far in the future: the first closing window is
+    # emitted and closes every real window downstream; the last stays open.
+    far = [4102444800000, 4102531200000]
+    closing_news = spark.createDataFrame(
+        [(f"closing-{i}", "digest", "2100-01-01", None, "Bitcoin good.", None, f"u{i}", t) for i, t in enumerate(far)],
+        NEWS_ARTICLES,
+    )
+    news.unionByName(closing_news).write.parquet(f"{scratch}/news")
+    SJ.run_sentiment_topic(spark, f"{scratch}/news", lexicon, f"{scratch}/sentiment", f"{scratch}/ck1", delay="1 day")
+    topic = spark.read.schema("key string, value string").parquet(f"{scratch}/sentiment")
+    got_index = topic.select(F.from_json("value", SENTIMENT_MESSAGE).alias("m")).select(
+        F.col("m.window.start").alias("window_start"), F.col("m.window.end").alias("window_end"), F.col("m.avg_sentiment").alias("avg_sentiment")
+    )
+    want_index = S.sentiment_index(news, lexicon)
+    assert _bag(got_index.where(F.year("window_start") < 2100)) == _bag(want_index)
+
+    closing_tick = spark.createDataFrame([(-1, "BTC", "1.0", far[0])], "msg_id long, symbol string, priceUsd string, timestamp long")
+    closing_tick = closing_tick.select(*[F.col(f.name) if f.name in closing_tick.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RATE_TICKS.fields])
+    ticks.unionByName(closing_tick).write.parquet(f"{scratch}/ticks")
+    SJ.run_rates_with_sentiment(spark, f"{scratch}/ticks", f"{scratch}/sentiment", f"{scratch}/joined", f"{scratch}/ck2", delay="1 day")
+    SJ.run_rates_with_sentiment(spark, f"{scratch}/ticks", f"{scratch}/sentiment", f"{scratch}/joined", f"{scratch}/ck2", delay="1 day")
+    schema = "window_start timestamp, window_end timestamp, msg_id long, id string, symbol string, changePercent24Hr string, priceUsd double, currency_timestamp timestamp, avg_sentiment double"
+    rows = spark.read.schema("key string, value string").json(f"{scratch}/joined").select(F.from_json("value", schema, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}).alias("r")).select("r.*")
+    want = enrich_with_window_score(windowed_ticks(ticks, "2 minutes"), want_index).select(*[c.split()[0] for c in schema.split(", ")])
+    assert _bag(rows.where(F.col("msg_id") >= 0)) == _bag(want)

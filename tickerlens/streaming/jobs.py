@@ -134,3 +134,69 @@ def run_preview(spark: SparkSession, stream: DataFrame, table: str, checkpoint:
 
 
 PREVIEW_EXTRA = T.StructField("batch_id", T.LongType())
+
+
+SENTIMENT_MESSAGE = T.StructType(
+    [
+        T.StructField(
+            "window",
+            T.StructType([T.StructField("start", T.TimestampType()), T.StructField("end", T.TimestampType())]),
+        ),
+        T.StructField("avg_sentiment", T.DoubleType()),
+    ]
+)
+TOPIC_RECORD = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+
+
+def sentiment_topic_stream(spark: SparkSession, topic: str) -> DataFrame:
+    """Sentiment-index messages of a topic folder as ``window_start, avg_sentiment`` rows."""
+    from tickerlens.functions.json import MESSAGE_TIME_FORMAT
+
+    raw = file_stream(spark, topic, TOPIC_RECORD)
+    m = F.from_json("value", SENTIMENT_MESSAGE, {"timestampFormat": MESSAGE_TIME_FORMAT})
+    return raw.select(m.alias("m")).select(F.col("m.window.start").alias("window_start"), F.col("m.avg_sentiment").alias("avg_sentiment"))
+
+
+def rates_with_sentiment_stream(ticks: DataFrame, scores: DataFrame, size: str = "2 minutes", delay: str = "10 minutes") -> DataFrame:
+    """BTC ticks left-outer-joined to the sentiment index of their window, as a
+    stream-stream join.
+
+    Each side is watermarked on its window start, the only event-time column
+    a side may carry into the join, so the tick time travels as microseconds
+    and is restored afterwards.  A tick whose window never gets a score is
+    emitted with NULL once both watermarks pass its window.
+    """
+    from tickerlens.operators.joins import windowed_ticks
+
+    t = windowed_ticks(ticks, size)
+    t = t.withColumn("_tick_us", F.unix_micros("currency_timestamp")).drop("currency_timestamp").withWatermark("window_start", delay)
+    s = scores.select(F.col("window_start").alias("_s_start"), "avg_sentiment").withWatermark("_s_start", delay)
+    joined = t.join(s, F.expr("window_start = _s_start"), "leftOuter")
+    return joined.select(
+        "window_start",
+        "window_end",
+        "msg_id",
+        "id",
+        "symbol",
+        "changePercent24Hr",
+        "priceUsd",
+        F.timestamp_micros("_tick_us").alias("currency_timestamp"),
+        "avg_sentiment",
+    )
+
+
+def run_rates_with_sentiment(
+    spark: SparkSession,
+    tick_landing: str,
+    topic: str,
+    sink: str,
+    checkpoint: str,
+    delay: str = "10 minutes",
+) -> dict | None:
+    """Enrich landed price messages with the sentiment topic into a JSON topic folder."""
+    from tickerlens.functions.json import encode_json
+
+    use_utc(spark)
+    ticks = file_stream(spark, tick_landing, RATE_TICKS)
+    joined = rates_with_sentiment_stream(ticks, sentiment_topic_stream(spark, topic), delay=delay)
+    return run_available(encode_json(joined), sink, checkpoint, fmt="json")
