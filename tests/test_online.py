@@ -105,3 +105,50 @@ def test_forest_recovers_after_level_shift(spark):
     errs = [abs(r.real_previous_value - r.prediction_previous_value) for r in got]
     assert all(math.isfinite(e) for e in errs)
     assert np.mean(errs[-40:]) < 5.0
+
+
+def test_streaming_learner_equals_batch_and_resumes(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tickerlens.streaming.jobs import run_prequential
+
+    lags = _lags(spark, n=60)
+    cut = T0 + dt.timedelta(seconds=10 * 30 * 37)
+    # Each round lands as one time-ordered file, as the windows stream emits them.
+    lags.where(F.col("end_window") <= cut).coalesce(1).sortWithinPartitions("end_window").write.parquet(f"{scratch}/lags/part=1")
+    run_prequential(spark, f"{scratch}/lags", f"{scratch}/out", f"{scratch}/ck")
+    lags.where(F.col("end_window") > cut).coalesce(1).sortWithinPartitions("end_window").write.parquet(f"{scratch}/lags/part=2")
+    run_prequential(spark, f"{scratch}/lags", f"{scratch}/out", f"{scratch}/ck")
+    got = _as_map(spark.read.parquet(f"{scratch}/out"))
+    want = _as_map(prequential_least_squares(lags))
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], rel=1e-6, abs=1e-6)
+
+
+def test_streaming_forecast_chain_equals_batch(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from tickerlens.operators.rates import usable_ticks
+    from tickerlens.operators.windows import lag_features, price_windows
+    from tickerlens.sources import tables
+    from tickerlens.sources.schemas import RATE_TICKS
+    from tickerlens.streaming.jobs import run_lag_features, run_prequential
+
+    ticks = tables.rate_ticks(spark, small_dir)
+    # Made-up closing ticks far in the future close every real window.
+    closing = spark.createDataFrame(
+        [(-1 - i, s, "1.0", 4102444800000) for i, s in enumerate(("BTC", "ETH", "DOGE"))],
+        "msg_id long, symbol string, priceUsd string, timestamp long",
+    ).select(*[F.col(f.name) if f.name in ("msg_id", "symbol", "priceUsd", "timestamp") else F.lit(None).cast(f.dataType).alias(f.name) for f in RATE_TICKS.fields])
+    ticks.write.parquet(f"{scratch}/land/round=1")
+    run_lag_features(spark, f"{scratch}/land", f"{scratch}/lags", f"{scratch}/ck1", delay="1 day")
+    run_prequential(spark, f"{scratch}/lags", f"{scratch}/pred", f"{scratch}/ck2")
+    closing.write.parquet(f"{scratch}/land/round=2")
+    run_lag_features(spark, f"{scratch}/land", f"{scratch}/lags", f"{scratch}/ck1", delay="1 day")
+    run_prequential(spark, f"{scratch}/lags", f"{scratch}/pred", f"{scratch}/ck2")
+    got = _as_map(spark.read.parquet(f"{scratch}/pred"))
+    want = _as_map(prequential_least_squares(lag_features(price_windows(usable_ticks(ticks)))))
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], rel=1e-6, abs=1e-6)

@@ -200,3 +200,110 @@ def run_rates_with_sentiment(
     ticks = file_stream(spark, tick_landing, RATE_TICKS)
     joined = rates_with_sentiment_stream(ticks, sentiment_topic_stream(spark, topic), delay=delay)
     return run_available(encode_json(joined), sink, checkpoint, fmt="json")
+
+
+LAG_FEATURES = T.StructType(
+    [
+        T.StructField("end_window", T.TimestampType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("train_features", T.ArrayType(T.DoubleType())),
+        T.StructField("target", T.DoubleType()),
+        T.StructField("next_features", T.ArrayType(T.DoubleType())),
+    ]
+)
+PREQUENTIAL_OUTPUT = (
+    "end_window timestamp, currency string, prediction_previous_value double, real_previous_value double, prediction double"
+)
+LEARNER_STATE = "a array<double>, b array<double>, n bigint, last_end timestamp"
+
+
+def _least_squares_step(ridge: float, n_rel: int):
+    """Stateful update for ``applyInPandasWithState``: per coin, in window
+    order, forecast from the stored sufficient statistics, then add the
+    window to them.  Windows not newer than the last one learned are skipped,
+    so a replayed micro-batch does not learn twice."""
+
+    def step(key, batches, state):
+        import numpy as np
+        import pandas as pd
+
+        dim = n_rel + 1
+        upper = np.triu_indices(dim)
+        if state.exists:
+            a_flat, b_vec, n, last_end = state.get
+            a_flat, b_vec = np.array(a_flat, dtype=float), np.array(b_vec, dtype=float)
+        else:
+            a_flat, b_vec, n, last_end = np.zeros(len(upper[0])), np.zeros(dim), 0, None
+        rows = pd.concat(list(batches)).sort_values("end_window")
+
+        def forecast(features):
+            base = features[-1]
+            if n == 0:
+                return base
+            m = np.zeros((dim, dim))
+            m[upper] = a_flat
+            m = m + m.T - np.diag(np.diag(m))
+            m = m + (ridge * np.trace(m) / dim + 1e-12) * np.eye(dim)
+            theta = np.linalg.solve(m, b_vec)
+            z = np.append(np.asarray(features[:n_rel]) - base, 1.0)
+            return base + float(z @ theta)
+
+        out = []
+        for r in rows.itertuples(index=False):
+            if last_end is not None and r.end_window <= last_end:
+                continue
+            x = np.asarray(r.train_features, dtype=float)
+            prev = forecast(x)
+            z = np.append(x[:n_rel] - x[-1], 1.0)
+            a_flat = a_flat + np.outer(z, z)[upper]
+            b_vec = b_vec + z * (r.target - x[-1])
+            n += 1
+            last_end = r.end_window
+            out.append((r.end_window, key[0], prev, r.target, forecast(np.asarray(r.next_features, dtype=float))))
+        state.update((a_flat.tolist(), b_vec.tolist(), int(n), last_end))
+        yield pd.DataFrame(out, columns=["end_window", "currency", "prediction_previous_value", "real_previous_value", "prediction"])
+
+    return step
+
+
+def prequential_stream(lags: DataFrame, ridge: float = 1e-6) -> DataFrame:
+    """Prequential online least squares on a stream of lag features.
+
+    Each coin's sufficient statistics live in Spark's state store, keyed by
+    coin and checkpointed with the query, so a restart resumes the model
+    instead of forgetting it.  Within a micro-batch windows are taken in
+    order; across micro-batches windows must arrive in order, as the windows
+    stream emits them (it only emits closed windows, newer than the last).
+    Agrees with ``prequential_least_squares``.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    return lags.groupBy("currency").applyInPandasWithState(
+        _least_squares_step(ridge, 8), PREQUENTIAL_OUTPUT, LEARNER_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def run_prequential(spark: SparkSession, lag_landing: str, sink: str, checkpoint: str, ridge: float = 1e-6) -> dict | None:
+    """Run the streaming learner over landed lag-feature files into a file sink."""
+    return run_available(prequential_stream(file_stream(spark, lag_landing, LAG_FEATURES), ridge), sink, checkpoint)
+
+
+def run_lag_features(
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    delay: str = "1 hour",
+    max_files_per_trigger: int = 4,
+) -> dict | None:
+    """First query of the streaming forecaster: closed price windows of landed
+    price files, turned into lag features and appended to a folder that the
+    learner query (``run_prequential``) reads in window order.
+
+    The learner runs as a second query because keyed state cannot follow a
+    windowed aggregation within one append-mode query.
+    """
+    use_utc(spark)
+    ticks = file_stream(spark, landing, RATE_TICKS, max_files_per_trigger)
+    lags = W.lag_features(price_windows_stream(ticks, delay))
+    return run_available(lags, sink, checkpoint)
