@@ -56,21 +56,23 @@ def latest_per_symbol(
 
     Each part is a partial aggregate (``max_by``) down to one row per
     currency, or one row in all for the news score; the small results are
-    joined to the fixed list of currencies.
+    joined on currency.
     """
-    spark = ticks.sparkSession
-    base = spark.createDataFrame([(c,) for c in currencies], "currency string").withColumn("_k", F.lit(1))
     price = ticks.groupBy(F.col("symbol").alias("currency")).agg(
         F.max_by("price", F.struct("ts", "msg_id")).alias("last_price")
     )
     fc = serving.groupBy("currency").agg(
         F.max_by(F.struct("end_window", "prediction_lr", "prediction_arf"), "end_window").alias("f")
     )
-    score = index.agg(F.max_by("avg_sentiment", "window_start").alias("avg_sentiment")).withColumn("_k", F.lit(1))
+    # One row per currency, each carrying the newest score: the global
+    # aggregate always yields exactly one row, which is fanned out to the
+    # fixed currency list without a join.
+    base = index.agg(F.max_by("avg_sentiment", "window_start").alias("avg_sentiment")).select(
+        F.explode(F.array(*[F.lit(c) for c in currencies])).alias("currency"), "avg_sentiment"
+    )
     return (
         base.join(price, "currency", "left")
         .join(fc, "currency", "left")
-        .join(score, "_k", "left")
         .select(
             "currency",
             "last_price",
