@@ -188,12 +188,3 @@ def distinct_counts(ticks: DataFrame) -> DataFrame:
         _distinct_with_null("symbol").cast("bigint").alias("symbol_count"),
         _distinct_with_null("timestamp").cast("bigint").alias("timestamp_count"),
     )
-
-
-def exact_distinct_count(df: DataFrame, c: str) -> int:
-    """Exact distinct count of one column, NULL counted once.
-
-    Deduplicates with a grouped aggregate first, so only distinct values
-    cross the shuffle; meant for columns already known to be small.
-    """
-    return df.select(c).distinct().count()

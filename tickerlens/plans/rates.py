@@ -76,10 +76,16 @@ def approx_distinct_counts(spark: SparkSession, root: str, exact_below: int = 10
             for c in ("symbol", "timestamp")
         ]
     ).first()
-    counts = {}
-    for c in ("symbol", "timestamp"):
-        estimate = int(est[c] or 0)
-        counts[c] = R.exact_distinct_count(crypto, c) if estimate < exact_below else estimate
+    small = [c for c in ("symbol", "timestamp") if int(est[c] or 0) < exact_below]
+    counts = {c: int(est[c] or 0) for c in ("symbol", "timestamp")}
+    if small:
+        exact = crypto.agg(
+            *[
+                (F.count_distinct(F.col(c)) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))).alias(c)
+                for c in small
+            ]
+        ).first()
+        counts.update({c: int(exact[c]) for c in small})
     return spark.createDataFrame(
         [(counts["symbol"], counts["timestamp"])], "symbol_count bigint, timestamp_count bigint"
     )
