@@ -33,7 +33,7 @@ def _lags(spark, n=120, coins=("BTC", "ETH"), seed=1, shift_at=None):
     )
 
 
-def _replay_least_squares(rows, ridge=1e-6):
+def _replay_least_squares(rows, ridge=100.0):
     out = {}
     by = {}
     for r in rows:
@@ -50,7 +50,7 @@ def _replay_least_squares(rows, ridge=1e-6):
                     return base
                 z = np.array(zs)
                 a = z.T @ z
-                a = a + (ridge * np.trace(a) / a.shape[0] + 1e-12) * np.eye(a.shape[0])
+                a = a + (ridge * np.trace(a) / (a.shape[0] * len(zs)) + 1e-12) * np.eye(a.shape[0])
                 theta = np.linalg.solve(a, z.T @ np.array(ds))
                 return base + np.append(feat[:8] - base, 1.0) @ theta
 

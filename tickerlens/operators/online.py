@@ -78,8 +78,8 @@ def _ls_predict_udf(ridge: float):
             m = np.zeros((len(b_m), dim, dim))
             m[:, upper[0], upper[1]] = np.stack(a[trained].to_numpy())
             m = m + np.transpose(m, (0, 2, 1)) - m * np.eye(dim)
-            scale = np.trace(m, axis1=1, axis2=2) / dim
-            m = m + (ridge * scale + 1e-12)[:, None, None] * np.eye(dim)
+            per_sample = np.trace(m, axis1=1, axis2=2) / (dim * n[trained].to_numpy())
+            m = m + (ridge * per_sample + 1e-12)[:, None, None] * np.eye(dim)
             theta = np.linalg.solve(m, b_m[:, :, None])[:, :, 0]
             out[trained] = out[trained] + np.einsum("ij,ij->i", theta, z_m)
         return pd.Series(out)
@@ -87,12 +87,14 @@ def _ls_predict_udf(ridge: float):
     return predict
 
 
-def prequential_least_squares(lags: DataFrame, ridge: float = 1e-6, chunk_seconds: int = 3600) -> DataFrame:
+def prequential_least_squares(lags: DataFrame, ridge: float = 100.0, chunk_seconds: int = 3600) -> DataFrame:
     """Prequential online least squares per coin on lag features.
 
     Before learning window ``t`` the model is the ridge-regularised least
     squares fit on all earlier windows; with no earlier window it forecasts
-    the newest lag.  Returns ``prediction_previous_value`` (forecast of the
+    the newest lag.  The ridge prior weighs as much as ``ridge`` average
+    samples, pulling early models toward "no change" and fading as windows
+    accumulate.  Returns ``prediction_previous_value`` (forecast of the
     window's last price), ``real_previous_value`` and ``prediction`` (the
     next price, after learning the window).
     """

@@ -243,7 +243,7 @@ def _least_squares_step(ridge: float, n_rel: int):
             m = np.zeros((dim, dim))
             m[upper] = a_flat
             m = m + m.T - np.diag(np.diag(m))
-            m = m + (ridge * np.trace(m) / dim + 1e-12) * np.eye(dim)
+            m = m + (ridge * np.trace(m) / (dim * n) + 1e-12) * np.eye(dim)
             theta = np.linalg.solve(m, b_vec)
             z = np.append(np.asarray(features[:n_rel]) - base, 1.0)
             return base + float(z @ theta)
@@ -266,7 +266,7 @@ def _least_squares_step(ridge: float, n_rel: int):
     return step
 
 
-def prequential_stream(lags: DataFrame, ridge: float = 1e-6) -> DataFrame:
+def prequential_stream(lags: DataFrame, ridge: float = 100.0) -> DataFrame:
     """Prequential online least squares on a stream of lag features.
 
     Each coin's sufficient statistics live in Spark's state store, keyed by
@@ -283,7 +283,7 @@ def prequential_stream(lags: DataFrame, ridge: float = 1e-6) -> DataFrame:
     )
 
 
-def run_prequential(spark: SparkSession, lag_landing: str, sink: str, checkpoint: str, ridge: float = 1e-6) -> dict | None:
+def run_prequential(spark: SparkSession, lag_landing: str, sink: str, checkpoint: str, ridge: float = 100.0) -> dict | None:
     """Run the streaming learner over landed lag-feature files into a file sink."""
     return run_available(prequential_stream(file_stream(spark, lag_landing, LAG_FEATURES), ridge), sink, checkpoint)
 
