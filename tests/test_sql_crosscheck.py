@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the rows that SQL returns."""
+"""Every job that has cross-check SQL returns exactly the rows that SQL returns."""
 
 from __future__ import annotations
 
@@ -6,21 +6,21 @@ import pytest
 
 from tests.oracle import assert_same_rows
 from tickerlens.plans import catalog
-from tickerlens.plans.sql import available, reference_sql
+from tickerlens.plans.sql import available, statement
 
 
 @pytest.mark.parametrize("name", available())
-def test_job_matches_reference_sql(spark, medium_dir, name):
+def test_job_matches_sql(spark, medium_dir, name):
     job = catalog.JOBS[name]
-    assert_same_rows(job(spark, medium_dir), medium_dir, reference_sql(name))
+    assert_same_rows(job(spark, medium_dir), medium_dir, statement(name))
 
 
 @pytest.mark.parametrize("name", available())
-def test_job_matches_reference_sql_on_odd_rows(spark, name):
+def test_job_matches_sql_on_odd_rows(spark, name):
     import os
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-rows folder")
     job = catalog.JOBS[name]
-    assert_same_rows(job(spark, odd), odd, reference_sql(name))
+    assert_same_rows(job(spark, odd), odd, statement(name))

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one file per job, named like the job function.
+"""Cross-check SQL for DuckDB, one file per job, named like the job function.
 
 Each file states what its job returns as a straightforward query over the
 raw tables registered as views under their names.  Tests run both and
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
