@@ -134,3 +134,28 @@ def test_sentiment_and_enrichment_streams_equal_batch(spark, small_dir, scratch)
     rows = spark.read.schema("key string, value string").json(f"{scratch}/joined").select(F.from_json("value", schema, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}).alias("r")).select("r.*")
     want = enrich_with_window_score(windowed_ticks(ticks, "2 minutes"), want_index).select(*[c.split()[0] for c in schema.split(", ")])
     assert _bag(rows.where(F.col("msg_id") >= 0)) == _bag(want)
+
+
+def test_one_query_news_enrichment_equals_batch(spark, small_dir, scratch):
+    from tickerlens.operators import sentiment as S
+    from tickerlens.operators.joins import enrich_with_window_score, windowed_ticks
+    from tickerlens.sources.schemas import NEWS_ARTICLES
+
+    news = tables.news_articles(spark, small_dir)
+    ticks = tables.rate_ticks(spark, small_dir)
+    lexicon = S.Lexicon(tables.sentiment_lexicon(spark, small_dir))
+    # Made-up closing rows far in the future close every real window on both sides.
+    far = 4102444800000
+    closing_news = spark.createDataFrame([("closing", "digest", "2100-01-01", None, "Bitcoin good.", None, "u", far)], NEWS_ARTICLES)
+    closing_tick = spark.createDataFrame([(-1, "BTC", "1.0", far)], "msg_id long, symbol string, priceUsd string, timestamp long")
+    closing_tick = closing_tick.select(*[F.col(f.name) if f.name in closing_tick.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RATE_TICKS.fields])
+    news.write.parquet(f"{scratch}/news/r=1")
+    ticks.write.parquet(f"{scratch}/ticks/r=1")
+    SJ.run_rates_with_news(spark, f"{scratch}/ticks", f"{scratch}/news", lexicon, f"{scratch}/out", f"{scratch}/ck", delay="1 day")
+    closing_news.write.parquet(f"{scratch}/news/r=2")
+    closing_tick.write.parquet(f"{scratch}/ticks/r=2")
+    SJ.run_rates_with_news(spark, f"{scratch}/ticks", f"{scratch}/news", lexicon, f"{scratch}/out", f"{scratch}/ck", delay="1 day")
+    got = spark.read.parquet(f"{scratch}/out").where(F.col("msg_id") >= 0)
+    scores = S.window_average(S.scored_bitcoin_articles(news, lexicon), "5 minutes")
+    want = enrich_with_window_score(windowed_ticks(ticks, "5 minutes", time_name="tick_time"), scores).select(*got.columns)
+    assert _bag(got) == _bag(want)

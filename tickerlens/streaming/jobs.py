@@ -307,3 +307,45 @@ def run_lag_features(
     ticks = file_stream(spark, landing, RATE_TICKS, max_files_per_trigger)
     lags = W.lag_features(price_windows_stream(ticks, delay))
     return run_available(lags, sink, checkpoint)
+
+
+def rates_with_news_stream(ticks: DataFrame, news: DataFrame, lexicon, size: str = "5 minutes", delay: str = "10 minutes") -> DataFrame:
+    """BTC ticks joined to the windowed mean sentiment of Bitcoin articles in
+    one streaming query: a watermarked window aggregate on the news side
+    chained into a left outer stream-stream join on the window start."""
+    from tickerlens.operators.joins import windowed_ticks
+
+    if lexicon.map is None:
+        raise ValueError("streaming sentiment needs a lexicon small enough for a map literal")
+    scores = S.window_average(S.scored_bitcoin_articles(news, lexicon).withWatermark("ts", delay), size)
+    s = scores.select(F.col("window_start").alias("_s_start"), "avg_sentiment")
+    t = windowed_ticks(ticks, size, time_name="tick_time")
+    t = t.withColumn("_tick_us", F.unix_micros("tick_time")).drop("tick_time").withWatermark("window_start", delay)
+    joined = t.join(s, F.expr("window_start = _s_start"), "leftOuter")
+    return joined.select(
+        "window_start",
+        "window_end",
+        "msg_id",
+        "id",
+        "symbol",
+        "changePercent24Hr",
+        "priceUsd",
+        F.timestamp_micros("_tick_us").alias("tick_time"),
+        "avg_sentiment",
+    )
+
+
+def run_rates_with_news(
+    spark: SparkSession,
+    tick_landing: str,
+    news_landing: str,
+    lexicon,
+    sink: str,
+    checkpoint: str,
+    delay: str = "10 minutes",
+) -> dict | None:
+    """Run the one-query enrichment over landed price and news files into a file sink."""
+    use_utc(spark)
+    ticks = file_stream(spark, tick_landing, RATE_TICKS)
+    news = file_stream(spark, news_landing, NEWS_ARTICLES)
+    return run_available(rates_with_news_stream(ticks, news, lexicon, delay=delay), sink, checkpoint)
