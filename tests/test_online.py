@@ -152,3 +152,47 @@ def test_streaming_forecast_chain_equals_batch(spark, small_dir, scratch):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k], rel=1e-6, abs=1e-6)
+
+
+def test_streaming_forecast_record_equals_batch(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from tickerlens.operators.online import online_forest
+    from tickerlens.operators.rates import usable_ticks
+    from tickerlens.operators.serving import merge_latest
+    from tickerlens.operators.windows import lag_features, price_windows, trend_forecast_with_error, with_rolling_rmse
+    from tickerlens.sources import tables
+    from tickerlens.sources.schemas import RATE_TICKS
+    from tickerlens.streaming.jobs import run_forecasts, run_window_records
+
+    ticks = tables.rate_ticks(spark, small_dir)
+    # Made-up closing ticks far in the future close every real window.
+    closing = spark.createDataFrame(
+        [(-1 - i, s, "1.0", 4102444800000) for i, s in enumerate(("BTC", "ETH", "DOGE"))],
+        "msg_id long, symbol string, priceUsd string, timestamp long",
+    ).select(*[F.col(f.name) if f.name in ("msg_id", "symbol", "priceUsd", "timestamp") else F.lit(None).cast(f.dataType).alias(f.name) for f in RATE_TICKS.fields])
+    half = ticks.agg(F.expr("percentile_approx(timestamp, 0.5)")).first()[0]
+    ticks.where(F.col("timestamp") <= half).write.parquet(f"{scratch}/land/r=1")
+    run_window_records(spark, f"{scratch}/land", f"{scratch}/records", f"{scratch}/ck1", delay="1 day")
+    run_forecasts(spark, f"{scratch}/records", f"{scratch}/serving", f"{scratch}/ck2")
+    ticks.where(~(F.col("timestamp") <= half) | F.col("timestamp").isNull()).write.parquet(f"{scratch}/land/r=2")
+    closing.write.parquet(f"{scratch}/land/r=3")
+    run_window_records(spark, f"{scratch}/land", f"{scratch}/records", f"{scratch}/ck1", delay="1 day")
+    run_forecasts(spark, f"{scratch}/records", f"{scratch}/serving", f"{scratch}/ck2")
+    got = merge_latest(spark.read.parquet(f"{scratch}/serving")).drop("written_at")
+
+    windows = price_windows(usable_ticks(ticks))
+    forest = with_rolling_rmse(online_forest(lag_features(windows)), "real_previous_value", "prediction_previous_value", "rolling_rmse")
+    want = trend_forecast_with_error(windows).join(
+        forest.select(
+            "end_window", "currency", F.col("prediction").alias("prediction_arf"), F.col("rolling_rmse").alias("rolling_rmse_arf"),
+            F.col("prediction_previous_value").alias("prediction_previous_value_arf"),
+        ),
+        ["end_window", "currency"],
+    )
+    g = {(r.currency, r.end_window): r.asDict() for r in got.collect()}
+    w = {(r.currency, r.end_window): r.asDict() for r in want.collect()}
+    assert g.keys() == w.keys()
+    for k in w:
+        for c in ("prediction_arf", "rolling_rmse_arf", "prediction_lr", "rolling_rmse_lr", "prediction_previous_value_arf"):
+            assert g[k][c] == pytest.approx(w[k][c], rel=1e-6, abs=1e-6), (k, c)

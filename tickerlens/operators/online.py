@@ -156,6 +156,38 @@ def _poisson_weight(u: Column, lam: float) -> Column:
     return expr
 
 
+def forest_member_rows(
+    lags: DataFrame, members: int = 50, depth: int = 3, bagging: float = 6.0, seed: int = 42
+) -> DataFrame:
+    """One row per window and forest member: the leaf the window's training
+    and next-step features reach, the price change ``d`` to learn, the newest
+    lags and the member's Poisson bagging weight ``w``."""
+    forest = F.array(
+        *[
+            F.struct(
+                F.lit(m).alias("member"),
+                F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in member_tests]).alias("tests"),
+            )
+            for m, member_tests in enumerate(tree_tests(members, depth, seed))
+        ]
+    )
+    d = F.col("target") - F.element_at("train_features", -1)
+    u = (F.abs(F.xxhash64(F.lit(seed), F.col("currency"), F.col("member"), F.col("end_window"))) % 1_000_000) / 1_000_000.0
+    leaf_now = _leaf(F.col("train_features"), F.col("tests"), depth)
+    leaf_next = _leaf(F.col("next_features"), F.col("tests"), depth)
+    keep = [c for c in lags.columns if c not in ("train_features", "next_features", "target")]
+    return lags.select("*", F.inline(forest)).select(
+        *keep,
+        "member",
+        F.element_at("train_features", -1).alias("base_now"),
+        F.element_at("next_features", -1).alias("base_next"),
+        leaf_now.alias("leaf_now"),
+        leaf_next.alias("leaf_next"),
+        d.alias("d"),
+        _poisson_weight(u, bagging).alias("w"),
+    )
+
+
 def online_forest(
     lags: DataFrame,
     members: int = 50,
@@ -182,32 +214,7 @@ def online_forest(
     ``window`` rows earlier, found by an equi-join on row position.
     """
     leaves = 2**depth
-    forest = F.array(
-        *[
-            F.struct(
-                F.lit(m).alias("member"),
-                F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in member_tests]).alias("tests"),
-            )
-            for m, member_tests in enumerate(tree_tests(members, depth, seed))
-        ]
-    )
-
-    d = F.col("target") - F.element_at("train_features", -1)
-    u = (F.abs(F.xxhash64(F.lit(seed), F.col("currency"), F.col("member"), F.col("end_window"))) % 1_000_000) / 1_000_000.0
-    leaf_now = _leaf(F.col("train_features"), F.col("tests"), depth)
-    leaf_next = _leaf(F.col("next_features"), F.col("tests"), depth)
-    rows = lags.select("*", F.inline(forest))
-    rows = rows.select(
-        "end_window",
-        "currency",
-        "member",
-        F.element_at("train_features", -1).alias("base_now"),
-        F.element_at("next_features", -1).alias("base_next"),
-        leaf_now.alias("leaf_now"),
-        leaf_next.alias("leaf_next"),
-        d.alias("d"),
-        _poisson_weight(u, bagging).alias("w"),
-    )
+    rows = forest_member_rows(lags, members, depth, bagging, seed)
     stat_cols = []
     exprs = []
     for leaf in range(leaves):

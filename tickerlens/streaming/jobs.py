@@ -349,3 +349,176 @@ def run_rates_with_news(
     ticks = file_stream(spark, tick_landing, RATE_TICKS)
     news = file_stream(spark, news_landing, NEWS_ARTICLES)
     return run_available(rates_with_news_stream(ticks, news, lexicon, delay=delay), sink, checkpoint)
+
+
+FORECAST_RECORD = (
+    "start_window timestamp, end_window timestamp, currency string, prediction_arf double, rolling_rmse_arf double, "
+    "prediction_lr double, rolling_rmse_lr double, real_previous_value double, prediction_previous_value_lr double, "
+    "prediction_previous_value_arf double"
+)
+FORECAST_STATE = (
+    "leaf array<array<int>>, w array<array<double>>, s array<array<double>>, "
+    "err_arf array<double>, err_lr array<double>, last_end timestamp"
+)
+
+
+def _forecast_step(members: int, leaves: int, window: int, grace: int, n_errors: int):
+    """Stateful update per coin: for each new window, in order, every forest
+    member forecasts from its last ``window`` samples and learns the window;
+    the forest and the trend are scored into their last-``n_errors`` error
+    buffers; one seven-value record is emitted per window."""
+
+    def step(key, batches, state):
+        import math
+
+        import pandas as pd
+
+        if state.exists:
+            leaf_hist, w_hist, s_hist, err_arf, err_lr, last_end = state.get
+            leaf_hist = [list(x) for x in leaf_hist]
+            w_hist = [list(x) for x in w_hist]
+            s_hist = [list(x) for x in s_hist]
+            err_arf, err_lr = list(err_arf), list(err_lr)
+        else:
+            leaf_hist = [[] for _ in range(members)]
+            w_hist = [[] for _ in range(members)]
+            s_hist = [[] for _ in range(members)]
+            err_arf, err_lr, last_end = [], [], None
+        sums_w = [[0.0] * leaves for _ in range(members)]
+        sums_s = [[0.0] * leaves for _ in range(members)]
+        for m in range(members):
+            for lf, wv, sv in zip(leaf_hist[m], w_hist[m], s_hist[m]):
+                sums_w[m][lf] += wv
+                sums_s[m][lf] += sv
+
+        def change(lw, ls, aw, as_):
+            if lw >= grace:
+                return ls / lw
+            if aw > 0:
+                return as_ / aw
+            return 0.0
+
+        rows = pd.concat(list(batches)).sort_values(["end_window", "member"])
+        out = []
+        for end, g in rows.groupby("end_window", sort=True):
+            if last_end is not None and end <= last_end:
+                continue
+            first = g.iloc[0]
+            prev_changes, next_changes = [], []
+            for r in g.itertuples(index=False):
+                m = int(r.member)
+                wd = float(r.w) * float(r.d)
+                leaf_hist[m].append(int(r.leaf_now))
+                w_hist[m].append(float(r.w))
+                s_hist[m].append(wd)
+                sums_w[m][r.leaf_now] += float(r.w)
+                sums_s[m][r.leaf_now] += wd
+                if len(leaf_hist[m]) > window:
+                    old = leaf_hist[m].pop(0)
+                    sums_w[m][old] -= w_hist[m].pop(0)
+                    sums_s[m][old] -= s_hist[m].pop(0)
+                all_w, all_s = sum(sums_w[m]), sum(sums_s[m])
+                next_changes.append(change(sums_w[m][r.leaf_next], sums_s[m][r.leaf_next], all_w, all_s))
+                prev_changes.append(
+                    change(sums_w[m][r.leaf_now] - r.w, sums_s[m][r.leaf_now] - wd, all_w - r.w, all_s - wd)
+                )
+            real = float(first.real_previous_value)
+            prev_arf = float(first.base_now) + sum(prev_changes) / len(prev_changes)
+            next_arf = float(first.base_next) + sum(next_changes) / len(next_changes)
+            err_arf = (err_arf + [(real - prev_arf) ** 2])[-n_errors:]
+            err_lr = (err_lr + [(real - float(first.prediction_previous_value_lr)) ** 2])[-n_errors:]
+            out.append(
+                (
+                    first.start_window,
+                    end,
+                    key[0],
+                    next_arf,
+                    math.sqrt(sum(err_arf) / len(err_arf)),
+                    float(first.prediction_lr),
+                    math.sqrt(sum(err_lr) / len(err_lr)),
+                    real,
+                    float(first.prediction_previous_value_lr),
+                    prev_arf,
+                )
+            )
+            last_end = end
+        state.update((leaf_hist, w_hist, s_hist, err_arf, err_lr, last_end))
+        cols = [f.split()[0] for f in FORECAST_RECORD.split(", ")]
+        yield pd.DataFrame(out, columns=cols)
+
+    return step
+
+
+def window_records(windows: DataFrame) -> DataFrame:
+    """Per closed window: trend forecasts and the lag features, the stateless
+    part of the forecast record."""
+    trend = W.trend_forecast(windows)
+    lags = W.lag_features(windows)
+    return trend.join(lags, ["end_window", "currency"])
+
+
+def forecast_record_stream(
+    records: DataFrame,
+    members: int = 50,
+    depth: int = 3,
+    window: int = 500,
+    grace: int = 20,
+    bagging: float = 6.0,
+    seed: int = 42,
+    n_errors: int = 10,
+) -> DataFrame:
+    """The seven-value forecast record on a stream of window records.
+
+    Forest members' leaves and bagging weights are computed by Spark; each
+    coin's sliding leaf statistics and both error buffers live in the state
+    store.  Agrees with ``plans.forecast.forecast_record``.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from tickerlens.operators.online import forest_member_rows
+
+    rows = forest_member_rows(records, members, depth, bagging, seed)
+    step = _forecast_step(members, 2**depth, window, grace, n_errors)
+    return rows.groupBy("currency").applyInPandasWithState(step, FORECAST_RECORD, FORECAST_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+WINDOW_RECORD = T.StructType(
+    [
+        T.StructField("end_window", T.TimestampType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("start_window", T.TimestampType()),
+        T.StructField("prediction_lr", T.DoubleType()),
+        T.StructField("real_previous_value", T.DoubleType()),
+        T.StructField("prediction_previous_value_lr", T.DoubleType()),
+        T.StructField("train_features", T.ArrayType(T.DoubleType())),
+        T.StructField("target", T.DoubleType()),
+        T.StructField("next_features", T.ArrayType(T.DoubleType())),
+    ]
+)
+
+
+def run_window_records(spark: SparkSession, landing: str, sink: str, checkpoint: str, delay: str = "1 hour") -> dict | None:
+    """First query of the streaming forecaster: closed price windows of landed
+    price files turned into window records (trend forecasts and lag features)."""
+    use_utc(spark)
+    windows = price_windows_stream(file_stream(spark, landing, RATE_TICKS), delay)
+    return run_batches(windows, _window_record_writer(sink), checkpoint)
+
+
+def _window_record_writer(sink: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        (
+            window_records(batch)
+            .select(*[f.name for f in WINDOW_RECORD.fields])
+            .write.mode("overwrite")
+            .parquet(f"{sink}/batch={batch_id}")
+        )
+
+    return handle
+
+
+def run_forecasts(spark: SparkSession, records: str, table: str, checkpoint: str) -> dict | None:
+    """Second query of the streaming forecaster: forecast records of new window
+    records, written to the serving table once per micro-batch."""
+    stream = file_stream(spark, records, WINDOW_RECORD)
+    return run_batches(forecast_record_stream(stream.drop("batch")), serving_writer(table), checkpoint)
