@@ -81,9 +81,11 @@ def test_forest_ignores_chunking_and_is_repeatable(spark):
     a = _as_map(online_forest(lags, members=8, window=40, grace=5, chunk_seconds=600))
     b = _as_map(online_forest(lags, members=8, window=40, grace=5, chunk_seconds=10**7))
     c = _as_map(online_forest(lags, members=8, window=40, grace=5, chunk_seconds=600))
-    assert a.keys() == b.keys()
+    blocks = _as_map(online_forest(lags, members=8, window=40, grace=5, chunk_seconds=600, block=40))
+    assert a.keys() == b.keys() == blocks.keys()
     for k in a:
         assert a[k] == pytest.approx(b[k]) and a[k] == c[k]
+        assert blocks[k] == pytest.approx(a[k])
 
 
 def test_forest_never_looks_ahead(spark):

@@ -74,12 +74,15 @@ def provider_items(validated: DataFrame, provider: str) -> DataFrame:
 
 
 def all_item_urls(validated: DataFrame) -> DataFrame:
-    """Distinct non-NULL item URLs of ok responses of all providers."""
-    urls = None
-    for p in LIST_FIELDS:
-        u = provider_items(validated, p).select(F.col("item.url").alias("url"))
-        urls = u if urls is None else urls.unionByName(u)
-    return urls.where(F.col("url").isNotNull()).distinct()
+    """Distinct non-NULL item URLs of ok responses of all providers, read in
+    one pass: each response is parsed with its own provider's item shape."""
+    url_lists = None
+    for p, field in LIST_FIELDS.items():
+        schema = T.StructType([T.StructField(field, T.ArrayType(T.StructType([T.StructField("url", T.StringType())])))])
+        urls = F.from_json("body", schema)[field]["url"]
+        url_lists = F.when(F.col("provider") == p, urls) if url_lists is None else url_lists.when(F.col("provider") == p, urls)
+    ok = validated.where(F.col("status") == "ok")
+    return ok.select(F.explode(url_lists).alias("url")).where(F.col("url").isNotNull()).distinct()
 
 
 def attach_page_text(items: DataFrame, page_text: DataFrame, url_col: str = "url", out: str = "content") -> DataFrame:

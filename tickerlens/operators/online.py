@@ -22,8 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.operators.ordered import running_totals, time_chunk
-from tickerlens.session import materialize
+from tickerlens.operators.ordered import positions, running_totals, time_chunk
 
 N_LAGS = 10
 
@@ -197,6 +196,7 @@ def online_forest(
     bagging: float = 6.0,
     seed: int = 42,
     chunk_seconds: int = 3600,
+    block: int | None = None,
 ) -> DataFrame:
     """Prequential forecasts of an online forest of randomized trees per coin.
 
@@ -209,26 +209,40 @@ def online_forest(
     it holds ``grace`` weighted samples; until then the member answers with
     its overall mean change.  The forest averages its members.
 
-    The ``members`` copies of each window are spread over tasks by (coin,
-    member, hour); sliding sums come from running totals minus the totals
-    ``window`` rows earlier, found by an equi-join on row position.
+    Windows are numbered per coin once (in parallel per coin and hour).  Each
+    member's history is then cut into blocks of ``block`` windows (default
+    four times ``window``), and the last ``window`` rows of every block are
+    copied into the next one, so one window pass per (coin, member, block)
+    gives exact sliding sums: the running sum minus the running sum
+    ``window`` rows back.  No task ever holds a whole coin.
     """
+    from pyspark.sql import Window
+
     leaves = 2**depth
-    rows = forest_member_rows(lags, members, depth, bagging, seed)
+    size = block or 4 * window
+    if size < window:
+        raise ValueError("block must hold at least `window` rows")
+    numbered = positions(lags, ["currency"], ["end_window"], time_chunk(F.col("end_window"), chunk_seconds))
+    rows = forest_member_rows(numbered, members, depth, bagging, seed)
     stat_cols = []
     exprs = []
     for leaf in range(leaves):
         hit = F.col("leaf_now") == leaf
         exprs += [F.when(hit, F.col("w")).otherwise(0).cast("double").alias(f"w{leaf}"), F.when(hit, F.col("w") * F.col("d")).otherwise(0.0).alias(f"s{leaf}")]
         stat_cols += [f"w{leaf}", f"s{leaf}"]
-    rows = rows.select("*", *exprs)
-    keys = ["currency", "member"]
-    chunk = time_chunk(F.col("end_window"), chunk_seconds)
-    totals = materialize(running_totals(rows, keys, ["end_window"], stat_cols, chunk, position="position"), "forest-totals")
-    lagged = totals.select(
-        *keys, (F.col("position") + window).alias("position"), *[F.col(f"{c}_total").alias(f"{c}_old") for c in stat_cols]
-    )
-    t = totals.join(lagged, [*keys, "position"], "left")
+    rows = rows.withColumn("_block", F.floor((F.col("position") - 1) / size))
+    offset = (F.col("position") - 1) - F.col("_block") * size
+    copies = rows.where(offset >= size - window).withColumn("_block", F.col("_block") + 1)
+    both = rows.withColumn("_copy", F.lit(False)).unionByName(copies.withColumn("_copy", F.lit(True)))
+    # Shuffle the narrow rows, then derive the per-leaf columns next to the
+    # window operator, which reuses this partitioning.
+    both = both.repartition("currency", "member", "_block").select("*", *exprs)
+    w_spec = Window.partitionBy("currency", "member", "_block").orderBy("position")
+    upto = w_spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = both.select("*", *[F.sum(c).over(upto).alias(f"{c}_total") for c in stat_cols])
+    t = run.select(
+        "*", *[F.lag(f"{c}_total", window).over(w_spec).alias(f"{c}_old") for c in stat_cols]
+    ).where(~F.col("_copy"))
 
     def stats(kind: str, leaf_col: str) -> tuple[Column, Column, Column, Column]:
         # kind "after": the last `window` rows up to t; "before": those up to t - 1.

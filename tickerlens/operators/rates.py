@@ -148,17 +148,21 @@ def usable_ticks(
     )
 
 
-def price_series(ticks: DataFrame, symbols: Sequence[str] = TRACKED_SYMBOLS, chunk_seconds: int = 3600) -> DataFrame:
-    """Each coin's crypto ticks numbered in time order, the data behind price charts.
+def number_ticks(clean: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """Number each coin's ticks (``symbol, msg_id, ts, price``) in time order.
 
     Numbering is by poll time, then ``msg_id``; it runs per (coin, hour) in
     parallel and is shifted by the counts of earlier hours.
     """
-    clean = usable_ticks(filter_asset_type(ticks, "crypto"), symbols)
     numbered = positions(clean, ["symbol"], ["ts", "msg_id"], time_chunk(F.col("ts"), chunk_seconds))
     return numbered.select("symbol", "position", "msg_id", "ts", "price")
 
 
+def price_series(ticks: DataFrame, symbols: Sequence[str] = TRACKED_SYMBOLS, chunk_seconds: int = 3600) -> DataFrame:
+    """Each coin's crypto ticks numbered in time order, the data behind price charts."""
+    return number_ticks(usable_ticks(filter_asset_type(ticks, "crypto"), symbols), chunk_seconds)
+
+
 def late_arrivals(ticks: DataFrame, delay_seconds: float = 15.0) -> DataFrame:
     """Messages that reached the broker more than ``delay_seconds`` after their poll time.
 

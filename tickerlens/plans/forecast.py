@@ -24,7 +24,7 @@ def prequential_forecast(spark: SparkSession, root: str) -> DataFrame:
     price; with the rolling RMSE of the last 10 forecasts."""
     use_utc(spark)
     windows = materialize(price_windows(spark, root), "price-windows")
-    pq = O.prequential_least_squares(W.lag_features(windows))
+    pq = materialize(O.prequential_least_squares(W.lag_features(windows)), "prequential")
     starts = windows.select(F.col("window_end").alias("end_window"), F.col("symbol").alias("currency"), F.col("window_start").alias("start_window"))
     return _with_error(pq, "rolling_rmse").join(starts, ["end_window", "currency"]).select(
         "start_window", "end_window", "currency", "prediction", "rolling_rmse", "real_previous_value", "prediction_previous_value"
@@ -36,7 +36,7 @@ def online_forest_forecast(spark: SparkSession, root: str) -> DataFrame:
     window by window, with the rolling RMSE of its last 10 back-tests."""
     use_utc(spark)
     windows = materialize(price_windows(spark, root), "price-windows")
-    f = O.online_forest(W.lag_features(windows))
+    f = materialize(O.online_forest(W.lag_features(windows)), "forest")
     starts = windows.select(F.col("window_end").alias("end_window"), F.col("symbol").alias("currency"), F.col("window_start").alias("start_window"))
     return _with_error(f, "rolling_rmse").join(starts, ["end_window", "currency"]).select(
         "start_window", "end_window", "currency", "prediction", "rolling_rmse", "real_previous_value", "prediction_previous_value"
@@ -50,7 +50,7 @@ def forecast_record(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     windows = materialize(price_windows(spark, root), "price-windows")
     trend = W.trend_forecast_with_error(windows)
-    forest = _with_error(O.online_forest(W.lag_features(windows)), "rolling_rmse").select(
+    forest = _with_error(materialize(O.online_forest(W.lag_features(windows)), "forest"), "rolling_rmse").select(
         "end_window",
         "currency",
         F.col("prediction").alias("prediction_arf"),

@@ -9,7 +9,7 @@ from tickerlens.operators import messages as M
 from tickerlens.operators import profile as P
 from tickerlens.operators import rates as R
 from tickerlens.operators import windows as W
-from tickerlens.session import use_utc
+from tickerlens.session import materialize, use_utc
 from tickerlens.sources import tables
 
 
@@ -38,9 +38,15 @@ def crypto_rates_after_cutoff(spark: SparkSession, root: str, cutoff_ms: int = 1
 
 
 def price_series(spark: SparkSession, root: str) -> DataFrame:
-    """Each coin's prices in time order."""
+    """Each coin's prices in time order.
+
+    The numbering reads its input twice (chunk counts, then rows), so the
+    followed coins' usable crypto ticks are written once first instead of
+    scanning the raw table twice.
+    """
     use_utc(spark)
-    return R.price_series(tables.rate_ticks(spark, root))
+    ticks = R.filter_asset_type(tables.rate_ticks(spark, root), "crypto")
+    return R.number_ticks(materialize(R.usable_ticks(ticks), "price-series-ticks"))
 
 
 def late_arrivals(spark: SparkSession, root: str, delay_seconds: float = 15.0) -> DataFrame:
@@ -104,9 +110,13 @@ def price_windows_by_arrival(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trend_forecast_with_error(spark: SparkSession, root: str) -> DataFrame:
-    """Per coin and window: next price by linear trend and its rolling error."""
+    """Per coin and window: next price by linear trend and its rolling error.
+
+    The windows are written once, since the rolling error reads them in two
+    branches.
+    """
     use_utc(spark)
-    return W.trend_forecast_with_error(price_windows(spark, root))
+    return W.trend_forecast_with_error(materialize(price_windows(spark, root), "price-windows"))
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
