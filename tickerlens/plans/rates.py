@@ -65,10 +65,14 @@ def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     return R.distinct_counts(tables.rate_ticks(spark, root))
 
 
-def approx_distinct_counts(spark: SparkSession, root: str, exact_below: int = 10_000) -> DataFrame:
+def approx_distinct_counts(
+    spark: SparkSession, root: str, exact_below: int = 10_000, rsd: float = 0.015
+) -> DataFrame:
     """Distinct symbols and poll times estimated with HyperLogLog++.
 
-    One pass estimates both counts within 1% relative error.  A count whose
+    One pass estimates both counts with relative standard deviation ``rsd``
+    (the default keeps a 5% bound about four deviations away while the
+    sketches stay small).  A count whose
     estimate is below ``exact_below`` is then counted exactly; such a column
     has few values, so the exact pass ships almost nothing through the
     shuffle.  Small counts are therefore exact and large ones cheap.
@@ -77,7 +81,7 @@ def approx_distinct_counts(spark: SparkSession, root: str, exact_below: int = 10
     est = crypto.agg(
         *[
             (
-                F.approx_count_distinct(c, 0.01) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))
+                F.approx_count_distinct(c, rsd) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))
             ).alias(c)
             for c in ("symbol", "timestamp")
         ]
