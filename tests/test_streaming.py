@@ -159,3 +159,19 @@ def test_one_query_news_enrichment_equals_batch(spark, small_dir, scratch):
     scores = S.window_average(S.scored_bitcoin_articles(news, lexicon), "5 minutes")
     want = enrich_with_window_score(windowed_ticks(ticks, "5 minutes", time_name="tick_time"), scores).select(*got.columns)
     assert _bag(got) == _bag(want)
+
+
+def test_landing_inventory_matches_the_file_system(spark, small_dir, scratch):
+    inv = A.landing_inventory(spark, small_dir, work_dir=scratch).collect()
+    files = [os.path.join(dp, f) for dp, _, fs in os.walk(scratch) for f in fs if f.startswith("part-")]
+    assert sum(r.file_count for r in inv) == len(files)
+    assert sum(r.total_bytes for r in inv) == sum(os.path.getsize(f) for f in files)
+    assert len(inv) == len({os.path.dirname(f) for f in files})
+
+
+def test_newest_landing_is_the_last_listed_file(spark, small_dir, scratch):
+    got = A.newest_landing(spark, small_dir, work_dir=scratch).collect()
+    assert len(got) == 1
+    folder = got[0].folder.replace("file:", "")
+    names = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    assert got[0].path.endswith("/" + names[-1])
