@@ -118,6 +118,7 @@ def test_sentiment_and_enrichment_streams_equal_batch(spark, small_dir, scratch)
     )
     news.unionByName(closing_news).write.parquet(f"{scratch}/news")
     SJ.run_sentiment_topic(spark, f"{scratch}/news", lexicon, f"{scratch}/sentiment", f"{scratch}/ck1", delay="1 day")
+    SJ.run_sentiment_topic(spark, f"{scratch}/news", lexicon, f"{scratch}/sentiment", f"{scratch}/ck1", delay="1 day")
     topic = spark.read.schema("key string, value string").parquet(f"{scratch}/sentiment")
     got_index = topic.select(F.from_json("value", SENTIMENT_MESSAGE).alias("m")).select(
         F.col("m.window.start").alias("window_start"), F.col("m.window.end").alias("window_end"), F.col("m.avg_sentiment").alias("avg_sentiment")
@@ -175,3 +176,14 @@ def test_newest_landing_is_the_last_listed_file(spark, small_dir, scratch):
     folder = got[0].folder.replace("file:", "")
     names = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
     assert got[0].path.endswith("/" + names[-1])
+
+
+def test_rate_relay_stream_publishes_each_message_once(spark, small_dir, scratch):
+    from tickerlens.operators.messages import rate_messages
+
+    ticks = tables.rate_ticks(spark, small_dir)
+    ticks.write.parquet(f"{scratch}/land/r=1")
+    SJ.run_rate_relay(spark, f"{scratch}/land", f"{scratch}/topic", f"{scratch}/ck")
+    SJ.run_rate_relay(spark, f"{scratch}/land", f"{scratch}/topic", f"{scratch}/ck")
+    got = spark.read.parquet(f"{scratch}/topic")
+    assert _bag(got) == _bag(rate_messages(ticks))
