@@ -198,3 +198,34 @@ def test_streaming_forecast_record_equals_batch(spark, small_dir, scratch):
     for k in w:
         for c in ("prediction_arf", "rolling_rmse_arf", "prediction_lr", "rolling_rmse_lr", "prediction_previous_value_arf"):
             assert g[k][c] == pytest.approx(w[k][c], rel=1e-6, abs=1e-6), (k, c)
+
+
+def test_forest_equals_a_plain_replay_of_its_members(spark):
+    from tickerlens.operators.online import forest_member_rows
+
+    lags = _lags(spark, n=70)
+    members, window, grace = 6, 25, 4
+    rows = forest_member_rows(lags, members=members).collect()
+    got = _as_map(online_forest(lags, members=members, window=window, grace=grace, block=30))
+
+    def change(lw, ls, aw, as_):
+        return ls / lw if lw >= grace else (as_ / aw if aw > 0 else 0.0)
+
+    by = {}
+    for r in rows:
+        by.setdefault((r.currency, r.member), []).append(r)
+    sums = {}
+    for (coin, m), items in by.items():
+        items.sort(key=lambda r: r.end_window)
+        for i, r in enumerate(items):
+            recent = items[max(0, i - window + 1): i + 1]
+            lw = [sum(x.w for x in recent if x.leaf_now == leaf) for leaf in range(8)]
+            ls = [sum(x.w * x.d for x in recent if x.leaf_now == leaf) for leaf in range(8)]
+            nxt = change(lw[r.leaf_next], ls[r.leaf_next], sum(lw), sum(ls))
+            prev = change(lw[r.leaf_now] - r.w, ls[r.leaf_now] - r.w * r.d, sum(lw) - r.w, sum(ls) - r.w * r.d)
+            acc = sums.setdefault((coin, r.end_window), [r.base_now, r.base_next, 0.0, 0.0, 0])
+            acc[2] += prev
+            acc[3] += nxt
+            acc[4] += 1
+    for k, (base_now, base_next, p, n_, cnt) in sums.items():
+        assert got[k] == pytest.approx((base_now + p / cnt, base_next + n_ / cnt), rel=1e-9, abs=1e-9)

@@ -187,3 +187,26 @@ def test_rate_relay_stream_publishes_each_message_once(spark, small_dir, scratch
     SJ.run_rate_relay(spark, f"{scratch}/land", f"{scratch}/topic", f"{scratch}/ck")
     got = spark.read.parquet(f"{scratch}/topic")
     assert _bag(got) == _bag(rate_messages(ticks))
+
+
+def test_preview_keeps_at_most_n_rows_of_each_batch(spark, small_dir, scratch):
+    import json as _json
+
+    got = A.preview_batches(spark, small_dir, n=7, work_dir=scratch).collect()
+    per = Counter((r.source, r.batch_id) for r in got)
+    assert per and all(v <= 7 for v in per.values())
+    ids = {r.msg_id for r in tables.rate_ticks(spark, small_dir).select("msg_id").collect()}
+    assert all(_json.loads(r.row)["msg_id"] in ids for r in got if r.source == "rate_ticks")
+
+
+def test_sentiment_messages_parse_back(spark, small_dir):
+    from tickerlens.plans import news as N
+    from tickerlens.streaming.jobs import SENTIMENT_MESSAGE
+
+    msgs = N.sentiment_messages(spark, small_dir)
+    assert msgs.where(F.col("key").isNotNull()).count() == 0
+    back = msgs.select(F.from_json("value", SENTIMENT_MESSAGE).alias("m")).select(
+        F.col("m.window.start").alias("window_start"), F.col("m.window.end").alias("window_end"), F.col("m.avg_sentiment").alias("avg_sentiment")
+    )
+    assert _bag(back) == _bag(N.sentiment_index(spark, small_dir))
+    assert all(r.value.count('"start":"') == 1 and r.value.split('"start":"')[1][23] == "Z" for r in msgs.collect())
