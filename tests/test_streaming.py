@@ -43,8 +43,11 @@ def test_incremental_load_in_rounds_equals_full_curation(spark, small_dir, scrat
 
 
 def test_news_replay_delivers_every_row_once(spark, small_dir, scratch):
-    got = A.news_file_stream(spark, small_dir, work_dir=scratch)
-    assert _bag(got) == _bag(tables.news_articles(spark, small_dir))
+    news = tables.news_articles(spark, small_dir)
+    A.land_news(news, f"{scratch}/archive")
+    A.replay_news_archive(spark, f"{scratch}/archive", f"{scratch}/out", f"{scratch}/ck", files_per_trigger=2)
+    got = A.replay_news_archive(spark, f"{scratch}/archive", f"{scratch}/out", f"{scratch}/ck", files_per_trigger=2)
+    assert _bag(got) == _bag(news)
 
 
 def test_window_stream_equals_batch(spark, small_dir, scratch):
@@ -163,7 +166,9 @@ def test_one_query_news_enrichment_equals_batch(spark, small_dir, scratch):
 
 
 def test_landing_inventory_matches_the_file_system(spark, small_dir, scratch):
-    inv = A.landing_inventory(spark, small_dir, work_dir=scratch).collect()
+    A.land_rate_ticks(tables.rate_ticks(spark, small_dir), f"{scratch}/crypto_rates")
+    A.land_news(tables.news_articles(spark, small_dir), f"{scratch}/news")
+    inv = A.landing_inventory(spark, scratch).collect()
     files = [os.path.join(dp, f) for dp, _, fs in os.walk(scratch) for f in fs if f.startswith("part-")]
     assert sum(r.file_count for r in inv) == len(files)
     assert sum(r.total_bytes for r in inv) == sum(os.path.getsize(f) for f in files)
@@ -171,7 +176,8 @@ def test_landing_inventory_matches_the_file_system(spark, small_dir, scratch):
 
 
 def test_newest_landing_is_the_last_listed_file(spark, small_dir, scratch):
-    got = A.newest_landing(spark, small_dir, work_dir=scratch).collect()
+    A.land_rate_ticks(tables.rate_ticks(spark, small_dir), scratch)
+    got = A.newest_landing(spark, scratch).collect()
     assert len(got) == 1
     folder = got[0].folder.replace("file:", "")
     names = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
@@ -210,3 +216,16 @@ def test_sentiment_messages_parse_back(spark, small_dir):
     )
     assert _bag(back) == _bag(N.sentiment_index(spark, small_dir))
     assert all(r.value.count('"start":"') == 1 and r.value.split('"start":"')[1][23] == "Z" for r in msgs.collect())
+
+
+def test_archive_curation_equals_direct_curation(spark, small_dir, scratch):
+    from tickerlens.operators.news import curate_news
+
+    ticks = tables.rate_ticks(spark, small_dir)
+    A.land_rate_ticks(ticks, f"{scratch}/raw")
+    first = _bag(A.curate_rates_archive(spark, f"{scratch}/raw", f"{scratch}/cryptorates"))
+    again = _bag(A.curate_rates_archive(spark, f"{scratch}/raw", f"{scratch}/cryptorates"))
+    assert first == again == _bag(curate_rates(ticks))
+    news = tables.news_articles(spark, small_dir)
+    A.land_news(news, f"{scratch}/news")
+    assert _bag(A.curate_news_archive(spark, f"{scratch}/news", f"{scratch}/cryptonews")) == _bag(curate_news(news))

@@ -54,47 +54,39 @@ def export_rates_csv(spark: SparkSession, root: str, work_dir: str | None = None
     return archive.read_csv(spark, out, CURATED_RATES)
 
 
-def landing_inventory(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Land both raw archives, then list file count, bytes and newest file time per folder."""
-    use_utc(spark)
-    out = work_dir or new_work_dir(spark, "landing")
-    land_rate_ticks(tables.rate_ticks(spark, root), f"{out}/crypto_rates")
-    land_news(tables.news_articles(spark, root), f"{out}/news")
-    return L.inventory(L.list_files(spark, out))
+def landing_inventory(spark: SparkSession, archive_root: str) -> DataFrame:
+    """File count, bytes and newest file time per folder of a landed archive."""
+    return L.inventory(L.list_files(spark, archive_root))
 
 
-def newest_landing(spark: SparkSession, root: str, day: str | None = None, work_dir: str | None = None) -> DataFrame:
-    """Last listed file of one day's price landing folder (default: the newest day)."""
-    use_utc(spark)
-    out = work_dir or new_work_dir(spark, "landing")
-    ticks = tables.rate_ticks(spark, root)
-    land_rate_ticks(ticks, out)
+def newest_landing(spark: SparkSession, archive_root: str, day: str | None = None) -> DataFrame:
+    """Last listed file of one day's folder of a price archive landed by day
+    (default: the newest day folder present).  Lists file metadata only."""
+    files = L.list_files(spark, archive_root)
     if day is None:
-        day = ticks.agg(F.max(utc_day(epoch_millis(F.col("timestamp")))).alias("d")).first()["d"]
-    return L.newest_landing(L.list_files(spark, out), f"/day={day}")
+        day = (
+            files.select(F.regexp_extract("folder", r"/day=([0-9]{4}-[0-9]{2}-[0-9]{2})$", 1).alias("d"))
+            .where(F.col("d") != "")
+            .agg(F.max("d").alias("d"))
+            .first()["d"]
+        )
+    return L.newest_landing(files, f"/day={day}")
 
 
-def incremental_rates_load(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Land the price archive, load it into the curated table through the
-    checkpointed incremental loader, run the loader again (it finds no new
-    files and adds nothing) and return the curated table."""
-    use_utc(spark)
-    out = work_dir or new_work_dir(spark, "incremental-rates")
-    land_rate_ticks(tables.rate_ticks(spark, root), f"{out}/landing")
-    for _ in range(2):
-        SJ.run_incremental_rates_load(spark, f"{out}/landing", f"{out}/cryptorates", f"{out}/checkpoint")
-    return spark.read.schema(CURATED_RATES).parquet(f"{out}/cryptorates")
+def incremental_rates_load(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
+    """Load price files landed since the last run into the curated rates table
+    (the checkpoint remembers loaded files) and return the table."""
+    SJ.run_incremental_rates_load(spark, landing, table, checkpoint)
+    return spark.read.schema(CURATED_RATES).parquet(table)
 
 
-def news_file_stream(spark: SparkSession, root: str, work_dir: str | None = None, files_per_trigger: int = 8) -> DataFrame:
-    """Land the news archive by provider and day, replay it as a stream a few
-    files per trigger, restart once from the checkpoint, and return what the
-    stream delivered."""
-    out = work_dir or new_work_dir(spark, "news-replay")
-    land_news(tables.news_articles(spark, root), f"{out}/archive")
-    for _ in range(2):
-        SJ.run_news_replay(spark, f"{out}/archive", f"{out}/replayed", f"{out}/checkpoint", files_per_trigger)
-    return spark.read.schema(NEWS_ARTICLES).parquet(f"{out}/replayed")
+def replay_news_archive(
+    spark: SparkSession, archive_root: str, sink: str, checkpoint: str, files_per_trigger: int = 8
+) -> DataFrame:
+    """Replay a landed news archive as a stream, a few files per trigger,
+    resuming from the checkpoint, and return everything delivered so far."""
+    SJ.run_news_replay(spark, archive_root, sink, checkpoint, files_per_trigger)
+    return spark.read.schema(NEWS_ARTICLES).parquet(sink)
 
 
 def preview_batches(spark: SparkSession, root: str, n: int = 20, work_dir: str | None = None) -> DataFrame:
@@ -110,21 +102,20 @@ def preview_batches(spark: SparkSession, root: str, n: int = 20, work_dir: str |
     return parts[0].unionByName(parts[1]).select("source", "batch_id", "row")
 
 
-def curate_rates_table(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """The batch curation job: land raw prices by day, read the archive with its
-    declared schema, curate, and write the curated table partitioned by day.
+def curate_rates_archive(spark: SparkSession, archive_root: str, table: str) -> DataFrame:
+    """The batch curation job: read the raw price archive (landed by day) with
+    its declared schema, curate it, and write the curated table partitioned
+    by day.
 
     Writing uses dynamic partition overwrite, so re-running a day replaces that
     day's rows while other days stay; a new table is created when missing.
     Returns the curated table as stored.
     """
     use_utc(spark)
-    out = work_dir or new_work_dir(spark, "cryptorates")
-    land_rate_ticks(tables.rate_ticks(spark, root), f"{out}/raw")
-    raw = archive.read_landed(spark, f"{out}/raw", LANDED_TICKS)
+    raw = archive.read_landed(spark, archive_root, LANDED_TICKS)
     curated = R.curate_rates(raw).withColumn("day", utc_day(F.col("time_stamp")))
-    archive.land_partitioned(curated, f"{out}/cryptorates", ["day"])
-    stored = archive.read_landed(spark, f"{out}/cryptorates", T.StructType([*CURATED_RATES.fields, T.StructField("day", T.StringType())]))
+    archive.land_partitioned(curated, table, ["day"])
+    stored = archive.read_landed(spark, table, T.StructType([*CURATED_RATES.fields, T.StructField("day", T.StringType())]))
     return stored.drop("day")
 
 
@@ -140,18 +131,16 @@ CURATED_NEWS = T.StructType(
 )
 
 
-def curate_news_table(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def curate_news_archive(spark: SparkSession, archive_root: str, table: str) -> DataFrame:
     """The batch news curation job: read the raw archive by provider and day
     folder, keep Bitcoin articles with their mention flags, and append them to
     the curated news table (Parquet, created when missing).  Returns the table."""
     from tickerlens.operators.news import curate_news
 
     use_utc(spark)
-    out = work_dir or new_work_dir(spark, "cryptonews")
-    land_news(tables.news_articles(spark, root), f"{out}/raw")
-    raw = archive.read_landed(spark, f"{out}/raw", NEWS_ARTICLES)
-    archive.append_table(curate_news(raw), f"{out}/cryptonews")
-    return spark.read.schema(CURATED_NEWS).parquet(f"{out}/cryptonews")
+    raw = archive.read_landed(spark, archive_root, NEWS_ARTICLES)
+    archive.append_table(curate_news(raw), table)
+    return spark.read.schema(CURATED_NEWS).parquet(table)
 
 
 def validate_rate_ticks_tables(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
