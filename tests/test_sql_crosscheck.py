@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.oracle import assert_same_rows
+from tests.crosscheck import assert_same_rows
 from tickerlens.plans import catalog
 from tickerlens.plans.sql import available, statement
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests.oracle import canon
+from tests.crosscheck import canon
 from tickerlens.operators.rates import curate_rates, usable_ticks
 from tickerlens.operators.serving import merge_latest
 from tickerlens.operators.windows import price_windows
