@@ -78,3 +78,12 @@ def test_estimated_counts_are_within_tolerance(spark, medium_dir):
     forced = rates.approx_distinct_counts(spark, medium_dir, exact_below=0).first()
     for c in ("symbol_count", "timestamp_count"):
         assert abs(forced[c] - exact[c]) <= max(1, round(0.05 * exact[c]))
+
+
+def test_time_range_is_strict_after_and_inclusive_until(spark):
+    from tickerlens.operators.rates import derive_scaled, filter_time_range
+
+    df = spark.createDataFrame([(1, 10), (2, 20), (3, 30), (4, None)], "id int, t long")
+    assert [r.id for r in filter_time_range(df, "t", after=10).collect()] == [2, 3]
+    assert [r.id for r in filter_time_range(df, "t", after=10, until=20).collect()] == [2]
+    assert [r.x for r in derive_scaled(df, "t", 2.0, "x").collect()] == [20.0, 40.0, 60.0, None]

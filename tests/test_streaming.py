@@ -14,6 +14,7 @@ from tickerlens.operators.serving import merge_latest
 from tickerlens.operators.windows import price_windows
 from tickerlens.plans import archive as A
 from tickerlens.sources import tables
+from tickerlens.sources.schemas import NEWS_ARTICLES as NEWS_SCHEMA
 from tickerlens.sources.schemas import RATE_TICKS
 from tickerlens.streaming import jobs as SJ
 
@@ -229,3 +230,16 @@ def test_archive_curation_equals_direct_curation(spark, small_dir, scratch):
     news = tables.news_articles(spark, small_dir)
     A.land_news(news, f"{scratch}/news")
     assert _bag(A.curate_news_archive(spark, f"{scratch}/news", f"{scratch}/cryptonews")) == _bag(curate_news(news))
+
+
+def test_interval_triggered_run_resumes(spark, small_dir, scratch):
+    from tickerlens.streaming.core import file_stream, run_every
+
+    tables.news_articles(spark, small_dir).write.parquet(f"{scratch}/in")
+    q = run_every(file_stream(spark, f"{scratch}/in", NEWS_SCHEMA), f"{scratch}/out", f"{scratch}/ck", interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    q = run_every(file_stream(spark, f"{scratch}/in", NEWS_SCHEMA), f"{scratch}/out", f"{scratch}/ck", interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    assert spark.read.parquet(f"{scratch}/out").count() == tables.news_articles(spark, small_dir).count()

@@ -36,10 +36,6 @@ def parse_finite_decimal(c: Column) -> Column:
     ).otherwise(F.lit(None).cast("double"))
 
 
-def is_finite_decimal(c: Column) -> Column:
-    return parse_finite_decimal(c).isNotNull()
-
-
 def epoch_millis(c: Column) -> Column:
     """Epoch milliseconds to a UTC timestamp, keeping the milliseconds."""
     return F.timestamp_millis(c)

@@ -133,8 +133,6 @@ def run_preview(spark: SparkSession, stream: DataFrame, table: str, checkpoint:
     return run_batches(stream, preview_writer(table, n), checkpoint)
 
 
-PREVIEW_EXTRA = T.StructField("batch_id", T.LongType())
-
 
 SENTIMENT_MESSAGE = T.StructType(
     [
