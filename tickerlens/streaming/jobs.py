@@ -448,11 +448,16 @@ def _forecast_step(members: int, leaves: int, window: int, grace: int, n_errors:
 
 
 def window_records(windows: DataFrame) -> DataFrame:
-    """Per closed window: trend forecasts and the lag features, the stateless
-    part of the forecast record."""
-    trend = W.trend_forecast(windows)
-    lags = W.lag_features(windows)
-    return trend.join(lags, ["end_window", "currency"])
+    """Per closed window: trend forecasts and lag features, the stateless part
+    of the forecast record, in one projection of each window row so that a
+    micro-batch is computed once."""
+    cols = {**W.trend_columns(F.col("prices")), **W.lag_columns(F.col("prices"))}
+    return windows.select(
+        F.col("window_end").alias("end_window"),
+        F.col("symbol").alias("currency"),
+        F.col("window_start").alias("start_window"),
+        *[c.alias(name) for name, c in cols.items()],
+    )
 
 
 def forecast_record_stream(
