@@ -149,11 +149,20 @@ def test_streaming_forecast_chain_equals_batch(spark, small_dir, scratch):
     closing.write.parquet(f"{scratch}/land/round=2")
     run_lag_features(spark, f"{scratch}/land", f"{scratch}/lags", f"{scratch}/ck1", delay="1 day")
     run_prequential(spark, f"{scratch}/lags", f"{scratch}/pred", f"{scratch}/ck2")
-    got = _as_map(spark.read.parquet(f"{scratch}/pred"))
-    want = _as_map(prequential_least_squares(lag_features(price_windows(usable_ticks(ticks)))))
+    from tickerlens.operators.windows import with_rolling_rmse
+
+    out = spark.read.parquet(f"{scratch}/pred")
+    batch = with_rolling_rmse(
+        prequential_least_squares(lag_features(price_windows(usable_ticks(ticks)))),
+        "real_previous_value", "prediction_previous_value", "rolling_rmse",
+    )
+    got, want = _as_map(out), _as_map(batch)
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k], rel=1e-6, abs=1e-6)
+    g_err = {(r.currency, r.end_window): r.rolling_rmse for r in out.collect()}
+    for r in batch.collect():
+        assert g_err[(r.currency, r.end_window)] == pytest.approx(r.rolling_rmse, rel=1e-6, abs=1e-6)
 
 
 def test_streaming_forecast_record_equals_batch(spark, small_dir, scratch):

@@ -210,12 +210,13 @@ LAG_FEATURES = T.StructType(
     ]
 )
 PREQUENTIAL_OUTPUT = (
-    "end_window timestamp, currency string, prediction_previous_value double, real_previous_value double, prediction double"
+    "end_window timestamp, currency string, prediction_previous_value double, real_previous_value double, "
+    "prediction double, rolling_rmse double"
 )
-LEARNER_STATE = "a array<double>, b array<double>, n bigint, last_end timestamp"
+LEARNER_STATE = "a array<double>, b array<double>, n bigint, err array<double>, last_end timestamp"
 
 
-def _least_squares_step(ridge: float, n_rel: int):
+def _least_squares_step(ridge: float, n_rel: int, n_errors: int = 10):
     """Stateful update for ``applyInPandasWithState``: per coin, in window
     order, forecast from the stored sufficient statistics, then add the
     window to them.  Windows not newer than the last one learned are skipped,
@@ -228,10 +229,10 @@ def _least_squares_step(ridge: float, n_rel: int):
         dim = n_rel + 1
         upper = np.triu_indices(dim)
         if state.exists:
-            a_flat, b_vec, n, last_end = state.get
-            a_flat, b_vec = np.array(a_flat, dtype=float), np.array(b_vec, dtype=float)
+            a_flat, b_vec, n, err, last_end = state.get
+            a_flat, b_vec, err = np.array(a_flat, dtype=float), np.array(b_vec, dtype=float), list(err)
         else:
-            a_flat, b_vec, n, last_end = np.zeros(len(upper[0])), np.zeros(dim), 0, None
+            a_flat, b_vec, n, err, last_end = np.zeros(len(upper[0])), np.zeros(dim), 0, [], None
         rows = pd.concat(list(batches)).sort_values("end_window")
 
         def forecast(features):
@@ -257,9 +258,12 @@ def _least_squares_step(ridge: float, n_rel: int):
             b_vec = b_vec + z * (r.target - x[-1])
             n += 1
             last_end = r.end_window
-            out.append((r.end_window, key[0], prev, r.target, forecast(np.asarray(r.next_features, dtype=float))))
-        state.update((a_flat.tolist(), b_vec.tolist(), int(n), last_end))
-        yield pd.DataFrame(out, columns=["end_window", "currency", "prediction_previous_value", "real_previous_value", "prediction"])
+            err = ([float(e) for e in err] + [float((r.target - prev) ** 2)])[-n_errors:]
+            nxt = forecast(np.asarray(r.next_features, dtype=float))
+            out.append((r.end_window, key[0], prev, r.target, nxt, float(np.sqrt(np.mean(err)))))
+        state.update((a_flat.tolist(), b_vec.tolist(), int(n), err, last_end))
+        cols = ["end_window", "currency", "prediction_previous_value", "real_previous_value", "prediction", "rolling_rmse"]
+        yield pd.DataFrame(out, columns=cols)
 
     return step
 
@@ -267,9 +271,9 @@ def _least_squares_step(ridge: float, n_rel: int):
 def prequential_stream(lags: DataFrame, ridge: float = 100.0) -> DataFrame:
     """Prequential online least squares on a stream of lag features.
 
-    Each coin's sufficient statistics live in Spark's state store, keyed by
-    coin and checkpointed with the query, so a restart resumes the model
-    instead of forgetting it.  Within a micro-batch windows are taken in
+    Each coin's sufficient statistics and its last ten squared errors live in
+    Spark's state store, keyed by coin and checkpointed with the query, so a
+    restart resumes the model instead of forgetting it.  Within a micro-batch windows are taken in
     order; across micro-batches windows must arrive in order, as the windows
     stream emits them (it only emits closed windows, newer than the last).
     Agrees with ``prequential_least_squares``.
