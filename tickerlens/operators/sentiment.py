@@ -155,3 +155,22 @@ def sentiment_distribution(news: DataFrame, lexicon: Lexicon) -> DataFrame:
         .groupBy("asset", "label")
         .agg(F.count(F.lit(1)).alias("article_count"))
     )
+
+
+def provider_tone(news: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Mean document polarity and article counts per provider and UTC day of
+    publication, to compare the providers' tone over time.
+
+    Articles without a publication time are left out; duplicates count.
+    ``positive_count`` and ``negative_count`` count articles by polarity sign.
+    """
+    dated = news.where(F.col("timestamp").isNotNull()).select(
+        "provider", F.to_date(epoch_millis(F.col("timestamp"))).alias("day"), "content"
+    )
+    scored = lexicon.with_polarity(dated)
+    return scored.groupBy("provider", "day").agg(
+        F.count(F.lit(1)).alias("article_count"),
+        F.avg("polarity").alias("mean_polarity"),
+        F.count_if(F.col("polarity") > 0).alias("positive_count"),
+        F.count_if(F.col("polarity") < 0).alias("negative_count"),
+    )

@@ -94,3 +94,9 @@ def sentiment_messages(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     idx = sentiment_index(spark, root)
     return window_score_message(idx)
+
+
+def provider_tone(spark: SparkSession, root: str) -> DataFrame:
+    """Mean article polarity and counts per provider and UTC day."""
+    use_utc(spark)
+    return S.provider_tone(tables.news_articles(spark, root), _lexicon(spark, root))
