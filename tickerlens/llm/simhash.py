@@ -16,6 +16,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tickerlens.llm.components import connected_components
 from tickerlens.llm.tables import ROW, table, with_row_key, without_rows
@@ -44,7 +45,7 @@ def _fingerprint(text: str | None) -> int:
     return int(np.packbits(2 * ones > count).view(">i8")[0])
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def fingerprint(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The SimHash of each text as a signed 64-bit number; zero for texts without words."""
     for batch in texts:
