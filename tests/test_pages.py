@@ -107,3 +107,48 @@ def test_response_validation(spark):
         7: ("ok", 2),
         8: ("bad_json", None),
     }
+
+
+def test_responses_must_be_exactly_one_json_object(spark):
+    from tickerlens.operators.feeds import validate_feed_responses
+
+    bodies = {  # made up for the test
+        '\n{"Data": [{"url": "u"}]}': "ok",
+        '{"Data": []}': "empty",
+        '{"Data": [1]} {"Data": [2]}': "bad_json",
+        '{"Data": [1]} trailing': "bad_json",
+        '{"Data": [1]}, {"Data": [2]}': "bad_json",
+        '{"Data": "[1]"}': "missing_list",
+        "[1]": "bad_json",
+        "": "bad_json",
+    }
+    rows = [("digest", 200, b) for b in bodies]
+    got = validate_feed_responses(spark.createDataFrame(rows, "provider string, http_status int, body string")).collect()
+    assert {r.body: r.status for r in got} == bodies
+
+
+def test_host_of_a_url_with_a_space(spark):
+    from pyspark.sql import functions as F
+
+    from tickerlens.operators.pages import host
+
+    urls = ["https://Board.postboard.example/a b", "http://u@h.example:80/x", "no url", None]
+    got = spark.createDataFrame([(u,) for u in urls], "url string").select(host(F.col("url")).alias("h")).collect()
+    assert [r.h for r in got] == ["board.postboard.example", "h.example", None, None]
+
+
+def test_post_blocks_run_to_their_own_end_and_classes_are_whole_names(spark):
+    import datetime as dt
+
+    from tickerlens.operators.pages import extract_post_details
+
+    page = (
+        '<h1 class="post-title-side"><a href="/x">x</a><a href="/wrong">y</a></h1>'
+        '<h1 class="big post-title"><a href="/post">p</a><a href="/article">a</a></h1>'
+        '<div class="description-body"><div>inner</div><p>First.</p></div><div><p>Other.</p></div>'
+    )
+    rows = [(1, "https://board.postboard.example/1", dt.datetime(2025, 2, 1), 200, page)]
+    got = extract_post_details(
+        spark.createDataFrame(rows, "fetch_id long, url string, fetched_at timestamp, http_status int, html string")
+    ).first()
+    assert (got.article_url, got.description) == ("/article", "First.")

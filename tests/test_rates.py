@@ -75,9 +75,6 @@ def test_estimated_counts_are_within_tolerance(spark, medium_dir):
     for c in ("symbol_count", "timestamp_count"):
         tol = 0 if exact[c] < 100 else round(0.05 * exact[c])
         assert abs(est[c] - exact[c]) <= tol
-    forced = rates.approx_distinct_counts(spark, medium_dir, exact_below=0).first()
-    for c in ("symbol_count", "timestamp_count"):
-        assert abs(forced[c] - exact[c]) <= max(1, round(0.05 * exact[c]))
 
 
 def test_time_range_is_strict_after_and_inclusive_until(spark):

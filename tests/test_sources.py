@@ -50,3 +50,12 @@ def test_arrival_stamp_uses_given_clock(spark):
     df = spark.createDataFrame([(1,)], "x int")
     ts = F.lit("2025-02-01 00:00:00").cast("timestamp")
     assert str(stamp_arrival(df, clock=ts).first().arrived_at) == "2025-02-01 00:00:00"
+
+
+def test_csv_export_gives_the_same_text_back(spark, scratch):
+    from tickerlens.sources import archive
+
+    rows = [(1, "  outer "), (2, ""), (3, None), (4, 'a "quoted", word'), (5, "two\nlines")]
+    df = spark.createDataFrame(rows, "n int, text string")
+    archive.export_csv(df, f"{scratch}/csv")
+    assert sorted(tuple(r) for r in archive.read_csv(spark, f"{scratch}/csv", df.schema).collect()) == rows

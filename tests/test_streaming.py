@@ -170,10 +170,26 @@ def test_landing_inventory_matches_the_file_system(spark, small_dir, scratch):
     A.land_rate_ticks(tables.rate_ticks(spark, small_dir), f"{scratch}/crypto_rates")
     A.land_news(tables.news_articles(spark, small_dir), f"{scratch}/news")
     inv = A.landing_inventory(spark, scratch).collect()
-    files = [os.path.join(dp, f) for dp, _, fs in os.walk(scratch) for f in fs if f.startswith("part-")]
-    assert sum(r.file_count for r in inv) == len(files)
-    assert sum(r.total_bytes for r in inv) == sum(os.path.getsize(f) for f in files)
-    assert len(inv) == len({os.path.dirname(f) for f in files})
+    files = [os.path.join(dp, f) for dp, _, fs in os.walk(scratch) for f in fs if f[0] not in "._"]
+    assert sorted(r.path.replace("file:", "") for r in inv) == sorted(files)
+    assert sum(r.size_bytes for r in inv) == sum(os.path.getsize(f) for f in files)
+    folders = {r.folder: r.file_count for r in inv}
+    assert sum(folders.values()) == len(files)
+
+
+def test_stream_reads_files_landed_late_and_tables_stored_as_folders(spark, scratch):
+    from tickerlens.streaming.core import run_available, table_stream
+
+    rows = spark.range(10).withColumnRenamed("id", "n")
+    rows.coalesce(1).write.parquet(f"{scratch}/ticks.parquet")
+    stream = lambda: table_stream(spark, scratch, "ticks", rows.schema)
+    run_available(stream(), f"{scratch}/out", f"{scratch}/ck")
+    before = set(os.listdir(f"{scratch}/ticks.parquet"))
+    rows.coalesce(1).write.mode("append").parquet(f"{scratch}/ticks.parquet")
+    for name in set(os.listdir(f"{scratch}/ticks.parquet")) - before:
+        os.utime(f"{scratch}/ticks.parquet/{name}", (1, 1))
+    run_available(stream(), f"{scratch}/out", f"{scratch}/ck")
+    assert spark.read.parquet(f"{scratch}/out").count() == 20
 
 
 def test_newest_landing_is_the_last_listed_file(spark, small_dir, scratch):

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SENTENCE_PATTERN = r"[^.!?]*[a-z][^.!?]*"
+SENTENCE_END = "[.!?]"
 TOKEN_PATTERN = r"[a-z]+"
 
 POSITIVE = "positive"
@@ -38,7 +38,7 @@ def contains_ignore_case(text: Column, word: str) -> Column:
 
 
 def sentences(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(SENTENCE_PATTERN), 0)
+    return F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike("[a-z]"))
 
 
 def tokens(text: Column) -> Column:

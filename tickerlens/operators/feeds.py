@@ -38,7 +38,7 @@ ITEM_SCHEMAS = {
 def _list_json(provider: Column, body: Column) -> Column:
     out = None
     for p, field in LIST_FIELDS.items():
-        branch = F.get_json_object(body, f"$.{field}")
+        branch = F.try_variant_get(body, f"$[0].{field}", "array<variant>")
         out = F.when(provider == p, branch) if out is None else out.when(provider == p, branch)
     return out
 
@@ -49,8 +49,12 @@ def validate_feed_responses(responses: DataFrame) -> DataFrame:
     object), ``missing_list`` (no list field, or not an array), ``empty``,
     else ``ok``.  ``item_count`` is the list length for ok and empty."""
     body = F.col("body")
-    is_object = F.json_object_keys(body).isNotNull() & F.trim(body).rlike(r"^\{[\s\S]*\}$")
-    n = F.json_array_length(_list_json(F.col("provider"), body))
+    # Inside brackets, anything but one JSON value fails to parse or gives more or fewer elements.
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    values = F.try_variant_get(parsed, "$", "array<variant>")
+    is_object = F.coalesce((F.size(values) == 1) & F.schema_of_variant(F.get(values, F.lit(0))).startswith("OBJECT"), F.lit(False))
+    items = _list_json(F.col("provider"), parsed)
+    n = F.when(items.isNotNull(), F.size(items))
     status = (
         F.when(F.col("http_status") != 200, "http_error")
         .when(body.isNull() | ~is_object, "bad_json")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -15,7 +15,6 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "part-*")
         .load(root)
         .select("path", "length", "modificationTime")
     )
@@ -24,11 +23,13 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inventory(files: DataFrame) -> DataFrame:
-    """Per folder: number of files, total bytes and newest modification time."""
-    return files.groupBy("folder").agg(
-        F.count(F.lit(1)).alias("file_count"),
-        F.sum("size_bytes").alias("total_bytes"),
-        F.max("modified_at").alias("newest_modified_at"),
+    """Every file, with the number of files, total bytes and newest modification time of its folder."""
+    folder = Window.partitionBy("folder")
+    return files.select(
+        "*",
+        F.count(F.lit(1)).over(folder).alias("file_count"),
+        F.sum("size_bytes").over(folder).alias("total_bytes"),
+        F.max("modified_at").over(folder).alias("newest_modified_at"),
     )
 
 

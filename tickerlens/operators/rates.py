@@ -183,7 +183,7 @@ def distinct_symbols(ticks: DataFrame) -> DataFrame:
 
 
 def _distinct_with_null(c: str) -> Column:
-    return F.count_distinct(F.col(c)) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))
+    return F.count_distinct(F.col(c)) + F.coalesce(F.max(F.when(F.col(c).isNull(), 1).otherwise(0)), F.lit(0))
 
 
 def distinct_counts(ticks: DataFrame) -> DataFrame:

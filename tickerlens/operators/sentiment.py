@@ -24,6 +24,7 @@ from tickerlens.functions.text import (
     tokens,
 )
 from tickerlens.operators.news import asset_matches, bitcoin_articles
+from tickerlens.session import materialize
 
 MAX_LEXICON_WORDS = 50_000
 
@@ -67,14 +68,19 @@ class Lexicon:
         return _polarity_by_join(df, text, out, self.table)
 
 
+def _in_order(placed: Column) -> Column:
+    """Sum of ``weight`` in token order, so that rounding never depends on how rows arrive."""
+    return F.aggregate(F.array_sort(F.collect_list(placed)), F.lit(0.0), lambda total, x: total + x["weight"])
+
+
 def _labels_by_join(df: DataFrame, text: str, out: str, lexicon: DataFrame) -> DataFrame:
-    d = df.withColumn("_rid", F.monotonically_increasing_id())
+    d = materialize(df.withColumn("_rid", F.monotonically_increasing_id()), "numbered-texts")
     sents = d.select("_rid", F.posexplode(sentences(F.col(text))).alias("_si", "_s"))
-    toks = sents.select("_rid", "_si", F.explode(tokens(F.col("_s"))).alias("word"))
+    toks = sents.select("_rid", "_si", F.posexplode(tokens(F.col("_s"))).alias("_at", "word"))
     scored = (
         toks.join(lexicon, "word", "left")
         .groupBy("_rid", "_si")
-        .agg(F.sum(F.coalesce(F.col("weight"), F.lit(0.0))).alias("_score"))
+        .agg(_in_order(F.struct("_at", F.coalesce(F.col("weight"), F.lit(0.0)).alias("weight"))).alias("_score"))
     )
     labels = scored.groupBy("_rid").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_si", polarity_label(F.col("_score")).alias("l")))), lambda x: x["l"]).alias("_labels")
@@ -85,9 +91,9 @@ def _labels_by_join(df: DataFrame, text: str, out: str, lexicon: DataFrame) -> D
 
 
 def _polarity_by_join(df: DataFrame, text: str, out: str, lexicon: DataFrame) -> DataFrame:
-    d = df.withColumn("_rid", F.monotonically_increasing_id())
-    toks = d.select("_rid", F.explode(tokens(F.col(text))).alias("word"))
-    mean = toks.join(lexicon, "word", "inner").groupBy("_rid").agg(F.avg("weight").alias("_mean"))
+    d = materialize(df.withColumn("_rid", F.monotonically_increasing_id()), "numbered-texts")
+    toks = d.select("_rid", F.posexplode(tokens(F.col(text))).alias("_at", "word"))
+    mean = toks.join(lexicon, "word", "inner").groupBy("_rid").agg((_in_order(F.struct("_at", "weight")) / F.count("weight")).alias("_mean"))
     return d.join(mean, "_rid", "left").withColumn(out, F.coalesce(F.col("_mean"), F.lit(0.0))).drop("_rid", "_mean")
 
 

@@ -31,8 +31,8 @@ def merge_latest(batches: DataFrame) -> DataFrame:
 
 def apply_retention(serving: DataFrame, as_of: dt.datetime, ttl_seconds: int = RETENTION_SECONDS) -> DataFrame:
     """Rows still alive at ``as_of``: written less than ``ttl_seconds`` before it."""
-    cutoff = as_of - dt.timedelta(seconds=ttl_seconds)
-    return serving.where(F.col("written_at") > F.lit(cutoff))
+    ttl = F.make_dt_interval(secs=F.lit(ttl_seconds))
+    return serving.where(F.col("written_at") > F.lit(as_of) - ttl)
 
 
 def latest_write_time(batches: DataFrame) -> dt.datetime | None:

@@ -13,7 +13,7 @@ from tickerlens.session import new_work_dir, use_utc
 from tickerlens.sources import archive, tables
 from tickerlens.sources.schemas import NEWS_ARTICLES, RATE_TICKS
 from tickerlens.streaming import jobs as SJ
-from tickerlens.streaming.core import file_stream
+from tickerlens.streaming.core import table_stream
 
 LANDED_TICKS = T.StructType([*RATE_TICKS.fields, T.StructField("day", T.StringType())])
 CURATED_RATES = T.StructType(
@@ -55,7 +55,7 @@ def export_rates_csv(spark: SparkSession, root: str, work_dir: str | None = None
 
 
 def landing_inventory(spark: SparkSession, archive_root: str) -> DataFrame:
-    """File count, bytes and newest file time per folder of a landed archive."""
+    """Every file of a landed archive with its size and its folder's file count and bytes."""
     return L.inventory(L.list_files(spark, archive_root))
 
 
@@ -95,7 +95,7 @@ def preview_batches(spark: SparkSession, root: str, n: int = 20, work_dir: str |
     out = work_dir or new_work_dir(spark, "preview")
     parts = []
     for name, schema in (("rate_ticks", RATE_TICKS), ("news_articles", NEWS_ARTICLES)):
-        stream = file_stream(spark, root, schema, 1, glob=f"{name}.parquet")
+        stream = table_stream(spark, root, name, schema, 1)
         shown = stream.select(F.lit(name).alias("source"), F.to_json(F.struct(*stream.columns)).alias("row"))
         SJ.run_preview(spark, shown, f"{out}/{name}", f"{out}/{name}-checkpoint", n)
         parts.append(spark.read.parquet(f"{out}/{name}"))
@@ -175,19 +175,21 @@ def validate_feed_responses_tables(spark: SparkSession, root: str, work_dir: str
 def serving_store_with_retention(spark: SparkSession, root: str, as_of=None, work_dir: str | None = None) -> DataFrame:
     """Merge forecast micro-batches into the serving table (last write wins per
     window end and coin) and store it; then expire forecasts written more than
-    a week before ``as_of`` (default: the latest write) by writing the live
-    rows as the table's next version, so expired rows are gone from storage.
-    Returns that version."""
+    a week before ``as_of`` (default: the latest write) by overwriting the
+    table with the live rows, so expired rows are gone from storage.
+    Returns the table."""
     from tickerlens.operators import serving as V
 
     out = work_dir or new_work_dir(spark, "serving")
     batches = tables.forecast_batches(spark, root)
-    V.merge_latest(batches).write.mode("overwrite").parquet(f"{out}/v1")
-    stored = spark.read.parquet(f"{out}/v1")
+    V.merge_latest(batches).write.mode("overwrite").parquet(f"{out}/table")
+    stored = spark.read.parquet(f"{out}/table")
     when = as_of or V.latest_write_time(batches)
     live = stored if when is None else V.apply_retention(stored, when)
-    live.write.mode("overwrite").parquet(f"{out}/v2")
-    return spark.read.parquet(f"{out}/v2").select(*V.SERVING_COLUMNS)
+    # A table cannot be overwritten while it is read: the live rows are staged first.
+    live.write.mode("overwrite").parquet(f"{out}/live")
+    spark.read.parquet(f"{out}/live").write.mode("overwrite").parquet(f"{out}/table")
+    return spark.read.parquet(f"{out}/table").select(*V.SERVING_COLUMNS)
 
 
 def article_sentiment_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -198,7 +200,7 @@ def article_sentiment_stream(spark: SparkSession, root: str, work_dir: str | Non
 
     out = work_dir or new_work_dir(spark, "article-sentiment")
     lexicon = S.Lexicon(tables.sentiment_lexicon(spark, root))
-    news = file_stream(spark, root, NEWS_ARTICLES, 1, glob="news_articles.parquet")
+    news = table_stream(spark, root, "news_articles", NEWS_ARTICLES, 1)
     labelled = S.article_sentiment(news, lexicon)
     SJ.run_preview(spark, labelled, f"{out}/shown", f"{out}/shown-checkpoint")
     from tickerlens.streaming.core import run_available

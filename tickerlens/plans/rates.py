@@ -65,40 +65,17 @@ def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     return R.distinct_counts(tables.rate_ticks(spark, root))
 
 
-def approx_distinct_counts(
-    spark: SparkSession, root: str, exact_below: int = 10_000, rsd: float = 0.015
-) -> DataFrame:
-    """Distinct symbols and poll times estimated with HyperLogLog++.
-
-    One pass estimates both counts with relative standard deviation ``rsd``
-    (the default keeps a 5% bound about four deviations away while the
-    sketches stay small).  A count whose
-    estimate is below ``exact_below`` is then counted exactly; such a column
-    has few values, so the exact pass ships almost nothing through the
-    shuffle.  Small counts are therefore exact and large ones cheap.
+def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct symbols and poll times of crypto rows, estimated in one pass with theta sketches.
+
+    Counts up to the sketch size (16,384) are exact; larger ones have a
+    relative standard deviation below one percent.  NULL counts once.
     """
-    crypto = R.filter_asset_type(tables.rate_ticks(spark, root), "crypto").select("symbol", "timestamp")
-    est = crypto.agg(
-        *[
-            (
-                F.approx_count_distinct(c, rsd) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))
-            ).alias(c)
-            for c in ("symbol", "timestamp")
-        ]
-    ).first()
-    small = [c for c in ("symbol", "timestamp") if int(est[c] or 0) < exact_below]
-    counts = {c: int(est[c] or 0) for c in ("symbol", "timestamp")}
-    if small:
-        exact = crypto.agg(
-            *[
-                (F.count_distinct(F.col(c)) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))).alias(c)
-                for c in small
-            ]
-        ).first()
-        counts.update({c: int(exact[c]) for c in small})
-    return spark.createDataFrame(
-        [(counts["symbol"], counts["timestamp"])], "symbol_count bigint, timestamp_count bigint"
-    )
+    crypto = R.filter_asset_type(tables.rate_ticks(spark, root), "crypto")
+    # A letter in front keeps NULL and empty text, which sketches skip.
+    value = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("null"))
+    count = lambda c: F.theta_sketch_estimate(F.theta_sketch_agg(value(c), 14)).cast("bigint")
+    return crypto.agg(count("symbol").alias("symbol_count"), count("timestamp").alias("timestamp_count"))
 
 
 def price_windows(spark: SparkSession, root: str) -> DataFrame:

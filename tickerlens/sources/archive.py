@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+NULL_MARK = "\\N"
+EXACT_TEXT = {
+    "nullValue": NULL_MARK,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def land_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
     """Write rows into one folder per partition value.
@@ -38,14 +46,17 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet", partition_cols:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Comma-separated text files with a header line; NULL is written as an
-    empty field and an empty string as ``""``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Comma-separated text files with a header line.
+
+    ``read_csv`` gives the same rows back: outer spaces, quotes and line breaks
+    stay, and NULL is written as ``NULL_MARK``, apart from an empty string.
+    """
+    df.write.mode("overwrite").options(header=True, **EXACT_TEXT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read delimited text with a header into declared types."""
-    return spark.read.schema(schema).option("header", True).option("sep", sep).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(schema).options(header=True, sep=sep, mode="PERMISSIVE", multiLine=True, **EXACT_TEXT).csv(path)
 
 
 def export_delimited(df: DataFrame, path: str, sep: str) -> None:
