@@ -3,7 +3,7 @@
 Merging keeps one bucket of positions per merge rank.  A two-level bitmap of
 the buckets in use gives the next rank by find-first-set, and entries made
 stale by earlier merges are skipped, so a pre-token of n bytes takes about n
-steps however long it is.
+steps however long it is.  All new pre-tokens of a batch share one queue.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How text is split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words remembered by a worker before it starts afresh, and the longest of them.
-REMEMBERED, LONGEST = 300_000, 64
+REMEMBERED, LONGEST = 500_000, 40
 #: Texts are encoded in batches of about this many characters.
 BATCH_CHARS = 4_000_000
 
@@ -36,38 +36,36 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+#: Never part of UTF-8 text nor of a longer token, so no merge crosses it.
+BARRIER = b"\xff"
+
+
 class Merger:
-    """Merges the bytes of one pre-token by rank."""
+    """Merges the bytes of many pre-tokens by rank, all in one queue."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.width = 256
-
-    def merge(self, piece: bytes) -> list[int]:
-        ranks, width = self.ranks, self.width
-        if piece in ranks:
-            return [ranks[piece]]
-        n = len(piece)
-        parts: list[bytes | None] = [piece[i : i + 1] for i in range(n)]
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        buckets: dict[int, list[int]] = {}
-        top, words = 0, {}  # which words of the bitmap are not empty, and those words
-
-        def push(at: int) -> None:
-            nonlocal top
-            rank = ranks.get(parts[at] + parts[after[at]])
-            if rank is None:
-                return
-            if rank in buckets:
-                buckets[rank].append(at)
-                return
-            buckets[rank] = [at]
-            word, bit = divmod(rank, width)
-            words[word] = words.get(word, 0) | 1 << bit
-            top |= 1 << word
-
-        for i in range(n - 1):
-            push(i)
+        #: Rank of every pair of bytes, or -1.
+        self.pairs = np.array([ranks.get(bytes((a, b)), -1) for a in range(256) for b in range(256)])
+
+    def merge(self, pieces: list[bytes]) -> list[list[int]]:
+        """Token ids of each piece.
+
+        A part starts at ``at`` and ends at ``after[at]``, where the next one
+        starts; ``after`` is zero where a part was merged into the one before.
+        """
+        rank_of, text = self.ranks.get, BARRIER.join([b"", *pieces, b"", b""])
+        after, before = [*range(1, len(text) + 1)], [*range(-1, len(text) - 1)]
+        data = np.frombuffer(text, np.uint8).astype(np.int64)
+        first = self.pairs[data[:-1] * 256 + data[1:]]
+        order = np.argsort(first, kind="stable")
+        order = order[np.searchsorted(first[order], 0) :]
+        used, starts = np.unique(first[order], return_index=True)
+        buckets = {rank: places.tolist() for rank, places in zip(used.tolist(), np.split(order, starts[1:]))}
+        words: dict[int, int] = {}  # the bitmap of used buckets, 256 ranks to a word
+        for rank in buckets:
+            words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
+        top = sum(1 << word for word in words)  # which words are not empty
         while top:
             word = (top & -top).bit_length() - 1
             bits = words[word]
@@ -75,54 +73,67 @@ class Merger:
             words[word] = bits ^ low
             if bits == low:
                 top ^= 1 << word
-            rank = word * width + low.bit_length() - 1
+            rank = (word << 8) + low.bit_length() - 1
             for at in sorted(buckets.pop(rank)):  # equal ranks merge from the left
-                if parts[at] is None or (right := after[at]) >= n or ranks.get(parts[at] + parts[right]) != rank:
+                right = after[at]
+                if not right or rank_of(text[at : (end := after[right])]) != rank:
                     continue  # an earlier merge took a part of this pair
-                parts[at] += parts[right]
-                parts[right] = None
-                after[at] = after[right]
-                if after[at] < n:
-                    before[after[at]] = at
-                    push(at)
-                if before[at] >= 0:
-                    push(before[at])
-        return [ranks[p] for p in parts if p is not None]
+                after[at], after[right], before[end] = end, 0, at
+                left = before[at]
+                for start, found in ((at, rank_of(text[at : after[end]])), (left, rank_of(text[left:end]))):
+                    if found is None:
+                        continue
+                    if found in buckets:
+                        buckets[found].append(start)
+                    else:
+                        buckets[found] = [start]
+                        words[found >> 8] = words.get(found >> 8, 0) | 1 << (found & 255)
+                        top |= 1 << (found >> 8)
+        merged, at = [], 1
+        for piece in pieces:
+            ids, end = [], at + len(piece)
+            while at < end:
+                ids.append(self.ranks[text[at : after[at]]])
+                at = after[at]
+            merged.append(ids)
+            at += 1
+        return merged
 
 
 class Tokenizer:
     """Encodes and decodes whole texts."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
         self.merger = Merger(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(PATTERN)
         self.loose = regex.compile(r"\s[ ]|[ ]\s|^ | $")
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        return np.array([i for p in self.split.findall(text) for i in self.merger.merge(p.encode())], np.int32).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Token ids as 32-bit integers.
-
-        A single space between two other characters always starts a pre-token,
-        so such texts are encoded word by word and frequent words only once.
-        """
+    def _words(self, text: str) -> list[str]:
+        """Parts that can be encoded apart: a single space between two other
+        characters always starts a pre-token."""
         if self.loose.search(text):
-            return self._ids(text)
-        known, first, *rest = self.known, *text.split(" ")
-        out = [self._ids(first)]
-        for word in rest:
-            ids = known.get(word)
-            if ids is None:
-                ids = self._ids(" " + word)
-                if len(word) <= LONGEST:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+            return self.split.findall(text)
+        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else self.split.findall(text)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as 32-bit integers; words met before are looked up."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        known, split = self.known, [self._words(text) for text in texts]
+        new = [*{word for words in split for word in words if word not in known}]
+        pieces = [[p.encode() for p in self.split.findall(word)] for word in new]
+        whole = [*{p for ps in pieces for p in ps if p not in self.ranks}]
+        ids = dict(zip(whole, self.merger.merge(whole)))
+        for word, ps in zip(new, pieces):
+            known[word] = np.array([i for p in ps for i in (ids.get(p) or (self.ranks[p],))], np.int32).tobytes()
+        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > LONGEST:
+                del known[word]
+        return encoded
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -149,17 +160,17 @@ def encode_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(ranks)
         for batch in batches:
-            start, size, ids = 0, 0, []
+            start, size, texts = 0, 0, []
             for i, text in enumerate(batch.column(at)):
-                text = text.as_py() or ""
-                ids.append(tokenizer.encode(text))
-                size += len(text)
+                texts.append(text.as_py() or "")
+                size += len(texts[-1])
                 if size >= BATCH_CHARS or i == batch.num_rows - 1:
+                    ids = tokenizer.encode(texts)
                     ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
                     lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                     part = batch.slice(start, i + 1 - start)
                     yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*batch.schema.names, "token_ids"])
-                    start, size, ids = i + 1, 0, []
+                    start, size, texts = i + 1, 0, []
 
     return docs.mapInArrow(encode, schema)
 
