@@ -1,6 +1,7 @@
 """Toxicity scores by logistic regression, trained with FTRL-proximal.
 
-Features are hashed words, word pairs and pairs that skip a word.  Every
+Features are hashed words, word pairs and pairs that skip a word, besides the
+beginnings of words, which inflected and compound forms share.  Every
 coordinate has its own learning rate, and the L1 penalty leaves few weights,
 which are small enough to send to every task.
 """
@@ -24,7 +25,10 @@ from tickerlens.llm.tables import table
 TRAINING_ROWS = 8_000
 BITS = 20
 EPOCHS = 4
-ALPHA, BETA, L1, L2 = 0.3, 1.0, 1.0, 0.1
+#: The penalty L1 drops features that few documents have.
+ALPHA, BETA, L1, L2 = 1.0, 1.0, 6.0, 0.01
+#: Bytes of a word's beginning.
+STEMS = (6, 7)
 THRESHOLD = 0.7
 WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 #: Words hashed at once, so that a very long text needs little memory.
@@ -35,10 +39,12 @@ def features(text: str | None) -> Iterator[np.ndarray]:
     """Hashed features of a text, block by block; blocks overlap by two words."""
     words = WORD.findall((text or "").encode().lower())
     for start in range(0, len(words), BLOCK):
-        h = np.fromiter(map(crc32, words[max(start - 2, 0) : start + BLOCK]), np.uint64)
+        block = words[max(start - 2, 0) : start + BLOCK]
+        h = np.fromiter(map(crc32, block), np.uint64)
+        stems = [np.fromiter((crc32(w[:size]) for w in block), np.uint64) + np.uint64(size) for size in STEMS]
         odd = np.uint64(0x9E3779B97F4A7C15)
         grams = [h * odd, (h[:-1] * np.uint64(31) + h[1:] + np.uint64(1)) * odd, (h[:-2] * np.uint64(37) + h[2:] + np.uint64(2)) * odd]
-        yield np.concatenate(grams) >> np.uint64(64 - BITS)
+        yield np.concatenate([*grams, *(stem * odd for stem in stems)]) >> np.uint64(64 - BITS)
 
 
 def _sigmoid(x: float) -> float:
