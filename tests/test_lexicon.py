@@ -1,31 +1,34 @@
-"""The joined-lexicon path gives the same answers as the map-literal path."""
+"""Lexicon scores against word-by-word sums, for a small and a large lexicon."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
-import pytest
+from pyspark.sql import functions as F
 
 from tickerlens.operators import sentiment as S
 from tickerlens.sources import tables
 
 
-def _bag(df):
-    return Counter(tuple(tuple(x) if isinstance(x, list) else (round(x, 9) if isinstance(x, float) else x) for x in r) for r in df.collect())
+def _label(score):
+    return "positive" if score > 0 else "negative" if score < 0 else "neutral"
 
 
-@pytest.mark.parametrize("op", ["sentence_sentiment", "article_sentiment", "document_polarity", "sentence_label_histogram"])
-def test_join_path_equals_map_path(spark, small_dir, op):
-    news = tables.news_articles(spark, small_dir)
+def test_scores_match_sums_by_hand_and_ignore_unused_words(spark, small_dir):
+    news = tables.news_articles(spark, small_dir).select("article_id", "content")
     lex = tables.sentiment_lexicon(spark, small_dir)
-    small = S.Lexicon(lex)
-    large = S.Lexicon(lex, max_words=10)
-    assert small.map is not None and large.map is None
-    fn = getattr(S, op)
-    got, want = fn(news, large), fn(news, small)
-    if op == "sentence_label_histogram":
-        got, want = (d.selectExpr("article_id", "transform(histogram, h -> struct(h.label, h.count)) as h") for d in (got, want))
-        got, want = (Counter((r.article_id, tuple(tuple(x) for x in r.h)) for r in d.collect()) for d in (got, want))
-        assert got == want
-    else:
-        assert _bag(got) == _bag(want)
+    unused = spark.range(60_000).select(F.concat(F.lit("unused"), F.col("id").cast("string")).alias("word"), F.lit(1.0).alias("weight"))
+    weights = {r.word: r.weight for r in lex.collect()}
+    labels, polarity = Counter(), Counter()
+    for r in news.collect():
+        spoken = [s for s in re.split("[.!?]", r.content or "") if re.search("[a-z]", s)]
+        if r.content is not None:
+            scores = [sum(weights.get(w, 0.0) for w in re.findall("[a-z]+", s.lower())) for s in spoken]
+            labels[r.article_id, tuple(map(_label, scores))] += 1
+        known = [weights[w] for w in re.findall("[a-z]+", (r.content or "").lower()) if w in weights]
+        polarity[r.article_id, round(sum(known) / len(known) if known else 0.0, 9)] += 1
+    for table in (lex, lex.unionByName(unused)):
+        lexicon = S.Lexicon(table)
+        assert Counter((r.article_id, tuple(r.labels)) for r in S.sentence_sentiment(news, lexicon).collect()) == labels
+        assert Counter((r.article_id, round(r.polarity, 9)) for r in S.document_polarity(news, lexicon).collect()) == polarity

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tickerlens.functions.parsing import epoch_millis, parse_compact_utc, parse_decimal, parse_iso_utc
-from tickerlens.functions.text import label_histogram, majority_label, positive_share, sentence_labels
+from tickerlens.functions.text import label_histogram, majority_label, positive_share
 from tickerlens.operators.feeds import join_asset_codes
 from tickerlens.operators.news import asset_matches, curate_news
+from tickerlens.operators.sentiment import Lexicon
 
 
 def test_label_summaries(spark):
@@ -25,13 +26,11 @@ def test_label_summaries(spark):
 
 
 def test_sentences_and_tokens(spark):
-    lex = F.create_map(F.lit("good"), F.lit(1.0), F.lit("bad"), F.lit(-1.0), F.lit("caf"), F.lit(5.0))
-    df = spark.createDataFrame(
-        [("Good news! BTC. It was bad... Bad bad good? café",), ("", ), ("NO LOWER CASE. 123",)], "content string"
-    )
-    got = [r.l for r in df.select(sentence_labels(F.col("content"), lex).alias("l")).collect()]
-    assert got[0] == ["positive", "negative", "negative", "positive"]
-    assert got[1] == [] and got[2] == []
+    lex = spark.createDataFrame([("good", 1.0), ("bad", -1.0), ("caf", 5.0), (None, 1.0)], "word string, weight double")
+    texts = ["Good news! BTC. It was bad... Bad bad good? café", "", "NO LOWER CASE. 123", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, content string")
+    got = {r.n: r.labels for r in Lexicon(lex).with_labels(df).collect()}
+    assert got == {0: ["positive", "negative", "negative", "positive"], 1: [], 2: [], 3: None}
 
 
 def test_mentions_examples(spark):

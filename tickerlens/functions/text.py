@@ -3,8 +3,7 @@
 Sentences are the maximal runs of characters other than ``.``, ``!`` and
 ``?`` that hold at least one ASCII lower-case letter.  Tokens are the
 maximal runs of ``a-z`` after lower-casing; every other character
-separates tokens.  A lexicon is a ``map<string,double>`` column from word
-to weight; unknown words weigh 0.
+separates tokens.
 """
 
 from __future__ import annotations
@@ -50,25 +49,6 @@ def polarity_label(score: Column) -> Column:
     return F.when(score > 0, POSITIVE).when(score < 0, NEGATIVE).otherwise(NEUTRAL)
 
 
-def token_weight_sum(text: Column, lexicon: Column) -> Column:
-    weights = F.transform(tokens(text), lambda t: F.coalesce(F.try_element_at(lexicon, t), F.lit(0.0)))
-    return F.aggregate(weights, F.lit(0.0), lambda acc, x: acc + x)
-
-
-def sentence_labels(text: Column, lexicon: Column) -> Column:
-    """One label per sentence, in order: the sign of its summed token weights."""
-    return F.transform(sentences(text), lambda s: polarity_label(token_weight_sum(s, lexicon)))
-
-
-def mean_known_weight(text: Column, lexicon: Column) -> Column:
-    """Mean weight of the tokens found in the lexicon, each occurrence counted; 0 if none."""
-    known = F.filter(
-        F.transform(tokens(text), lambda t: F.try_element_at(lexicon, t)), lambda w: w.isNotNull()
-    )
-    total = F.aggregate(known, F.lit(0.0), lambda acc, x: acc + x)
-    return F.coalesce(F.when(F.size(known) > 0, total / F.size(known)), F.lit(0.0))
-
-
 def positive_share(labels: Column) -> Column:
     """Share of ``positive`` labels; NULL for an empty list."""
     positives = F.size(F.filter(labels, lambda x: x == F.lit(POSITIVE)))

@@ -208,3 +208,20 @@ def feed_top_n(rows: DataFrame, n: int = 100, exclude: tuple[str, ...] = ("searc
         .where(F.col("rank") <= n)
         .select("provider", "day", F.col("rank").cast("int").alias("rank"), "url", "published_at")
     )
+
+
+def missing_articles(rows: DataFrame, archived: DataFrame, after: int, until: int) -> DataFrame:
+    """Articles of ``rows`` published after ``after`` and up to ``until`` (epoch
+    seconds) whose provider and URL are not in ``archived``, each once.
+
+    The sentiment feed takes its bounds in full minutes.
+    """
+    bound = lambda s: F.when(F.col("provider") == "sentimentfeed", F.lit(s // 60 * 60)).otherwise(F.lit(s))
+    wanted = rows.where(
+        F.col("url").isNotNull()
+        & F.col("provider").isin(*LIST_FIELDS)
+        & (F.col("published_at") > F.timestamp_seconds(bound(after)))
+        & (F.col("published_at") <= F.timestamp_seconds(bound(until)))
+    )
+    newest = wanted.groupBy("provider", "url").agg(F.max_by(F.struct("title", "published_at", "content"), "published_at").alias("row"))
+    return newest.select("provider", "url", "row.*").join(archived.select("provider", "url"), ["provider", "url"], "left_anti")

@@ -1,10 +1,8 @@
 """Lexicon sentiment: sentence labels, article labels and windowed indices.
 
-A lexicon (``word, weight``) of checked, bounded size becomes a map literal,
-so scoring is a projection with no shuffle and no Python.  A lexicon above
-the bound is never collected: sentences are exploded into tokens, joined to
-the lexicon table and summed back per sentence, with Spark choosing the
-join strategy from the table's measured size.
+Texts are split into words, joined to the lexicon table (``word, weight``)
+and summed back, whatever the lexicon's size; Spark picks the join from the
+table's measured size.  Only known words leave the map side.
 """
 
 from __future__ import annotations
@@ -13,88 +11,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.functions.parsing import epoch_millis
-from tickerlens.functions.text import (
-    label_histogram,
-    majority_label,
-    mean_known_weight,
-    polarity_label,
-    positive_share,
-    sentence_labels,
-    sentences,
-    tokens,
-)
+from tickerlens.functions.text import label_histogram, majority_label, polarity_label, positive_share, sentences, tokens
 from tickerlens.operators.news import asset_matches, bitcoin_articles
 from tickerlens.session import materialize
 
-MAX_LEXICON_WORDS = 50_000
-
-
-def _clean_lexicon(lexicon: DataFrame) -> DataFrame:
-    return lexicon.where(F.col("word").isNotNull() & F.col("weight").isNotNull()).select("word", "weight")
-
-
-def lexicon_map(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> Column | None:
-    """A ``map<string,double>`` literal from a ``word, weight`` table, or None
-    when the table has more than ``max_words`` words."""
-    words = _clean_lexicon(lexicon)
-    if words.limit(max_words + 1).count() > max_words:
-        return None
-    rows = words.collect()
-    if not rows:
-        return F.create_map().cast("map<string,double>")
-    return F.map_from_arrays(
-        F.array(*[F.lit(r["word"]) for r in rows]),
-        F.array(*[F.lit(float(r["weight"])) for r in rows]),
-    )
-
 
 class Lexicon:
-    """A sentiment lexicon used either as a map literal or as a joined table."""
+    """A sentiment lexicon: a table of words and their weights.
 
-    def __init__(self, table: DataFrame, max_words: int = MAX_LEXICON_WORDS):
-        self.table = _clean_lexicon(table)
-        self.map = lexicon_map(table, max_words)
+    Scores are sums in text order, so they do not depend on how rows are spread.
+    """
+
+    def __init__(self, table: DataFrame):
+        self.table = table.where(F.col("word").isNotNull() & F.col("weight").isNotNull()).select("word", "weight")
 
     def with_labels(self, df: DataFrame, text: str = "content", out: str = "labels") -> DataFrame:
-        """Adds the sentence labels of ``text`` (NULL text gives NULL)."""
-        if self.map is not None:
-            return df.withColumn(out, sentence_labels(F.col(text), self.map))
-        return _labels_by_join(df, text, out, self.table)
+        """Adds one label per sentence of ``text``, in order: the sign of its
+        summed word weights.  NULL text gives NULL."""
+        texts = _numbered(df)
+        spoken = texts.select("_row", F.posexplode(sentences(F.col(text))).alias("_sentence", "_said"))
+        words = spoken.select("_row", "_sentence", F.posexplode(tokens(F.col("_said"))).alias("_at", "word"))
+        scores = words.join(self.table, "word", "left").groupBy("_row", "_sentence").agg(_in_order().alias("_score"))
+        label = F.struct("_sentence", polarity_label(F.col("_score")).alias("label"))
+        labels = scores.groupBy("_row").agg(F.array_sort(F.collect_list(label))["label"].alias("_labels"))
+        found = F.coalesce(F.col("_labels"), F.array().cast("array<string>"))
+        return texts.join(labels, "_row", "left").withColumn(out, F.when(F.col(text).isNotNull(), found)).drop("_row", "_labels")
 
     def with_polarity(self, df: DataFrame, text: str = "content", out: str = "polarity") -> DataFrame:
         """Adds the mean weight of the known words of ``text`` (0 when none)."""
-        if self.map is not None:
-            return df.withColumn(out, mean_known_weight(F.col(text), self.map))
-        return _polarity_by_join(df, text, out, self.table)
-
+        texts = _numbered(df)
+        words = texts.select("_row", F.posexplode(tokens(F.col(text))).alias("_at", "word"))
+        means = words.join(self.table, "word").groupBy("_row").agg((_in_order() / F.count("weight")).alias("_mean"))
+        return texts.join(means, "_row", "left").withColumn(out, F.coalesce("_mean", F.lit(0.0))).drop("_row", "_mean")
 
-def _in_order(placed: Column) -> Column:
-    """Sum of ``weight`` in token order, so that rounding never depends on how rows arrive."""
-    return F.aggregate(F.array_sort(F.collect_list(placed)), F.lit(0.0), lambda total, x: total + x["weight"])
 
-
-def _labels_by_join(df: DataFrame, text: str, out: str, lexicon: DataFrame) -> DataFrame:
-    d = materialize(df.withColumn("_rid", F.monotonically_increasing_id()), "numbered-texts")
-    sents = d.select("_rid", F.posexplode(sentences(F.col(text))).alias("_si", "_s"))
-    toks = sents.select("_rid", "_si", F.posexplode(tokens(F.col("_s"))).alias("_at", "word"))
-    scored = (
-        toks.join(lexicon, "word", "left")
-        .groupBy("_rid", "_si")
-        .agg(_in_order(F.struct("_at", F.coalesce(F.col("weight"), F.lit(0.0)).alias("weight"))).alias("_score"))
-    )
-    labels = scored.groupBy("_rid").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_si", polarity_label(F.col("_score")).alias("l")))), lambda x: x["l"]).alias("_labels")
-    )
-    joined = d.join(labels, "_rid", "left")
-    empty = F.array().cast("array<string>")
-    return joined.withColumn(out, F.when(F.col(text).isNotNull(), F.coalesce(F.col("_labels"), empty))).drop("_rid", "_labels")
+def _numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a row number, written once so that every later use sees the same numbers."""
+    return materialize(df.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
 
 
-def _polarity_by_join(df: DataFrame, text: str, out: str, lexicon: DataFrame) -> DataFrame:
-    d = materialize(df.withColumn("_rid", F.monotonically_increasing_id()), "numbered-texts")
-    toks = d.select("_rid", F.posexplode(tokens(F.col(text))).alias("_at", "word"))
-    mean = toks.join(lexicon, "word", "inner").groupBy("_rid").agg((_in_order(F.struct("_at", "weight")) / F.count("weight")).alias("_mean"))
-    return d.join(mean, "_rid", "left").withColumn(out, F.coalesce(F.col("_mean"), F.lit(0.0))).drop("_rid", "_mean")
+def _in_order() -> Column:
+    """Sum of the known words' weights in text order."""
+    known = F.when(F.col("weight").isNotNull(), F.struct("_at", "weight"))
+    return F.aggregate(F.array_sort(F.collect_list(known)), F.lit(0.0), lambda total, x: total + x["weight"])
 
 
 def sentence_sentiment(news: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -192,18 +192,42 @@ def serving_store_with_retention(spark: SparkSession, root: str, as_of=None, wor
     return spark.read.parquet(f"{out}/table").select(*V.SERVING_COLUMNS)
 
 
-def article_sentiment_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def article_sentiment_stream(spark: SparkSession, root: str, work_dir: str | None = None, n: int = 20) -> DataFrame:
     """Majority sentence label of each Bitcoin article, computed as a stream
-    over the news table: each micro-batch's first rows are kept for display
-    and all rows are written to the sink.  Returns the sink."""
+    over the news table: every micro-batch is labelled once and written, and
+    its first ``n`` rows are kept for display.  Returns the labelled rows."""
     from tickerlens.operators import sentiment as S
+    from tickerlens.streaming.core import run_batches
 
     out = work_dir or new_work_dir(spark, "article-sentiment")
     lexicon = S.Lexicon(tables.sentiment_lexicon(spark, root))
-    news = table_stream(spark, root, "news_articles", NEWS_ARTICLES, 1)
-    labelled = S.article_sentiment(news, lexicon)
-    SJ.run_preview(spark, labelled, f"{out}/shown", f"{out}/shown-checkpoint")
-    from tickerlens.streaming.core import run_available
+    write, show = SJ.folder_writer(f"{out}/labels", lambda news: S.article_sentiment(news, lexicon)), SJ.preview_writer(f"{out}/shown", n)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        show(spark.read.parquet(f"{out}/labels/batch={batch_id}"), batch_id)
 
-    run_available(labelled, f"{out}/labels", f"{out}/checkpoint")
+    run_batches(table_stream(spark, root, "news_articles", NEWS_ARTICLES, 1), handle, f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/labels").select("article_id", "text", "timestamp", "sentiment")
+
+
+def relay_rate_messages(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Copy price messages to another topic as keyless JSON values, with a
+    checkpoint.  Returns the topic."""
+    from tickerlens.operators.messages import rate_messages
+    from tickerlens.streaming.core import run_available
+
+    out = work_dir or new_work_dir(spark, "rate-relay")
+    run_available(rate_messages(table_stream(spark, root, "rate_ticks", RATE_TICKS)), f"{out}/topic", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/topic").select("msg_id", "key", "value")
+
+
+def serving_upsert(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Merge forecast micro-batches, read as a stream, into the serving table."""
+    from tickerlens.operators.serving import merge_latest
+    from tickerlens.sources.schemas import TABLES
+
+    out = work_dir or new_work_dir(spark, "serving-upsert")
+    batches = table_stream(spark, root, "forecast_batches", TABLES["forecast_batches"])
+    SJ.run_serving_upsert(spark, batches, f"{out}/table", f"{out}/checkpoint")
+    return merge_latest(spark.read.parquet(f"{out}/table"))

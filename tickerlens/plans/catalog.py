@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import inspect
 
-from tickerlens.plans import archive, forecast, market, news, pages, rates
+from tickerlens.plans import archive, forecast, insight, market, news, pages, rates
 
 
 def _is_job(fn) -> bool:
@@ -23,7 +23,7 @@ def _is_job(fn) -> bool:
 
 JOBS = {
     name: getattr(module, name)
-    for module in (rates, news, market, pages, archive, forecast)
+    for module in (rates, news, market, pages, archive, forecast, insight)
     for name in dir(module)
     if not name.startswith("_")
     and getattr(getattr(module, name), "__module__", "") == module.__name__

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.operators import messages as M
 from tickerlens.operators import profile as P
 from tickerlens.operators import rates as R
 from tickerlens.operators import windows as W
@@ -106,11 +105,6 @@ def lag_features(spark: SparkSession, root: str) -> DataFrame:
     return W.lag_features(price_windows(spark, root))
 
 
-def relay_rate_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Price messages as keyless JSON values for another topic."""
-    return M.rate_messages(tables.rate_ticks(spark, root))
-
-
 def rates_null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Missing values per column of the crypto price rows."""
     return P.null_profile(R.filter_asset_type(tables.rate_ticks(spark, root), "crypto"))

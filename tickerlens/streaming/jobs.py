@@ -60,16 +60,29 @@ def run_news_replay(spark: SparkSession, landing: str, sink: str, checkpoint: st
     return run_available(news.select(*[f.name for f in NEWS_ARTICLES.fields]), sink, checkpoint)
 
 
-def sentiment_index_stream(news: DataFrame, lexicon, size: str = "2 minutes", delay: str = "2 minutes") -> DataFrame:
-    """Windowed sentiment index on a news stream, each window emitted once when closed.
+ARTICLE_SCORES = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("score", T.DoubleType())])
 
-    Streams score with the lexicon's map literal; a lexicon too large for it
-    is rejected here.
+
+def folder_writer(table: str, shape=lambda batch: batch):
+    """``foreachBatch`` handler writing ``shape`` of each micro-batch into its own folder.
+
+    A replayed batch replaces its own folder, so it never adds rows.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        shape(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    return handle
+
+
+def article_score_stream(spark: SparkSession, news: DataFrame, lexicon, work: str) -> DataFrame:
+    """Stream of ``ts, score`` of the Bitcoin articles of the stream ``news``.
+
+    Each micro-batch of articles is scored and written below ``work``; the
+    returned stream reads what was written, so it can be aggregated by window.
     """
-    if lexicon.map is None:
-        raise ValueError("streaming sentiment needs a lexicon small enough for a map literal")
-    scored = S.scored_bitcoin_articles(news, lexicon).withWatermark("ts", delay)
-    return S.window_average(scored, size)
+    run_batches(news, folder_writer(f"{work}/scores", lambda batch: S.scored_bitcoin_articles(batch, lexicon)), f"{work}/scoring")
+    return file_stream(spark, f"{work}/scores", ARTICLE_SCORES).select("ts", "score")
 
 
 def run_sentiment_topic(
@@ -79,11 +92,14 @@ def run_sentiment_topic(
     topic: str,
     checkpoint: str,
     delay: str = "2 minutes",
+    size: str = "2 minutes",
 ) -> dict | None:
-    """Publish the sentiment index of a news stream as keyless JSON messages."""
+    """Publish the sentiment index of a news stream as keyless JSON messages,
+    each window once, when the watermark closes it."""
     use_utc(spark)
-    news = file_stream(spark, landing, NEWS_ARTICLES)
-    return run_available(window_score_message(sentiment_index_stream(news, lexicon, delay=delay)), topic, checkpoint)
+    scored = article_score_stream(spark, file_stream(spark, landing, NEWS_ARTICLES), lexicon, checkpoint)
+    index = S.window_average(scored.withWatermark("ts", delay), size)
+    return run_available(window_score_message(index), topic, f"{checkpoint}/publishing")
 
 
 def run_rate_relay(spark: SparkSession, landing: str, topic: str, checkpoint: str) -> dict | None:
@@ -311,15 +327,13 @@ def run_lag_features(
     return run_available(lags, sink, checkpoint)
 
 
-def rates_with_news_stream(ticks: DataFrame, news: DataFrame, lexicon, size: str = "5 minutes", delay: str = "10 minutes") -> DataFrame:
+def rates_with_news_stream(ticks: DataFrame, scored: DataFrame, size: str = "5 minutes", delay: str = "10 minutes") -> DataFrame:
     """BTC ticks joined to the windowed mean sentiment of Bitcoin articles in
-    one streaming query: a watermarked window aggregate on the news side
-    chained into a left outer stream-stream join on the window start."""
+    one streaming query: a watermarked window aggregate of the article scores
+    (``ts, score``) chained into a left outer stream-stream join on the window start."""
     from tickerlens.operators.joins import windowed_ticks
 
-    if lexicon.map is None:
-        raise ValueError("streaming sentiment needs a lexicon small enough for a map literal")
-    scores = S.window_average(S.scored_bitcoin_articles(news, lexicon).withWatermark("ts", delay), size)
+    scores = S.window_average(scored.withWatermark("ts", delay), size)
     s = scores.select(F.col("window_start").alias("_s_start"), "avg_sentiment")
     t = windowed_ticks(ticks, size, time_name="tick_time")
     t = t.withColumn("_tick_us", F.unix_micros("tick_time")).drop("tick_time").withWatermark("window_start", delay)
@@ -349,8 +363,38 @@ def run_rates_with_news(
     """Run the one-query enrichment over landed price and news files into a file sink."""
     use_utc(spark)
     ticks = file_stream(spark, tick_landing, RATE_TICKS)
-    news = file_stream(spark, news_landing, NEWS_ARTICLES)
-    return run_available(rates_with_news_stream(ticks, news, lexicon, delay=delay), sink, checkpoint)
+    scored = article_score_stream(spark, file_stream(spark, news_landing, NEWS_ARTICLES), lexicon, checkpoint)
+    return run_available(rates_with_news_stream(ticks, scored, delay=delay), sink, f"{checkpoint}/joining")
+
+
+def sentiment_topic_table(spark: SparkSession, topic: str) -> DataFrame:
+    """The windows published to a sentiment topic so far: ``window_start, window_end, avg_sentiment``."""
+    from tickerlens.functions.json import MESSAGE_TIME_FORMAT
+
+    message = F.from_json("value", SENTIMENT_MESSAGE, {"timestampFormat": MESSAGE_TIME_FORMAT})
+    return spark.read.schema(TOPIC_RECORD).parquet(topic).select(message.alias("m")).select(
+        F.col("m.window.start").alias("window_start"), F.col("m.window.end").alias("window_end"), "m.avg_sentiment"
+    )
+
+
+def run_live_rates(spark: SparkSession, tick_landing: str, topic: str, sink: str, checkpoint: str) -> dict | None:
+    """Enrich landed Bitcoin ticks at once with the last sentiment window
+    closed at their time, out of those the topic holds, as JSON messages."""
+    from tickerlens.functions.json import encode_json
+    from tickerlens.operators.joins import with_last_closed_score
+
+    use_utc(spark)
+    enrich = lambda batch: encode_json(with_last_closed_score(batch, sentiment_topic_table(spark, topic)))
+    return run_batches(file_stream(spark, tick_landing, RATE_TICKS), folder_writer(sink, enrich), checkpoint)
+
+
+def run_serving_upsert(spark: SparkSession, batches: DataFrame, table: str, checkpoint: str) -> dict | None:
+    """Write a stream of forecast rows to the serving table, once per micro-batch.
+
+    Readers merge the folders with ``serving.merge_latest``, by which a later
+    write of a key replaces an earlier one.
+    """
+    return run_batches(batches, folder_writer(table), checkpoint)
 
 
 FORECAST_RECORD = (
