@@ -26,8 +26,8 @@ def corpus_scores(docs: DataFrame, keys: list[str]) -> DataFrame:
     """
     hashes = F.transform(F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), ""), lambda w: F.xxhash64(w))
     pairs = let(hashes, lambda h: F.transform(h, lambda w, i: F.struct(F.coalesce(F.get(h, i - 1), F.lit(START)).alias("before"), w.alias("word"))))
-    exploded = docs.select(*keys, F.inline(pairs)).groupBy(*keys, "before", "word").agg(F.count("*").alias("times"))
-    counted = exploded.groupBy("before", "word").agg(F.sum("times").alias("both"))
+    exploded = docs.select(*keys, F.inline(pairs))
+    counted = exploded.groupBy("before", "word").agg(F.count("*").alias("both"))
     words = counted.groupBy("word").agg(F.sum("both").alias("own"))
     firsts = counted.groupBy("before").agg(F.sum("both").alias("ahead"))
     total = F.broadcast(words.agg(F.sum("own").alias("total")))
@@ -38,7 +38,7 @@ def corpus_scores(docs: DataFrame, keys: list[str]) -> DataFrame:
     alone = BACKOFF * F.greatest(F.col("own") - 1, F.lit(0.5)) / F.col("total")
     scores = table_.select("before", "word", F.log(F.when(seen, follows).otherwise(alone)).alias("value"))
     summed = exploded.join(scores, ["before", "word"]).groupBy(*keys).agg(
-        F.sum("times").alias("n_words"), (F.sum(F.col("value") * F.col("times")) / F.sum("times")).alias("score")
+        F.count("*").alias("n_words"), F.avg("value").alias("score")
     )
     return docs.select(*keys).join(summed, keys, "left").withColumn("n_words", F.coalesce("n_words", F.lit(0)))
 
