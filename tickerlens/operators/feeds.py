@@ -100,6 +100,16 @@ def attach_page_text(items: DataFrame, page_text: DataFrame, url_col: str = "url
     )
 
 
+def published_between(rows: DataFrame, time: Column, after: int | None, until: int | None = None) -> DataFrame:
+    """Rows whose ``time`` lies after ``after`` and not after ``until`` (epoch
+    seconds).  Without bounds all rows stay, also those without a time."""
+    if after is not None:
+        rows = rows.where(time > F.timestamp_seconds(F.lit(after)))
+    if until is not None:
+        rows = rows.where(time <= F.timestamp_seconds(F.lit(until)))
+    return rows
+
+
 def normalize_digest(validated: DataFrame, page_text: DataFrame, after_seconds: int = 0) -> DataFrame:
     items = provider_items(validated, "digest").where(
         F.col("item.url").isNotNull() & (F.col("item.published_on") > F.lit(after_seconds))
@@ -113,7 +123,9 @@ def normalize_digest(validated: DataFrame, page_text: DataFrame, after_seconds:
     return attach_page_text(rows, page_text)
 
 
-def normalize_sentimentfeed(validated: DataFrame, page_text: DataFrame) -> DataFrame:
+def normalize_sentimentfeed(validated: DataFrame, page_text: DataFrame, after: int | None = None, until: int | None = None) -> DataFrame:
+    """Items as article rows; the provider takes its time bounds in full minutes."""
+    minute = lambda s: None if s is None else s // 60 * 60
     items = provider_items(validated, "sentimentfeed").where(F.col("item.url").isNotNull())
     rows = items.select(
         "response_id",
@@ -123,10 +135,10 @@ def normalize_sentimentfeed(validated: DataFrame, page_text: DataFrame) -> DataF
         parse_decimal(F.col("item.overall_sentiment_score")).alias("sentiment_score"),
         F.col("item.overall_sentiment_label").alias("sentiment_label"),
     )
-    return attach_page_text(rows, page_text)
+    return attach_page_text(published_between(rows, F.col("timestamp"), minute(after), minute(until)), page_text)
 
 
-def normalize_headlines(validated: DataFrame, page_text: DataFrame) -> DataFrame:
+def normalize_headlines(validated: DataFrame, page_text: DataFrame, after: int | None = None) -> DataFrame:
     items = provider_items(validated, "headlines").where(F.col("item.url").isNotNull())
     rows = items.select(
         "response_id",
@@ -136,7 +148,7 @@ def normalize_headlines(validated: DataFrame, page_text: DataFrame) -> DataFrame
         F.col("item.content").alias("content_partial"),
         parse_iso_utc(F.col("item.publishedAt")).alias("timestamp"),
     )
-    return attach_page_text(rows, page_text).select(
+    return attach_page_text(published_between(rows, F.col("timestamp"), after), page_text).select(
         "response_id", "url", "title", "source_name", "content_partial", "content", "timestamp"
     )
 
@@ -146,9 +158,13 @@ def join_asset_codes(currencies: Column) -> Column:
     return F.coalesce(F.array_join(F.transform(currencies, lambda c: F.concat(c["code"], F.lit(" "))), ""), F.lit(""))
 
 
-def normalize_postboard(validated: DataFrame, post_details: DataFrame, page_text: DataFrame) -> DataFrame:
-    """Aggregator posts followed to the real article through their latest post page."""
+def normalize_postboard(
+    validated: DataFrame, post_details: DataFrame, page_text: DataFrame, after: int | None = None
+) -> DataFrame:
+    """Aggregator posts, created after ``after`` if given, followed to the real
+    article through their latest post page."""
     items = provider_items(validated, "postboard").where(F.col("item.url").isNotNull())
+    items = published_between(items, parse_iso_utc(F.col("item.created_at")), after)
     latest_post = post_details.groupBy(F.col("url").alias("_post_url")).agg(
         F.max_by(F.struct("post_time", "article_url", "description"), F.struct("fetched_at", "fetch_id")).alias("p")
     )

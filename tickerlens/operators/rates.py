@@ -82,10 +82,10 @@ def validate_rate_ticks(ticks: DataFrame) -> DataFrame:
     whose payload equals that of a message with a smaller ``msg_id`` is a
     ``duplicate``.  Copies are found by grouping on the payload and taking
     the smallest ``msg_id`` (a partial aggregate, so even a huge group of
-    copies shrinks before the shuffle), then joining that back.
+    copies shrinks before the shuffle); only repeated payloads are joined back.
     """
     payload = RATE_MESSAGE_FIELDS
-    first = ticks.groupBy(*payload).agg(F.min("msg_id").alias("_first_id"))
+    first = ticks.groupBy(*payload).agg(F.min("msg_id").alias("_first_id"), F.count("*").alias("_copies")).where("_copies > 1")
     first = first.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(payload)], "_first_id")
     cond = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(payload)]
     joined = ticks.join(first, cond, "left")

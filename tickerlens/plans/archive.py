@@ -109,14 +109,19 @@ def curate_rates_archive(spark: SparkSession, archive_root: str, table: str) ->
 
     Writing uses dynamic partition overwrite, so re-running a day replaces that
     day's rows while other days stay; a new table is created when missing.
-    Returns the curated table as stored.
+    A re-run day without any followed coin left becomes empty.  Returns the
+    curated table as stored.
     """
     use_utc(spark)
     raw = archive.read_landed(spark, archive_root, LANDED_TICKS)
     curated = R.curate_rates(raw).withColumn("day", utc_day(F.col("time_stamp")))
     archive.land_partitioned(curated, table, ["day"])
-    stored = archive.read_landed(spark, table, T.StructType([*CURATED_RATES.fields, T.StructField("day", T.StringType())]))
-    return stored.drop("day")
+    read = lambda: archive.read_landed(spark, table, T.StructType([*CURATED_RATES.fields, T.StructField("day", T.StringType())]))
+    followed = F.count_if(F.col("symbol").isin(*R.TRACKED_SYMBOLS))
+    emptied = raw.groupBy("day").agg(followed.alias("followed")).where("followed = 0 and day is not null")
+    for (day,) in read().select("day").distinct().join(emptied, "day").select("day").collect():
+        spark.createDataFrame([], CURATED_RATES).write.mode("overwrite").parquet(f"{table}/day={day}")
+    return read().drop("day")
 
 
 CURATED_NEWS = T.StructType(
@@ -149,13 +154,10 @@ def validate_rate_ticks_tables(spark: SparkSession, root: str, work_dir: str | N
     ``msg_id, status`` of both tables."""
     out = work_dir or new_work_dir(spark, "rates-validation")
     checked = R.validate_rate_ticks(tables.rate_ticks(spark, root))
-    checked.write.mode("overwrite").partitionBy("status").parquet(f"{out}/checked")
-    stored = spark.read.parquet(f"{out}/checked")
-    archive.append_table(stored.where(F.col("status") == "ok").drop("status"), f"{out}/valid")
-    archive.append_table(stored.where(F.col("status") != "ok"), f"{out}/quarantine")
-    valid = spark.read.parquet(f"{out}/valid").select("msg_id", F.lit("ok").alias("status"))
-    quarantined = spark.read.parquet(f"{out}/quarantine").select("msg_id", "status")
-    return valid.unionByName(quarantined)
+    place = F.when(F.col("status") == "ok", "valid").otherwise("quarantine")
+    # One write fills both tables: the folders table=valid and table=quarantine.
+    archive.append_table(checked.withColumn("table", place), out, partition_cols=["table"])
+    return spark.read.parquet(out).select("msg_id", "status")
 
 
 def validate_feed_responses_tables(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

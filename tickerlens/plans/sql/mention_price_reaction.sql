@@ -23,8 +23,10 @@ t AS (
     AND regexp_full_match(trim(priceUsd), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
     AND isfinite(CAST(trim(priceUsd) AS DOUBLE))
   GROUP BY symbol, make_timestamp("timestamp" * 1000)),
-a AS (SELECT m.mention_id, m.asset, m.label, t.price AS p0 FROM m ASOF LEFT JOIN t ON m.symbol = t.symbol AND m.t0 >= t.ts),
-b AS (SELECT m.mention_id, t.price AS p1 FROM m ASOF LEFT JOIN t ON m.symbol = t.symbol AND m.t1 >= t.ts),
-c AS (SELECT a.asset, a.label, CASE WHEN p0 <> 0 THEN (p1 - p0) / p0 * 100.0 END AS change_pct FROM a JOIN b USING (mention_id))
-SELECT asset, label, count(*) AS mention_count, count(change_pct) AS priced_count, avg(change_pct) AS mean_change_pct
+a AS (SELECT m.mention_id, m.asset, m.label, m.t0, t.ts AS s0, t.price AS p0 FROM m ASOF LEFT JOIN t ON m.symbol = t.symbol AND m.t0 >= t.ts),
+b AS (SELECT m.mention_id, t.ts AS s1, t.price AS p1 FROM m ASOF LEFT JOIN t ON m.symbol = t.symbol AND m.t1 >= t.ts),
+f AS (SELECT *, s0 >= t0 - INTERVAL 3600 SECOND AND s1 > t0 AS fresh FROM a JOIN b USING (mention_id)),
+c AS (SELECT asset, label, s0 IS NOT NULL AND NOT fresh AS stale, CASE WHEN fresh AND p0 <> 0 THEN (p1 - p0) / p0 * 100.0 END AS change_pct FROM f)
+SELECT asset, label, count(*) AS mention_count, count(change_pct) AS priced_count,
+       count(*) FILTER (WHERE stale) AS stale_count, avg(change_pct) AS mean_change_pct
 FROM c GROUP BY asset, label

@@ -21,10 +21,13 @@ def land_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], fm
 
     Dynamic partition overwrite replaces exactly the folders present in
     ``df`` (re-landing a day replaces that day) and leaves the others.  A
-    NULL partition value lands in Spark's default-partition folder.
+    NULL partition value lands in Spark's default-partition folder.  Rows are
+    rebalanced by folder first, so a small folder gets one file and a large one
+    several.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .format(fmt)
