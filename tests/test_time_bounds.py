@@ -67,6 +67,21 @@ def test_feed_time_bounds(spark):
     assert urls(feeds.normalize_headlines(checked, text, noon)) == {"new"}
 
 
+def test_post_feed_keeps_posts_created_after_the_bound(spark):
+    posts = [{"id": "1", "url": "https://b.example/1", "created_at": "2025-02-03T12:00:00Z"}, {"id": "2", "url": "https://b.example/2", "created_at": "2025-02-03T12:00:01Z"}]
+    responses = spark.createDataFrame([(1, "postboard", 200, json.dumps({"results": posts}))], "response_id long, provider string, http_status int, body string")
+    details = spark.createDataFrame(
+        [(i, f"https://b.example/{i}", T0, T0, f"https://n.example/{i}", "text") for i in (1, 2)],
+        "fetch_id long, url string, fetched_at timestamp, post_time timestamp, article_url string, description string",
+    )
+    text = spark.createDataFrame([], "url string, content string")
+    checked = feeds.validate_feed_responses(responses)
+    noon = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
+    ids = lambda after: sorted(r.id for r in feeds.normalize_postboard(checked, details, text, after).collect())
+    assert ids(None) == [1, 2]
+    assert ids(noon) == [2]
+
+
 def test_rerun_day_without_followed_coins_becomes_empty(spark, scratch):
     def land(symbol: str, minutes: int) -> None:
         millis = int(_at(minutes).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
