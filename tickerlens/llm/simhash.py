@@ -9,7 +9,7 @@ together; shared bytes are tallied, and the bit distance is verified.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pandas as pd
@@ -37,10 +37,8 @@ def _fingerprint(text: str | None) -> int:
     shingles = map(b" ".join, zip(*(words[i:] for i in range(size))))
     count = len(words) - size + 1
     ones = np.zeros(64, np.int64)
-    for start in range(0, count, BLOCK):
-        hashes = np.fromiter(
-            (xxhash.xxh64_intdigest(s, SEED) for s, _ in zip(shingles, range(min(BLOCK, count - start)))), ">u8"
-        )
+    for _ in range(0, count, BLOCK):
+        hashes = np.fromiter((xxhash.xxh64_intdigest(s, SEED) for s in islice(shingles, BLOCK)), ">u8")
         ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(0, dtype=np.int64)
     return int(np.packbits(2 * ones > count).view(">i8")[0])
 
