@@ -4,7 +4,9 @@ Passwords and tokens in assignments, access key ids and long hexadecimal
 strings are reported wherever they stand.  Weaker candidates (an account
 name, an endpoint, a bare random-looking string) mean little alone: they are
 linked by an interval join within their document and reported only when a
-complementary part stands close by.
+complementary part stands close by.  Text does not vouch for itself: a weak
+candidate is no complement of another that it overlaps, and the path of a link
+is none of links.
 """
 
 from __future__ import annotations
@@ -37,11 +39,15 @@ WEAK = {
 KINDS = [*STRONG, *WEAK]
 #: Characters between the starts of two parts that belong together.
 REACH = 300
-#: For each weak kind, the kinds that complete it.
+#: A key that stands in an endpoint, such as the path of a link.
+PATH = "path"
+ROLES = [*KINDS, PATH]
+#: For each weak role, the roles that complete it.
 COMPLEMENTS = {
-    "identifier": ["assign", "key", "hex"],
+    "identifier": ["assign", "key", PATH, "hex"],
     "endpoint": ["assign", "key", "access"],
     "key": ["access", "identifier", "endpoint"],
+    PATH: ["access", "identifier"],
 }
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -89,13 +95,25 @@ def credential_spans(docs: DataFrame, keys: list[str]) -> DataFrame:
     )
     parts = found.select(*keys, F.inline_outer("parts").alias("kind", "start", "end"))
 
-    # Interval join: parts of one document whose starts lie within REACH.  A
-    # range frame answers it for every part without listing pairs.
-    near = Window.partitionBy(*keys).orderBy("start").rangeBetween(-REACH, REACH)
+    ordered = Window.partitionBy(*keys).orderBy("start")
+    link_end = F.max(F.when(F.col("kind") == KINDS.index("endpoint"), F.col("end"))).over(ordered)
+    in_link = (F.col("kind") == KINDS.index("key")) & (link_end > F.col("start"))
+    parts = parts.withColumn("role", F.when(in_link, ROLES.index(PATH)).otherwise(F.col("kind")))
+
+    # Interval join: parts of one document whose starts lie within REACH.  Range
+    # frames answer it for every part without listing pairs: a weak complement
+    # must end before the part starts, or start after the part ends.
+    behind, near, ahead = (ordered.rangeBetween(*reach) for reach in ((-REACH, 0), (-REACH, REACH), (0, REACH)))
     completed = F.lit(False)
-    for kind, others in COMPLEMENTS.items():
-        beside = F.max(F.col("kind").isin([KINDS.index(o) for o in others])).over(near)
-        completed = completed | ((F.col("kind") == KINDS.index(kind)) & beside)
+    for role, others in COMPLEMENTS.items():
+        strong = F.col("role").isin([ROLES.index(o) for o in others if o in STRONG])
+        weak = F.col("role").isin([ROLES.index(o) for o in others if o not in STRONG])
+        beside = (
+            F.max(strong).over(near)
+            | F.coalesce(F.min(F.when(weak, F.col("end"))).over(behind) <= F.col("start"), F.lit(False))
+            | F.coalesce(F.max(F.when(weak, F.col("start"))).over(ahead) >= F.col("end"), F.lit(False))
+        )
+        completed = completed | ((F.col("role") == ROLES.index(role)) & beside)
     reported = (F.col("kind") < len(STRONG)) | completed
     return (
         parts.withColumn("reported", reported)
