@@ -3,7 +3,8 @@
 Each document gets a vector of transformed text statistics.  Within each
 language and source the minimum covariance determinant estimates centre and
 spread from the most concentrated part of the documents, so junk cannot
-stretch them; documents whose Mahalanobis distance is large are rejected.
+stretch them; documents whose Mahalanobis distance is large are rejected.  The
+fewer documents a group has, the more its estimate leans on its language's.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ WHITE = " \t\n\v\f\r"
 CORE = 0.75
 #: Concentration steps.
 STEPS = 3
-#: Groups with fewer documents are estimated together.
-LEAST_GROUP = 200
+#: Weight, in documents, of the language's estimate in that of each group.
+PRIOR = 100
 #: Largest distance (in standard deviations) of a document that is kept.
 LIMIT = 12.0
 #: Least standard deviation of each statistic, for groups in which it hardly varies.
@@ -103,12 +104,31 @@ def _distance() -> Column:
     return sum((z * z for z in solved), F.lit(0.0))
 
 
+def _leaning(found: DataFrame, values: list[str]) -> DataFrame:
+    """``found`` with the ``values`` of each group (of ``n`` documents) averaged with those of its language.
+
+    A language is a group of its own, which this leaves as it is.  Covariances
+    (``c``) need more documents than centres, so their own weight is squared;
+    otherwise a few outliers would widen a small group until they fit.
+    """
+    found = materialize(found, "group-values")
+    whole = found.where(F.col("grouped") == F.col("language")).select("language", *(F.col(v).alias(f"whole_{v}") for v in values))
+    own = F.col("n") / (F.col("n") + PRIOR)
+    weight = lambda v: own * own if v.startswith("c") else own
+    return found.join(F.broadcast(whole), "language").select(
+        "grouped", *((weight(v) * F.col(v) + (1 - weight(v)) * F.col(f"whole_{v}")).alias(v) for v in values)
+    )
+
+
 def _estimate(rows: DataFrame) -> DataFrame:
     """Mean and Cholesky factor of the covariance of each group."""
     pairs = [(i, j) for i in range(DIMENSIONS) for j in range(i + 1)]
-    found = rows.groupBy("grouped").agg(
-        *(F.mean(x).alias(f"m{i}") for i, x in enumerate(X)), *(F.covar_pop(X[i], X[j]).alias(f"c{i}{j}") for i, j in pairs)
+    found = rows.groupBy("grouped", "language").agg(
+        F.count("*").alias("n"),
+        *(F.mean(x).alias(f"m{i}") for i, x in enumerate(X)),
+        *(F.covar_pop(X[i], X[j]).alias(f"c{i}{j}") for i, j in pairs),
     )
+    found = _leaning(found, [*(f"m{i}" for i in range(DIMENSIONS)), *(f"c{i}{j}" for i, j in pairs)])
     for j in range(DIMENSIONS):
         below = lambda i: sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
         found = found.withColumn(f"l{j}{j}", F.sqrt(F.greatest(F.col(f"c{j}{j}") + FLOOR**2 - below(j), F.lit(FLOOR**2 / 4))))
@@ -133,31 +153,24 @@ def quality_rules(docs: DataFrame) -> DataFrame:
         counted.select("doc_id", "lang", "source", *COUNTS, failed.alias("base_failed"), *(v.alias(x) for v, x in zip(_vector(), X))),
         "text-statistics",
     )
-    usable = counted.where("not base_failed")
-    group = F.to_json(F.struct("lang", "source"))
-    large = usable.groupBy(group.alias("grouped")).count().where(F.col("count") >= LEAST_GROUP).select("grouped", F.lit(True).alias("large"))
-    rows = materialize(
-        counted.withColumn("grouped", group)
-        .join(large, "grouped", "left")
-        .withColumn("grouped", F.when(F.col("large"), F.col("grouped")).otherwise("small groups"))
-        .drop("large"),
-        "grouped-statistics",
-    )
-    usable = rows.where("not base_failed")
+    rows = counted.withColumns({"grouped": F.to_json(F.array("lang", "source")), "language": F.to_json(F.array("lang"))})
+    # Each document counts for its group and for its language.
+    usable = rows.where("not base_failed").select(F.explode(F.array("grouped", "language")).alias("grouped"), "language", *X)
 
+    # Tables of one row per group are written, so that Spark knows that they are small enough to broadcast.
     middle = usable.groupBy("grouped").agg(*(F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(X)))
     away = sum((F.pow((F.col(x) - F.col(f"m{i}")) / FLOOR, 2) for i, x in enumerate(X)), F.lit(0.0))
-    measured = usable.join(middle, "grouped").withColumn("distance", away)
+    measured = usable.join(materialize(middle, "group-medians"), "grouped").withColumn("distance", away)
     for _ in range(STEPS):
         bound = measured.groupBy("grouped").agg(F.percentile_approx("distance", CORE, 1000).alias("bound"))
-        core = measured.select("grouped", "distance", *X).join(bound, "grouped").where("distance <= bound")
+        core = measured.join(materialize(bound, "group-bounds"), "grouped").where("distance <= bound")
         estimate = materialize(_estimate(core), "group-estimates")
         measured = usable.join(estimate, "grouped").withColumn("distance", _distance())
 
     # The core understates the spread: scale so that the median distance is that of a normal group.
-    scale = measured.groupBy("grouped").agg(
-        F.greatest(F.percentile_approx("distance", 0.5, 1000) / CHI2_MEDIAN, F.lit(1.0)).alias("scale")
-    )
+    spread = F.greatest(F.percentile_approx("distance", 0.5, 1000) / CHI2_MEDIAN, F.lit(1.0))
+    scales = measured.groupBy("grouped", "language").agg(F.count("*").alias("n"), F.log(spread).alias("scale"))
+    scale = materialize(_leaning(scales, ["scale"]).withColumn("scale", F.exp("scale")), "group-scales")
     judged = rows.join(estimate, "grouped", "left").join(scale, "grouped", "left")
     distance = F.sqrt(_distance() / F.col("scale"))
     return judged.withColumn("distance", distance).select(
