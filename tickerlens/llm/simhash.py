@@ -82,9 +82,11 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per document: ``keys``, ``doc_id``, ``print`` and ``component_id``.
+    """One row per document: ``keys``, ``doc_id``, ``print``, ``root`` and ``component_id``.
 
-    The component is named by its smallest ``doc_id``.  NULL and empty texts
+    ``root`` is the component's least fingerprint and tells components apart.
+    ``component_id`` is its smallest ``doc_id``, which can be NULL or occur in
+    several components when ids are missing or repeat.  NULL and empty texts
     have fingerprint zero and are linked like any other.  Copies share a
     fingerprint, so only distinct fingerprints are compared.
     """
@@ -93,15 +95,15 @@ def near_duplicate_groups(docs: DataFrame, keys: list[str]) -> DataFrame:
     roots = connected_components(near_fingerprints(prints.select("print").distinct()))
     rooted = prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rooted.join(names, "root").select(*columns, "print", "component_id")
+    return rooted.join(names, "root").select(*columns, "print", "root", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest ``doc_id``."""
     docs = with_row_key(docs)
     groups = materialize(near_duplicate_groups(docs, ROW), "near-duplicates")
-    first = groups.groupBy(F.col("component_id")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *ROW)).alias("first"))
-    rest = groups.join(first, groups["component_id"].eqNullSafe(first["component_id"])).where(
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *ROW)).alias("first"))
+    rest = groups.join(first, "root").where(
         (F.col(ROW[0]) != F.col(f"first.{ROW[0]}")) | (F.col(ROW[1]) != F.col(f"first.{ROW[1]}"))
     )
     return without_rows(docs, rest)
