@@ -32,9 +32,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that end when another of the same kind begins.
 OPEN_ENDED = frozenset("p li dt dd tr td th option".split())
 BOILERPLATE = frozenset("head nav header footer aside form menu dialog button select template".split())
+_NAME = (
+    r"(?:ads?|advert[a-z]*|banner|promo[a-z]*|sponsor[a-z]*|sidebar|menu|nav[a-z]*|breadcrumbs?|header|footer|cookies?|consent|notice"
+    r"|popup|modal|comments?|disqus|respond|responses?|replies|share|social|related|newsletter|subscribe|login|search)"
+)
+#: Whole class names made of boilerplate words: "site-header" and "related-posts", but not "post-header" or "has-sidebar".
 NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|sidebar|menu|nav\w*|breadcrumbs?|header|footer|cookies?|consent|notice"
-    r"|popup|modal|comments?|comment-?list|disqus|respon[ds]\w*|replies|share|social|related|newsletter|subscribe|login|search)(?=$|[\s_-])",
+    rf"(?:(?:site|global|top|bottom|left|right|primary|secondary|(?:main|page)(?!.header))[_-])?{_NAME}"
+    rf"(?:[_-]+(?:{_NAME}|bar|box|list|links?|items?|area|section|wrapper|container|widget|block|form|buttons?|icons?|posts?|articles?|slot|unit|[0-9]+))*",
     re.I,
 )
 TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S | re.I)
@@ -50,15 +55,37 @@ LINKS_HIGH = 0.4
 class Block:
     text: str
     linked: int
+    named: frozenset[int] = frozenset()  # elements with a boilerplate name around it
     main: bool | None = None  # None: not decided
 
+    @property
+    def unlinked(self) -> int:
+        return len(self.text) - self.linked
+
+
+def _without_named(blocks: list[Block], landmarks: list[frozenset[int]]) -> list[Block]:
+    """``blocks`` less those in elements with a boilerplate name.
+
+    The name of an element that holds the article says nothing: one around all
+    ``landmarks`` and most of the page's text.
+    """
+    holders = frozenset.intersection(*landmarks) if landmarks else frozenset()
+    total = sum(b.unlinked for b in blocks)
+    holders = {e for e in holders if 2 * sum(b.unlinked for b in blocks if e in b.named) > total}
+    return [b for b in blocks if b.named <= holders]
+
 
 def blocks_of(page: str) -> list[Block]:
     """Text blocks in page order, without those inside boilerplate elements."""
     found: list[Block] = []
     text: list[str] = []
     links = linked = dropped = at = 0
-    opened: list[tuple[str, bool]] = []
+    opened: list[tuple[str, bool, frozenset[int]]] = []
+    articles: list[frozenset[int]] = []
+    titles: list[frozenset[int]] = []
+
+    def named() -> frozenset[int]:
+        return opened[-1][2] if opened else frozenset()
 
     def add(piece: str) -> None:
         nonlocal linked
@@ -70,7 +97,7 @@ def blocks_of(page: str) -> list[Block]:
     def close() -> None:
         nonlocal linked
         if joined := WHITE.sub(" ", "".join(text)).strip():
-            found.append(Block(joined, linked))
+            found.append(Block(joined, linked, named()))
         text.clear()
         linked = 0
 
@@ -93,20 +120,28 @@ def blocks_of(page: str) -> list[Block]:
             continue
         close()
         if tag[2]:
-            depth = next((i for i, (other, _) in enumerate(reversed(opened)) if other == name), None)
+            depth = next((i for i, (other, *_) in enumerate(reversed(opened)) if other == name), None)
             if depth is not None:
                 pop(depth + 1)
         elif name not in VOID:
             if name in OPEN_ENDED and opened and opened[-1][0] == name:
                 pop(1)
             marks = " ".join(a or b or c for a, b, c in MARKS.findall(tag[4]))
-            inside = any(other in ("article", "main") for other, _ in opened)
-            boiler = (name in BOILERPLATE and not (name == "header" and inside)) or (name not in ("html", "body", "article", "main") and bool(NAMED.search(marks)))
-            opened.append((name, boiler))
+            inside = any(other in ("article", "main") for other, *_ in opened)
+            boiler = name in BOILERPLATE and not (name == "header" and inside)
+            names = {m.lower() for m in marks.split() if NAMED.fullmatch(m)} - ({"header"} if inside else set())
+            around = named()
+            if names and name not in ("html", "body", "article", "main"):
+                around |= {tag.start()}
+            opened.append((name, boiler, around))
             dropped += boiler
+            if not dropped and name in ("article", "main"):
+                articles.append(around)
+            elif not dropped and name == "h1":
+                titles.append(around)
     add(page[at:])
     close()
-    return found
+    return _without_named(found, articles or titles)
 
 
 def _first_pass(block: Block) -> bool | None:
@@ -123,11 +158,15 @@ def main_text(page: str | None) -> str:
     """Main blocks joined by line breaks; empty for a page without any.
 
     An undecided block is main if its nearest decided neighbour on either side
-    is, or if nothing on the page could be decided.
+    is, or if nothing on the page could be decided.  If undecided blocks hold
+    most of the page's unlinked text, they are the article, in a language
+    without known stop words or in short paragraphs, and all of them are main.
     """
     blocks = blocks_of(page or "")
     for block in blocks:
         block.main = _first_pass(block)
+    undecided = sum(b.unlinked for b in blocks if b.main is None)
+    bulk = 2 * undecided > sum(b.unlinked for b in blocks)
     before, after = [], []
     for seen, order in ((before, blocks), (after, blocks[::-1])):
         last = None
@@ -136,7 +175,7 @@ def main_text(page: str | None) -> str:
             seen.append(last)
     kept = []
     for block, left, right in zip(blocks, before, reversed(after)):
-        if block.main or block.main is None and (left or right or left is right is None):
+        if block.main or block.main is None and (bulk or left or right or left is right is None):
             kept.append(block.text)
     return "\n".join(kept)
 
