@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from tickerlens.llm.tables import table
+from tickerlens.llm.words import blocks
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How text is split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words remembered by a worker before it starts afresh, and the longest of them.
-REMEMBERED, LONGEST = 500_000, 40
-#: Texts are encoded in batches of about this many characters.
-BATCH_CHARS = 4_000_000
+#: Bytes of the different words that a worker remembers before it starts afresh, and the longest word kept.
+REMEMBERED_BYTES, LONGEST = 4 << 20, 40
+#: Bytes of text encoded at once.
+BLOCK_BYTES = 2 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,7 +37,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-#: Never part of UTF-8 text nor of a longer token, so no merge crosses it.
+#: Stands between pre-tokens; never part of UTF-8 text.
 BARRIER = b"\xff"
 
 
@@ -44,99 +45,163 @@ class Merger:
     """Merges the bytes of many pre-tokens by rank, all in one queue."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        #: Rank of every pair of bytes, or -1.
-        self.pairs = np.array([ranks.get(bytes((a, b)), -1) for a in range(256) for b in range(256)])
-
-    def merge(self, pieces: list[bytes]) -> list[list[int]]:
-        """Token ids of each piece.
-
-        A part starts at ``at`` and ends at ``after[at]``, where the next one
-        starts; ``after`` is zero where a part was merged into the one before.
+        #: Tokens are their ranks; this one is no token, so no merge crosses it.
+        self.none = max(ranks.values()) + 1
+        self.single = np.array([ranks.get(bytes((b,)), self.none) for b in range(256)])
+        self.single[BARRIER[0]] = self.none
+        #: Rank of the token that two neighbouring ones make.
+        self.joined: dict[int, int] = {}
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                left, right = ranks.get(token[:i]), ranks.get(token[i:])
+                if left is not None and right is not None:
+                    self.joined[left * self.none + right] = rank
+        pairs = (self.single[:, None] * self.none + self.single).ravel().tolist()
+        self.first = np.array([self.joined.get(pair, -1) for pair in pairs])
+        self.first[self.single.repeat(256) == self.none] = -1
+        self.first[np.tile(self.single, 256) == self.none] = -1
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each piece, as bytes of 32-bit integers.
+
+        ``after`` and ``before`` link the places where parts start, and
+        ``rank`` is that of a part and the next one together, or -1.
         """
-        rank_of, text = self.ranks.get, BARRIER.join([b"", *pieces, b"", b""])
-        after, before = [*range(1, len(text) + 1)], [*range(-1, len(text) - 1)]
-        data = np.frombuffer(text, np.uint8).astype(np.int64)
-        first = self.pairs[data[:-1] * 256 + data[1:]]
+        none, joined = self.none, self.joined.get
+        text = np.frombuffer(BARRIER.join([b"", *pieces, b""]), np.uint8).astype(np.int64)
+        token, after, before = self.single[text].tolist(), [*range(1, len(text) + 1)], [*range(-1, len(text) - 1)]
+        first = self.first[text[:-1] * 256 + text[1:]]
+        rank = [*first.tolist(), -1]
         order = np.argsort(first, kind="stable")
         order = order[np.searchsorted(first[order], 0) :]
         used, starts = np.unique(first[order], return_index=True)
-        buckets = {rank: places.tolist() for rank, places in zip(used.tolist(), np.split(order, starts[1:]))}
+        buckets = {low: places.tolist() for low, places in zip(used.tolist(), np.split(order, starts[1:]))}
         words: dict[int, int] = {}  # the bitmap of used buckets, 256 ranks to a word
-        for rank in buckets:
-            words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
+        for low in buckets:
+            words[low >> 8] = words.get(low >> 8, 0) | 1 << (low & 255)
         top = sum(1 << word for word in words)  # which words are not empty
         while top:
             word = (top & -top).bit_length() - 1
             bits = words[word]
-            low = bits & -bits
-            words[word] = bits ^ low
-            if bits == low:
+            bit = bits & -bits
+            words[word] = bits ^ bit
+            if bits == bit:
                 top ^= 1 << word
-            rank = (word << 8) + low.bit_length() - 1
-            for at in sorted(buckets.pop(rank)):  # equal ranks merge from the left
-                right = after[at]
-                if not right or rank_of(text[at : (end := after[right])]) != rank:
+            low = (word << 8) + bit.bit_length() - 1
+            for at in sorted(buckets.pop(low)):  # equal ranks merge from the left
+                if rank[at] != low:
                     continue  # an earlier merge took a part of this pair
-                after[at], after[right], before[end] = end, 0, at
+                right = after[at]
+                end = after[at] = after[right]
+                before[end], token[at], rank[right], after[right] = at, low, -1, 0
                 left = before[at]
-                for start, found in ((at, rank_of(text[at : after[end]])), (left, rank_of(text[left:end]))):
-                    if found is None:
-                        continue
+                follows, leads = token[end], token[left]
+                rank[at] = ahead = -1 if follows == none else joined(low * none + follows, -1)
+                rank[left] = behind = -1 if leads == none else joined(leads * none + low, -1)
+                for start, found in ((at, ahead), (left, behind)):
                     if found in buckets:
                         buckets[found].append(start)
-                    else:
+                    elif found >= 0:
                         buckets[found] = [start]
                         words[found >> 8] = words.get(found >> 8, 0) | 1 << (found & 255)
                         top |= 1 << (found >> 8)
-        merged, at = [], 1
-        for piece in pieces:
-            ids, end = [], at + len(piece)
-            while at < end:
-                ids.append(self.ranks[text[at : after[at]]])
-                at = after[at]
-            merged.append(ids)
-            at += 1
-        return merged
+        left_over = np.array(after) > 0
+        ids = np.array(token, np.int32)[left_over].tobytes()
+        ends = 4 * np.cumsum(left_over)[text == BARRIER[0]]
+        return [ids[start : end - 4] for start, end in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+
+#: For each byte: 1 letter, 2 digit, 3 other visible ASCII character, 0 anything else.  An apostrophe can begin a
+#: contraction, so it counts as anything else.
+KINDS = np.array([(1 if chr(b).isalpha() else 2 if chr(b).isdigit() else 3) if 32 < b < 127 and b != 39 else 0 for b in range(256)])
+#: White space beyond ASCII.
+WHITE = [c.encode() for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"]
+
+
+def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Parts of all texts that can be encoded apart, and the number of parts before each text and after the last.
+
+    A pre-token always begins where white space follows a visible character,
+    at the last blank before one, and where a letter, a digit and another
+    character meet.
+    """
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+    bounds = offsets - offsets[0]
+    cut, first = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
+    first[bounds] = True
+    if len(data) > 2:
+        kind, visible = KINDS[data], (data > 32) & (data != 127)
+        white = (data == 32) | (data >= 9) & (data <= 13)
+        for lead in {w[0] for w in WHITE} & set(np.unique(data).tolist()):
+            for at in np.flatnonzero(data == lead).tolist():
+                for size in (2, 3):
+                    if data[at : at + size].tobytes() in WHITE:
+                        visible[at : at + size] = False
+        cut[1:-1] = (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
+        cut[1:-1] |= visible[:-1] & white[1:] | white[:-1] & (data[:-1] != 32) & visible[1:]
+        cut[1:-2] |= white[:-2] & white[1:-1] & visible[2:] & ~first[2:-1]
+    cut |= first
+    cut[-1] = False
+    starts = np.flatnonzero(cut).astype(np.int32)
+    parts = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(np.append(starts, np.int32(len(data)))), pa.py_buffer(data)])
+    return parts, np.searchsorted(starts, bounds)
+
+
+def _lists(values: pa.Array, ends: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
 
 
 class Tokenizer:
     """Encodes and decodes whole texts."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+        self.whole = dict(zip(ranks, (np.int32(rank).tobytes() for rank in ranks.values())))
         self.merger = Merger(ranks)
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
         self.split = regex.compile(PATTERN)
-        self.loose = regex.compile(r"\s[ ]|[ ]\s|^ | $")
-        self.known: dict[str, bytes] = {}
-
-    def _words(self, text: str) -> list[str]:
-        """Parts that can be encoded apart: a single space between two other
-        characters always starts a pre-token."""
-        if self.loose.search(text):
-            return self.split.findall(text)
-        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else self.split.findall(text)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as 32-bit integers; words met before are looked up."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known, split = self.known, [self._words(text) for text in texts]
-        new = [*{word for words in split for word in words if word not in known}]
-        pieces = [[p.encode() for p in self.split.findall(word)] for word in new]
-        whole = [*{p for ps in pieces for p in ps if p not in self.ranks}]
-        ids = dict(zip(whole, self.merger.merge(whole)))
-        for word, ps in zip(new, pieces):
-            known[word] = np.array([i for p in ps for i in (ids.get(p) or (self.ranks[p],))], np.int32).tobytes()
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > LONGEST:
-                del known[word]
-        return encoded
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        self.known: dict[bytes, bytes] = {}
+        self.remembered = 0
+
+    def _learn(self, parts: list[bytes]) -> None:
+        """Put the ids of new parts into ``known``, as bytes of 32-bit integers."""
+        pieces = [[p.encode() for p in self.split.findall(part.decode())] for part in parts]
+        new = [*{p for ps in pieces for p in ps if p not in self.whole}]
+        ids = dict(zip(new, self.merger.merge(new)))
+        for part, ps in zip(parts, pieces):
+            self.known[part] = b"".join([ids.get(p) or self.whole[p] for p in ps])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """A list of token ids for each text; parts met before are looked up."""
+        parts, first = _units(texts.cast(pa.binary()).fill_null(b""))
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if self.remembered > REMEMBERED_BYTES:
+            self.known, self.remembered = {}, 0
+        new = [part for part in distinct if part not in self.known]
+        self._learn(new)
+        found = [self.known[part] for part in distinct]
+        for part in new:
+            if len(part) > LONGEST:
+                del self.known[part]
+            else:
+                self.remembered += len(part)
+        # The ids of the distinct parts stand one after another; each part of the texts copies its own.
+        ids, sizes = np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        codes = coded.indices.to_numpy()
+        ends = np.append(0, np.cumsum(sizes[codes]))
+        places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], sizes[codes])
+        return _lists(pa.array(ids[places]), ends[first])
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for; NULL lists give none."""
+        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        tokens = self.tokens.take(lists.flatten())
+        starts = np.frombuffer(tokens.buffers()[1], np.int32) if len(tokens) else np.zeros(1, np.int32)
+        ends = starts[np.append(0, np.cumsum(sizes, dtype=np.int64))]
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), tokens.buffers()[2] or pa.py_buffer(b"")])
 
 
 @lru_cache(maxsize=1)
@@ -160,17 +225,10 @@ def encode_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(ranks)
         for batch in batches:
-            start, size, texts = 0, 0, []
-            for i, text in enumerate(batch.column(at)):
-                texts.append(text.as_py() or "")
-                size += len(texts[-1])
-                if size >= BATCH_CHARS or i == batch.num_rows - 1:
-                    ids = tokenizer.encode(texts)
-                    ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-                    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-                    part = batch.slice(start, i + 1 - start)
-                    yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*batch.schema.names, "token_ids"])
-                    start, size, texts = i + 1, 0, []
+            for block in blocks(batch.column(at), BLOCK_BYTES):
+                part = batch.slice(block.start, block.stop - block.start)
+                ids = tokenizer.encode(part.column(at))
+                yield pa.RecordBatch.from_arrays([*part.columns, ids], names=[*batch.schema.names, "token_ids"])
 
     return docs.mapInArrow(encode, schema)
 
@@ -186,9 +244,7 @@ def decode_ids(docs: DataFrame, folder: str | None = None) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(ranks)
         for batch in batches:
-            lists = batch.column(at)
-            texts = [tokenizer.decode(x.values.to_numpy()) if x.is_valid else b"" for x in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, tokenizer.decode(batch.column(at))], names=[*batch.schema.names, "decoded"])
 
     return docs.mapInArrow(decode, schema)
 
