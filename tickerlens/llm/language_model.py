@@ -24,20 +24,23 @@ def corpus_scores(docs: DataFrame, keys: list[str]) -> DataFrame:
     falls back to the word's share of the corpus, a word seen nowhere else to
     half an occurrence.  Texts without words, NULL ones included, have no score.
     """
-    hashes = F.transform(F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), ""), lambda w: F.xxhash64(w))
-    pairs = let(hashes, lambda h: F.transform(h, lambda w, i: F.struct(F.coalesce(F.get(h, i - 1), F.lit(START)).alias("before"), w.alias("word"))))
-    exploded = docs.select(*keys, F.inline(pairs))
-    counted = exploded.groupBy("before", "word").agg(F.count("*").alias("both"))
-    words = counted.groupBy("word").agg(F.sum("both").alias("own"))
-    firsts = counted.groupBy("before").agg(F.sum("both").alias("ahead"))
-    total = F.broadcast(words.agg(F.sum("own").alias("total")))
-
-    table_ = counted.join(words, "word").join(firsts, "before").join(total)
-    seen = F.col("both") > 1
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), "")
+    total = docs.select(F.size(words).cast("long").alias("n")).agg(F.sum("n")).first()[0] or 0
+    pairs = let(
+        F.transform(words, lambda w: F.xxhash64(w)),
+        lambda h: F.transform(h, lambda w, i: F.struct(F.coalesce(F.get(h, i - 1), F.lit(START)).alias("before"), w.alias("word"))),
+    )
+    pair = F.xxhash64("before", "word").alias("pair")
+    counted = docs.select(F.inline(pairs)).groupBy("before", "word").agg(F.count("*").alias("both"))
+    own = counted.groupBy("word").agg(F.sum("both").alias("own"))
+    ahead = counted.groupBy("before").agg(F.sum("both").alias("ahead"))
+
     follows = (F.col("both") - 1) / F.greatest(F.col("ahead") - 1, F.lit(1))
-    alone = BACKOFF * F.greatest(F.col("own") - 1, F.lit(0.5)) / F.col("total")
-    scores = table_.select("before", "word", F.log(F.when(seen, follows).otherwise(alone)).alias("value"))
-    summed = exploded.join(scores, ["before", "word"]).groupBy(*keys).agg(
+    alone = BACKOFF * F.greatest(F.col("own") - 1, F.lit(0.5)) / F.lit(max(total, 1))
+    value = F.log(F.when(F.col("both") > 1, follows).otherwise(alone)).alias("value")
+    scores = counted.join(own, "word").join(ahead, "before").select(pair, value)
+    # One hash stands for a pair where every occurrence moves.
+    summed = docs.select(*keys, F.inline(pairs)).select(*keys, pair).join(scores, "pair").groupBy(*keys).agg(
         F.count("*").alias("n_words"), F.avg("value").alias("score")
     )
     return docs.select(*keys).join(summed, keys, "left").withColumn("n_words", F.coalesce("n_words", F.lit(0)))
