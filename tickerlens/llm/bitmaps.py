@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of a bitmap: 4 MB, however many hashes it stands for.
-BITS = 1 << 25
+#: Bits of a bitmap, however many hashes it stands for.
+BITS = 1 << 24
 
 
 def bucket(hashes: np.ndarray) -> np.ndarray:

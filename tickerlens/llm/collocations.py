@@ -133,7 +133,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, s
         if fresh.any():
             since[fresh] = step
             end = step + shards
-        shared.unpersist()
+        shared.destroy()
     return reduce(DataFrame.unionAll, done)
 
 

@@ -28,7 +28,7 @@ WINDOW = 35
 #: Words of a gram.  Shorter ones recur by chance, longer ones leave fewer to choose from.
 GRAM = 10
 #: Text of a shard, and words compiled into one automaton (about 100 bytes each).
-SHARD_BYTES, AUTOMATON_WORDS = 8 << 20, 500_000
+SHARD_BYTES, AUTOMATON_WORDS = 4 << 20, 250_000
 BLANKS = b" \t\n\v\f\r"
 
 
