@@ -9,7 +9,8 @@ import random
 import numpy as np
 import pytest
 
-from tickerlens.operators.online import online_forest, prequential_least_squares
+from tickerlens.operators.forest import Forest, online_forest
+from tickerlens.operators.online import prequential_least_squares
 
 T0 = dt.datetime(2025, 2, 1)
 
@@ -76,16 +77,12 @@ def _as_map(df):
     return {(r.currency, r.end_window): (r.prediction_previous_value, r.prediction) for r in df.collect()}
 
 
-def test_forest_ignores_chunking_and_is_repeatable(spark):
-    lags = _lags(spark, n=90)
-    a = _as_map(online_forest(lags, members=8, window=40, grace=5, chunk_seconds=600))
-    b = _as_map(online_forest(lags, members=8, window=40, grace=5, chunk_seconds=10**7))
-    c = _as_map(online_forest(lags, members=8, window=40, grace=5, chunk_seconds=600))
-    blocks = _as_map(online_forest(lags, members=8, window=40, grace=5, chunk_seconds=600, block=40))
-    assert a.keys() == b.keys() == blocks.keys()
-    for k in a:
-        assert a[k] == pytest.approx(b[k]) and a[k] == c[k]
-        assert blocks[k] == pytest.approx(a[k])
+def test_forest_is_the_same_however_rows_are_spread(spark):
+    lags = _lags(spark, n=150)
+    a = _as_map(online_forest(lags, trees=8))
+    assert _as_map(online_forest(lags.repartition(7), trees=8)) == a
+    assert _as_map(online_forest(lags.where("currency = 'BTC'"), trees=8)).items() <= a.items()
+    assert online_forest(lags.limit(0)).count() == 0
 
 
 def test_forest_never_looks_ahead(spark):
@@ -94,19 +91,43 @@ def test_forest_never_looks_ahead(spark):
     lags = _lags(spark, n=80)
     cut = T0 + dt.timedelta(seconds=10 * 50 * 37)
     changed = lags.withColumn("target", F.when(F.col("end_window") > cut, F.col("target") * 3).otherwise(F.col("target")))
-    a = _as_map(online_forest(lags, members=6, window=30, grace=3))
-    b = _as_map(online_forest(changed, members=6, window=30, grace=3))
-    for k, v in a.items():
-        if k[1] <= cut:
-            assert b[k] == pytest.approx(v)
+    a, b = _as_map(online_forest(lags, trees=6)), _as_map(online_forest(changed, trees=6))
+    assert all(b[k] == v for k, v in a.items() if k[1] <= cut)
+    assert any(b[k] != v for k, v in a.items() if k[1] > cut)
 
 
-def test_forest_recovers_after_level_shift(spark):
-    lags = _lags(spark, n=200, coins=("DOGE",), shift_at=100)
-    got = sorted(online_forest(lags, members=10, window=50, grace=3).collect(), key=lambda r: r.end_window)
-    errs = [abs(r.real_previous_value - r.prediction_previous_value) for r in got]
-    assert all(math.isfinite(e) for e in errs)
-    assert np.mean(errs[-40:]) < 5.0
+def _errors(forest, x, changes):
+    return np.abs([forest.step(a, c, a)[0] - c for a, c in zip(x, changes)])
+
+
+def test_forest_learns_a_rule_and_learns_its_reverse_after_drift():
+    pick = np.random.default_rng(3)
+    x = pick.normal(size=(3000, 8))
+    changes = np.where(x[:, 2] > 0, 5.0, -5.0) + pick.normal(size=3000)
+    changes[1500:] *= -1
+    forest = Forest(8, trees=20)
+    errors = _errors(forest, x, changes)
+    naive = np.abs(changes)
+    assert errors[1000:1500].mean() < 0.4 * naive[1000:1500].mean()
+    assert errors[2500:].mean() < 0.4 * naive[2500:].mean()
+
+
+def test_forest_repeats_the_last_price_when_changes_are_chance():
+    pick = np.random.default_rng(4)
+    x, changes = pick.normal(size=(1500, 8)), pick.normal(size=1500)
+    assert np.median(_errors(Forest(8), x, changes)) < 1.03 * np.median(np.abs(changes))
+
+
+def test_forest_goes_on_from_its_stored_state_and_takes_missing_inputs():
+    pick = np.random.default_rng(5)
+    x, changes = pick.normal(size=(300, 3)), pick.normal(size=300)
+    x[::3, 2] = np.nan
+    whole, first = Forest(3, trees=5), Forest(3, trees=5)
+    want = [whole.step(a, c, a) for a, c in zip(x, changes)]
+    got = [first.step(a, c, a) for a, c in zip(x[:150], changes)]
+    second = Forest.load(first.dump())
+    assert got + [second.step(a, c, a) for a, c in zip(x[150:], changes[150:])] == want
+    assert np.isfinite(want).all()
 
 
 def test_streaming_learner_equals_batch_and_resumes(spark, scratch):
@@ -168,7 +189,6 @@ def test_streaming_forecast_chain_equals_batch(spark, small_dir, scratch):
 def test_streaming_forecast_record_equals_batch(spark, small_dir, scratch):
     from pyspark.sql import functions as F
 
-    from tickerlens.operators.online import online_forest
     from tickerlens.operators.rates import usable_ticks
     from tickerlens.operators.serving import merge_latest
     from tickerlens.operators.windows import lag_features, price_windows, trend_forecast_with_error, with_rolling_rmse
@@ -209,32 +229,45 @@ def test_streaming_forecast_record_equals_batch(spark, small_dir, scratch):
             assert g[k][c] == pytest.approx(w[k][c], rel=1e-6, abs=1e-6), (k, c)
 
 
-def test_forest_equals_a_plain_replay_of_its_members(spark):
-    from tickerlens.operators.online import forest_member_rows
-
-    lags = _lags(spark, n=70)
-    members, window, grace = 6, 25, 4
-    rows = forest_member_rows(lags, members=members).collect()
-    got = _as_map(online_forest(lags, members=members, window=window, grace=grace, block=30))
-
-    def change(lw, ls, aw, as_):
-        return ls / lw if lw >= grace else (as_ / aw if aw > 0 else 0.0)
+def test_median_error_is_no_worse_than_the_last_price(spark, medium_dir):
+    from pyspark.sql import functions as F
 
-    by = {}
-    for r in rows:
-        by.setdefault((r.currency, r.member), []).append(r)
-    sums = {}
-    for (coin, m), items in by.items():
-        items.sort(key=lambda r: r.end_window)
-        for i, r in enumerate(items):
-            recent = items[max(0, i - window + 1): i + 1]
-            lw = [sum(x.w for x in recent if x.leaf_now == leaf) for leaf in range(8)]
-            ls = [sum(x.w * x.d for x in recent if x.leaf_now == leaf) for leaf in range(8)]
-            nxt = change(lw[r.leaf_next], ls[r.leaf_next], sum(lw), sum(ls))
-            prev = change(lw[r.leaf_now] - r.w, ls[r.leaf_now] - r.w * r.d, sum(lw) - r.w, sum(ls) - r.w * r.d)
-            acc = sums.setdefault((coin, r.end_window), [r.base_now, r.base_next, 0.0, 0.0, 0])
-            acc[2] += prev
-            acc[3] += nxt
-            acc[4] += 1
-    for k, (base_now, base_next, p, n_, cnt) in sums.items():
-        assert got[k] == pytest.approx((base_now + p / cnt, base_next + n_ / cnt), rel=1e-9, abs=1e-9)
+    from tickerlens.operators.windows import lag_features
+    from tickerlens.plans.rates import price_windows
+    from tickerlens.session import materialize
+
+    lags = materialize(lag_features(price_windows(spark, medium_dir)), "lags")
+    last = lags.select("end_window", "currency", F.element_at("train_features", -1).alias("last"))
+    error = lambda name: F.median(F.abs(F.col(name) - F.col("real_previous_value")))
+    found = online_forest(lags).join(last, ["end_window", "currency"]).groupBy("currency")
+    rows = found.agg(error("prediction_previous_value").alias("forest"), error("last").alias("last")).collect()
+    assert len(rows) == 3 and all(r.forest <= r["last"] for r in rows)
+
+
+def test_news_aware_forecasts_match_their_definition(spark):
+    from tickerlens.plans.forecast import news_aware
+
+    at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
+    pick = random.Random(6)
+    prices = [100 + pick.gauss(0, 1) for _ in range(80)]
+    windows = [(at(10 * t), at(10 * t + 110), c, prices[max(t - 10, 0) : t + 1]) for t in range(70) for c in ("BTC", "ETH")]
+    scores = [(at(120), 0.5), (at(240), None), (at(360), 0.9), (at(650), 0.1)]
+    make = lambda w, s: news_aware(
+        spark.createDataFrame(w, "window_start timestamp, window_end timestamp, symbol string, prices array<double>"),
+        spark.createDataFrame(s, "window_end timestamp, avg_sentiment double"),
+    )
+    rows = sorted(make(windows, scores).collect(), key=lambda r: r.end_window)
+    assert len(rows) == 70
+    for side in ("", "_no_news"):
+        held = []
+        for t, r in enumerate(rows):
+            tested = r[f"prediction_previous_value{side}"]
+            assert (tested is None) == (t == 0) and r[f"prediction{side}"] is not None
+            held = [*held, None if tested is None else (tested - prices[t]) ** 2][-10:]
+            known = [e for e in held if e is not None]
+            assert r[f"rolling_rmse{side}"] == (pytest.approx(math.sqrt(sum(known) / len(known))) if known else None)
+    for t, r in enumerate(rows):
+        closed = [s for end, s in scores if s is not None and end <= at(10 * t)]
+        assert r.news_sentiment == (closed[-1] if closed else None) and r.real_previous_value == prices[t]
+    earlier = sorted(make([w for w in windows if w[0] < at(400)], scores[:3]).collect(), key=lambda r: r.end_window)
+    assert earlier == rows[:40]

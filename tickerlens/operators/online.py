@@ -1,12 +1,11 @@
-"""Online learners over price windows, trained window by window per coin.
+"""Online least squares over price windows, trained window by window per coin.
 
-Both learners are prequential: for each window they first forecast the
-window's last price from the earlier windows only, are scored on it, then
-learn it and forecast the next price.  Their state after window ``t`` is a
-sum over earlier windows (sufficient statistics), so instead of replaying
-each coin sequentially they are computed with exact running sums per
-(coin, hour) plus carried chunk totals: the work stays parallel however
-long a coin's history is.
+The learner is prequential: for each window it first forecasts the window's
+last price from the earlier windows only, is scored on it, then learns it and
+forecasts the next price.  Its state after window ``t`` is a sum over earlier
+windows (sufficient statistics), so instead of replaying each coin
+sequentially it is computed with exact running sums per (coin, hour) plus
+carried chunk totals: the work stays parallel however long a coin's history is.
 
 Features are the padded lag features of each window expressed relative to
 the newest lag, and targets are the change from it, which keeps the
@@ -15,14 +14,12 @@ arithmetic well conditioned whatever a coin's price level.
 
 from __future__ import annotations
 
-import random
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.operators.ordered import positions, running_totals, time_chunk
+from tickerlens.operators.ordered import running_totals, time_chunk
 
 N_LAGS = 10
 
@@ -33,10 +30,6 @@ def _relative(features: Column, k: int) -> list[Column]:
     return [F.element_at(features, i + 1) - last for i in range(k)]
 
 
-# ---------------------------------------------------------------------------
-# Online least squares
-
-
 def _ls_inputs(lags: DataFrame) -> tuple[DataFrame, list[str]]:
     k = N_LAGS - 2
     z = _relative(F.col("train_features"), k) + [F.lit(1.0)]
@@ -117,166 +110,3 @@ def prequential_least_squares(lags: DataFrame, ridge: float = 100.0, chunk_secon
         F.col("target").alias("real_previous_value"),
         predict(after_a, after_b, F.col("n_total"), z_next, F.element_at("next_features", -1)).alias("prediction"),
     )
-
-
-# ---------------------------------------------------------------------------
-# Online forest of randomized trees
-
-
-def tree_tests(members: int, depth: int, seed: int, n_features: int = N_LAGS - 1) -> list[list[tuple[int, int]]]:
-    """For each member, ``depth`` split tests, each a pair of lag positions
-    (i, j): go right when lag i is above lag j.  Drawn from ``seed``."""
-    rng = random.Random(seed)
-    return [[tuple(rng.sample(range(n_features), 2)) for _ in range(depth)] for _ in range(members)]
-
-
-def _leaf(features: Column, tests_col: Column, depth: int) -> Column:
-    leaf = F.lit(0)
-    for level in range(depth):
-        i = tests_col[level]["i"]
-        j = tests_col[level]["j"]
-        right = F.element_at(features, i + 1) > F.element_at(features, j + 1)
-        leaf = leaf * 2 + F.when(right, 1).otherwise(0)
-    return leaf
-
-
-def _poisson_weight(u: Column, lam: float) -> Column:
-    """Inverse-CDF draw from Poisson(lam) for a uniform ``u`` in [0, 1)."""
-    cdf, p, k, expr = 0.0, np.exp(-lam), 0, None
-    branches = []
-    while cdf < 0.999999 and k < 60:
-        cdf += p
-        branches.append((cdf, k))
-        k += 1
-        p = p * lam / k
-    expr = F.lit(k)
-    for bound, value in reversed(branches):
-        expr = F.when(u < F.lit(bound), F.lit(value)).otherwise(expr)
-    return expr
-
-
-def forest_member_rows(
-    lags: DataFrame, members: int = 50, depth: int = 3, bagging: float = 6.0, seed: int = 42
-) -> DataFrame:
-    """One row per window and forest member: the leaf the window's training
-    and next-step features reach, the price change ``d`` to learn, the newest
-    lags and the member's Poisson bagging weight ``w``."""
-    forest = F.array(
-        *[
-            F.struct(
-                F.lit(m).alias("member"),
-                F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in member_tests]).alias("tests"),
-            )
-            for m, member_tests in enumerate(tree_tests(members, depth, seed))
-        ]
-    )
-    d = F.col("target") - F.element_at("train_features", -1)
-    u = (F.abs(F.xxhash64(F.lit(seed), F.col("currency"), F.col("member"), F.col("end_window"))) % 1_000_000) / 1_000_000.0
-    leaf_now = _leaf(F.col("train_features"), F.col("tests"), depth)
-    leaf_next = _leaf(F.col("next_features"), F.col("tests"), depth)
-    keep = [c for c in lags.columns if c not in ("train_features", "next_features", "target")]
-    return lags.select("*", F.inline(forest)).select(
-        *keep,
-        "member",
-        F.element_at("train_features", -1).alias("base_now"),
-        F.element_at("next_features", -1).alias("base_next"),
-        leaf_now.alias("leaf_now"),
-        leaf_next.alias("leaf_next"),
-        d.alias("d"),
-        _poisson_weight(u, bagging).alias("w"),
-    )
-
-
-def online_forest(
-    lags: DataFrame,
-    members: int = 50,
-    depth: int = 3,
-    window: int = 500,
-    grace: int = 20,
-    bagging: float = 6.0,
-    seed: int = 42,
-    chunk_seconds: int = 3600,
-    block: int | None = None,
-) -> DataFrame:
-    """Prequential forecasts of an online forest of randomized trees per coin.
-
-    Each member is a depth-``depth`` tree whose splits compare two lags (fixed
-    per member from ``seed``); a leaf forecasts the mean price change of the
-    training samples that reached it among the member's last ``window``
-    windows, so old regimes are forgotten as the coin drifts.  Samples enter
-    each member with a Poisson(``bagging``) weight drawn from a hash of
-    (seed, coin, member, window), as in online bagging.  A leaf answers once
-    it holds ``grace`` weighted samples; until then the member answers with
-    its overall mean change.  The forest averages its members.
-
-    Windows are numbered per coin once (in parallel per coin and hour).  Each
-    member's history is then cut into blocks of ``block`` windows (default
-    four times ``window``), and the last ``window`` rows of every block are
-    copied into the next one, so one window pass per (coin, member, block)
-    gives exact sliding sums: the running sum minus the running sum
-    ``window`` rows back.  No task ever holds a whole coin.
-    """
-    from pyspark.sql import Window
-
-    leaves = 2**depth
-    size = block or 4 * window
-    if size < window:
-        raise ValueError("block must hold at least `window` rows")
-    numbered = positions(lags, ["currency"], ["end_window"], time_chunk(F.col("end_window"), chunk_seconds))
-    rows = forest_member_rows(numbered, members, depth, bagging, seed)
-    stat_cols = []
-    exprs = []
-    for leaf in range(leaves):
-        hit = F.col("leaf_now") == leaf
-        exprs += [F.when(hit, F.col("w")).otherwise(0).cast("double").alias(f"w{leaf}"), F.when(hit, F.col("w") * F.col("d")).otherwise(0.0).alias(f"s{leaf}")]
-        stat_cols += [f"w{leaf}", f"s{leaf}"]
-    rows = rows.withColumn("_block", F.floor((F.col("position") - 1) / size))
-    offset = (F.col("position") - 1) - F.col("_block") * size
-    copies = rows.where(offset >= size - window).withColumn("_block", F.col("_block") + 1)
-    both = rows.withColumn("_copy", F.lit(False)).unionByName(copies.withColumn("_copy", F.lit(True)))
-    # Shuffle the narrow rows, then derive the per-leaf columns next to the
-    # window operator, which reuses this partitioning.
-    both = both.repartition("currency", "member", "_block").select("*", *exprs)
-    w_spec = Window.partitionBy("currency", "member", "_block").orderBy("position")
-    upto = w_spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run = both.select("*", *[F.sum(c).over(upto).alias(f"{c}_total") for c in stat_cols])
-    t = run.select(
-        "*", *[F.lag(f"{c}_total", window).over(w_spec).alias(f"{c}_old") for c in stat_cols]
-    ).where(~F.col("_copy"))
-
-    def stats(kind: str, leaf_col: str) -> tuple[Column, Column, Column, Column]:
-        # kind "after": the last `window` rows up to t; "before": those up to t - 1.
-        def win(c: str) -> Column:
-            v = F.col(f"{c}_total") - F.coalesce(F.col(f"{c}_old"), F.lit(0.0))
-            return v - F.col(c) if kind == "before" else v
-
-        w_arr = F.array(*[win(f"w{leaf}") for leaf in range(leaves)])
-        s_arr = F.array(*[win(f"s{leaf}") for leaf in range(leaves)])
-        leaf_w = F.element_at(w_arr, F.col(leaf_col) + 1)
-        leaf_s = F.element_at(s_arr, F.col(leaf_col) + 1)
-        all_w = F.aggregate(w_arr, F.lit(0.0), lambda a, x: a + x)
-        all_s = F.aggregate(s_arr, F.lit(0.0), lambda a, x: a + x)
-        return leaf_w, leaf_s, all_w, all_s
-
-    def change(kind: str, leaf_col: str) -> Column:
-        leaf_w, leaf_s, all_w, all_s = stats(kind, leaf_col)
-        return (
-            F.when(leaf_w >= grace, leaf_s / leaf_w)
-            .when(all_w > 0, all_s / all_w)
-            .otherwise(F.lit(0.0))
-        )
-
-    per_member = t.select(
-        "end_window",
-        "currency",
-        "base_now",
-        "base_next",
-        "d",
-        change("before", "leaf_now").alias("c_prev"),
-        change("after", "leaf_next").alias("c_next"),
-    )
-    return per_member.groupBy("currency", "end_window").agg(
-        (F.max("base_now") + F.avg("c_prev")).alias("prediction_previous_value"),
-        (F.max("base_now") + F.max("d")).alias("real_previous_value"),
-        (F.max("base_next") + F.avg("c_next")).alias("prediction"),
-    )

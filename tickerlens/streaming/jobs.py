@@ -402,95 +402,45 @@ FORECAST_RECORD = (
     "prediction_lr double, rolling_rmse_lr double, real_previous_value double, prediction_previous_value_lr double, "
     "prediction_previous_value_arf double"
 )
-FORECAST_STATE = (
-    "leaf array<array<int>>, w array<array<double>>, s array<array<double>>, "
-    "err_arf array<double>, err_lr array<double>, last_end timestamp"
-)
+FORECAST_STATE = "forest binary, err_arf array<double>, err_lr array<double>, last_end timestamp"
 
 
-def _forecast_step(members: int, leaves: int, window: int, grace: int, n_errors: int):
-    """Stateful update per coin: for each new window, in order, every forest
-    member forecasts from its last ``window`` samples and learns the window;
-    the forest and the trend are scored into their last-``n_errors`` error
-    buffers; one seven-value record is emitted per window."""
+def _forecast_step(trees: int, seed: int, n_errors: int):
+    """Stateful update per coin: for each new window, in order, the forest
+    forecasts it, learns it and forecasts the next price; forest and trend are
+    scored into their last ``n_errors`` errors.  Windows not newer than the
+    last one learned are skipped, so a replayed micro-batch does not learn twice."""
 
     def step(key, batches, state):
-        import math
-
+        import numpy as np
         import pandas as pd
 
+        from tickerlens.operators.forest import Forest, relative
+
+        forest, errors, last_end = None, ([], []), None
         if state.exists:
-            leaf_hist, w_hist, s_hist, err_arf, err_lr, last_end = state.get
-            leaf_hist = [list(x) for x in leaf_hist]
-            w_hist = [list(x) for x in w_hist]
-            s_hist = [list(x) for x in s_hist]
-            err_arf, err_lr = list(err_arf), list(err_lr)
-        else:
-            leaf_hist = [[] for _ in range(members)]
-            w_hist = [[] for _ in range(members)]
-            s_hist = [[] for _ in range(members)]
-            err_arf, err_lr, last_end = [], [], None
-        sums_w = [[0.0] * leaves for _ in range(members)]
-        sums_s = [[0.0] * leaves for _ in range(members)]
-        for m in range(members):
-            for lf, wv, sv in zip(leaf_hist[m], w_hist[m], s_hist[m]):
-                sums_w[m][lf] += wv
-                sums_s[m][lf] += sv
-
-        def change(lw, ls, aw, as_):
-            if lw >= grace:
-                return ls / lw
-            if aw > 0:
-                return as_ / aw
-            return 0.0
-
-        rows = pd.concat(list(batches)).sort_values(["end_window", "member"])
+            packed, err_arf, err_lr, last_end = state.get
+            forest, errors = Forest.load(packed), (list(err_arf), list(err_lr))
         out = []
-        for end, g in rows.groupby("end_window", sort=True):
-            if last_end is not None and end <= last_end:
+        for r in pd.concat(list(batches)).sort_values("end_window").itertuples(index=False):
+            if last_end is not None and r.end_window <= last_end:
                 continue
-            first = g.iloc[0]
-            prev_changes, next_changes = [], []
-            for r in g.itertuples(index=False):
-                m = int(r.member)
-                wd = float(r.w) * float(r.d)
-                leaf_hist[m].append(int(r.leaf_now))
-                w_hist[m].append(float(r.w))
-                s_hist[m].append(wd)
-                sums_w[m][r.leaf_now] += float(r.w)
-                sums_s[m][r.leaf_now] += wd
-                if len(leaf_hist[m]) > window:
-                    old = leaf_hist[m].pop(0)
-                    sums_w[m][old] -= w_hist[m].pop(0)
-                    sums_s[m][old] -= s_hist[m].pop(0)
-                all_w, all_s = sum(sums_w[m]), sum(sums_s[m])
-                next_changes.append(change(sums_w[m][r.leaf_next], sums_s[m][r.leaf_next], all_w, all_s))
-                prev_changes.append(
-                    change(sums_w[m][r.leaf_now] - r.w, sums_s[m][r.leaf_now] - wd, all_w - r.w, all_s - wd)
-                )
-            real = float(first.real_previous_value)
-            prev_arf = float(first.base_now) + sum(prev_changes) / len(prev_changes)
-            next_arf = float(first.base_next) + sum(next_changes) / len(next_changes)
-            err_arf = (err_arf + [(real - prev_arf) ** 2])[-n_errors:]
-            err_lr = (err_lr + [(real - float(first.prediction_previous_value_lr)) ** 2])[-n_errors:]
+            now, ahead = np.asarray(r.train_features, float), np.asarray(r.next_features, float)
+            forest = forest or Forest(len(now) - 1, trees, seed)
+            before, after = forest.step(relative(now), r.target - now[-1], relative(ahead))
+            last_end = r.end_window
+            rmse = []
+            for held, forecast in zip(errors, (now[-1] + before, r.prediction_previous_value_lr)):
+                held.append(float((r.real_previous_value - forecast) ** 2))
+                del held[:-n_errors]
+                rmse.append(float(np.sqrt(np.mean(held))))
             out.append(
-                (
-                    first.start_window,
-                    end,
-                    key[0],
-                    next_arf,
-                    math.sqrt(sum(err_arf) / len(err_arf)),
-                    float(first.prediction_lr),
-                    math.sqrt(sum(err_lr) / len(err_lr)),
-                    real,
-                    float(first.prediction_previous_value_lr),
-                    prev_arf,
-                )
+                (r.start_window, last_end, key[0], ahead[-1] + after, rmse[0], r.prediction_lr, rmse[1])
+                + (r.real_previous_value, r.prediction_previous_value_lr, now[-1] + before)
             )
-            last_end = end
-        state.update((leaf_hist, w_hist, s_hist, err_arf, err_lr, last_end))
-        cols = [f.split()[0] for f in FORECAST_RECORD.split(", ")]
-        yield pd.DataFrame(out, columns=cols)
+        if out:
+            state.update((forest.dump(), *errors, last_end))
+        yield pd.DataFrame(out, columns=[f.split()[0] for f in FORECAST_RECORD.split(", ")])
 
     return step
 
@@ -508,29 +458,18 @@ def window_records(windows: DataFrame) -> DataFrame:
     )
 
 
-def forecast_record_stream(
-    records: DataFrame,
-    members: int = 50,
-    depth: int = 3,
-    window: int = 500,
-    grace: int = 20,
-    bagging: float = 6.0,
-    seed: int = 42,
-    n_errors: int = 10,
-) -> DataFrame:
+def forecast_record_stream(records: DataFrame, trees: int = 50, seed: int = 42, n_errors: int = 10) -> DataFrame:
     """The seven-value forecast record on a stream of window records.
 
-    Forest members' leaves and bagging weights are computed by Spark; each
-    coin's sliding leaf statistics and both error buffers live in the state
-    store.  Agrees with ``plans.forecast.forecast_record``.
+    Each coin's forest and both error buffers live in the state store, so a
+    restart goes on with the trees grown so far.  Agrees with
+    ``plans.forecast.forecast_record``.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    from tickerlens.operators.online import forest_member_rows
-
-    rows = forest_member_rows(records, members, depth, bagging, seed)
-    step = _forecast_step(members, 2**depth, window, grace, n_errors)
-    return rows.groupBy("currency").applyInPandasWithState(step, FORECAST_RECORD, FORECAST_STATE, "append", GroupStateTimeout.NoTimeout)
+    return records.groupBy("currency").applyInPandasWithState(
+        _forecast_step(trees, seed, n_errors), FORECAST_RECORD, FORECAST_STATE, "append", GroupStateTimeout.NoTimeout
+    )
 
 
 WINDOW_RECORD = T.StructType(
