@@ -31,7 +31,9 @@ REPORTED = 2000
 #: A phrase is dropped if a longer one around it has this share of its occurrences, in hundredths.
 ABSORBED = 50
 #: Parts of the texts that are scanned one after another.
-SHARDS = 3
+SHARDS = 2
+#: Bytes of text counted at once; frequent phrases leave a task once for each block.
+BLOCK_BYTES = 8 << 20
 #: Step at which a phrase that is not frequent yet becomes active.
 NEVER = 255
 NO_LANGUAGE = "und"
@@ -110,7 +112,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, s
             for batch in batches:
                 for lang in batch["lang"].unique().to_pylist():
                     own = batch["text"].filter(pc.equal(batch["lang"], lang))
-                    for block in blocks(own):
+                    for block in blocks(own, BLOCK_BYTES):
                         yield from _count(own[block], lang, step, shared.value, shards, longest)
 
         counts = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(count, COUNTS)
