@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -42,7 +43,13 @@ NAMED = re.compile(
     rf"(?:[_-]+(?:{_NAME}|bar|box|list|links?|items?|area|section|wrapper|container|widget|block|form|buttons?|icons?|posts?|articles?|slot|unit|[0-9]+))*",
     re.I,
 )
-TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S | re.I)
+#: A comment, an element without text, a declaration, or a tag with its name and attributes.  A quote opens a value only
+#: after an equals sign, and what is never closed reaches to the end of the page, so no part of a page is read twice.
+TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|textarea|svg|iframe)\b[^>]*+(?:>.*?(?:</\1\s*>|\Z)|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|\Z)",
+    re.S | re.I,
+)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WHITE = re.compile(r"\s+")
 
@@ -55,6 +62,7 @@ LINKS_HIGH = 0.4
 class Block:
     text: str
     linked: int
+    inside: bool = False  # in an article element
     named: frozenset[int] = frozenset()  # elements with a boilerplate name around it
     main: bool | None = None  # None: not decided
 
@@ -81,6 +89,7 @@ def blocks_of(page: str) -> list[Block]:
     text: list[str] = []
     links = linked = dropped = at = 0
     opened: list[tuple[str, bool, frozenset[int]]] = []
+    around = Counter()  # open elements by name
     articles: list[frozenset[int]] = []
     titles: list[frozenset[int]] = []
 
@@ -97,14 +106,16 @@ def blocks_of(page: str) -> list[Block]:
     def close() -> None:
         nonlocal linked
         if joined := WHITE.sub(" ", "".join(text)).strip():
-            found.append(Block(joined, linked, named()))
+            found.append(Block(joined, linked, around["article"] > 0, named()))
         text.clear()
         linked = 0
 
     def pop(count: int) -> None:
         nonlocal dropped
         for _ in range(count):
-            dropped -= opened.pop()[1]
+            name, boiler, _ = opened.pop()
+            dropped -= boiler
+            around[name] -= 1
 
     for tag in TAG.finditer(page):
         add(page[at : tag.start()])
@@ -120,25 +131,25 @@ def blocks_of(page: str) -> list[Block]:
             continue
         close()
         if tag[2]:
-            depth = next((i for i, (other, *_) in enumerate(reversed(opened)) if other == name), None)
-            if depth is not None:
-                pop(depth + 1)
+            if around[name]:
+                pop(next(i for i, (other, *_) in enumerate(reversed(opened), 1) if other == name))
         elif name not in VOID:
             if name in OPEN_ENDED and opened and opened[-1][0] == name:
                 pop(1)
             marks = " ".join(a or b or c for a, b, c in MARKS.findall(tag[4]))
-            inside = any(other in ("article", "main") for other, *_ in opened)
+            inside = around["article"] + around["main"] > 0
             boiler = name in BOILERPLATE and not (name == "header" and inside)
             names = {m.lower() for m in marks.split() if NAMED.fullmatch(m)} - ({"header"} if inside else set())
-            around = named()
+            marked = named()
             if names and name not in ("html", "body", "article", "main"):
-                around |= {tag.start()}
-            opened.append((name, boiler, around))
+                marked |= {tag.start()}
+            opened.append((name, boiler, marked))
+            around[name] += 1
             dropped += boiler
             if not dropped and name in ("article", "main"):
-                articles.append(around)
+                articles.append(marked)
             elif not dropped and name == "h1":
-                titles.append(around)
+                titles.append(marked)
     add(page[at:])
     close()
     return _without_named(found, articles or titles)
@@ -148,7 +159,7 @@ def _first_pass(block: Block) -> bool | None:
     words = block.text.lower().split()
     stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
     if block.linked > LINKS_HIGH * len(block.text):
-        return False
+        return None if block.inside else False  # an article can list links; its neighbours decide
     if len(block.text) >= SHORT and stops >= STOP_HIGH or len(block.text) >= LONG and stops >= STOP_LOW:
         return True
     return None

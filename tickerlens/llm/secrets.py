@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlens.llm.tables import ROW, table, with_row_key
+from tickerlens.llm.tables import ROW, let, table, with_row_key
 from tickerlens.session import materialize
 
 #: Kinds in reporting order: pattern, the group whose length counts, its least length.
@@ -33,7 +33,8 @@ WEAK = {
         1,
         4,
     ),
-    "endpoint": (r"""[a-z][a-z0-9+.-]*://[^\s"'<>]+""", 0, 10),
+    # A scheme is short and starts no later than its first letter, so a long run of letters is read once.
+    "endpoint": (r"""(?<![a-z])[a-z][a-z0-9+.-]{0,30}://[^\s"'<>]+""", 0, 10),
     "key": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}", 0, 20),
 }
 KINDS = [*STRONG, *WEAK]
@@ -49,6 +50,8 @@ COMPLEMENTS = {
     "key": ["access", "identifier", "endpoint"],
     PATH: ["access", "identifier"],
 }
+#: Matches whose spans are gathered at once.
+GROUP = 200
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -73,8 +76,21 @@ def match_spans(text: Column, pattern: str, group: int, least: int) -> Column:
         kept = F.when(F.length(part["value"]) >= least, F.concat(state["spans"], span)).otherwise(state["spans"])
         return F.struct(end.alias("at"), kept.alias("spans"))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
-    spans = F.aggregate(parts, start, step, lambda state: state["spans"])
+    def join(state: Column, group: Column) -> Column:
+        moved = F.transform(group["spans"], lambda s: F.struct((s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end")))
+        return F.struct((state["at"] + group["at"]).alias("at"), F.concat(state["groups"], F.array(moved)).alias("groups"))
+
+    # Spans are gathered in groups, because adding to an array copies it.
+    none = F.lit(0).cast("long").alias("at")
+    first = F.struct(none, F.array().cast(SPANS).alias("spans"))
+    groups = let(
+        parts,
+        lambda p: F.transform(
+            F.sequence(F.lit(0), F.floor((F.size(p) - 1) / GROUP).cast("int")),
+            lambda i: F.aggregate(F.slice(p, i * GROUP + 1, F.lit(GROUP)), first, step),
+        ),
+    )
+    spans = F.aggregate(groups, F.struct(none, F.array().cast(f"array<{SPANS}>").alias("groups")), join, lambda state: F.flatten(state["groups"]))
     return F.when(F.regexp_like(text, regex), spans).otherwise(F.array().cast(SPANS))
 
 
