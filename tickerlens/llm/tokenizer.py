@@ -27,9 +27,9 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How text is split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of the different words that a worker remembers before it starts afresh, and the longest word kept.
-REMEMBERED_BYTES, LONGEST = 4 << 20, 40
+REMEMBERED_BYTES, LONGEST = 3 << 20, 40
 #: Bytes of text encoded at once.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
