@@ -66,6 +66,22 @@ def test_finance_article_pages(spark):
     assert [(r.fetch_id, r.timestamp, r.content) for r in got] == [(1, dt.datetime(2025, 2, 2, 11, 35, 34), "Body  one two")]
 
 
+def test_post_description_below_nested_divs(spark):
+    page = '<h1 class="post-title"></h1><div class="description-body">{}</div><p>outside</p>'
+    bodies = {
+        "<div><div>a</div></div><p>deep</p>": "deep",
+        "<DIV><div><div></div ></div></DIV><div><p>in</p></div>": "in",
+        "<div><div><div><div>a</div></div></div></div>": None,
+        "<divider></divider><p>own</p>": "own",
+        "<div><p>never closed": "never closed",
+        "<div></div>" * 5000 + "<p>after many</p>": "after many",
+    }
+    rows = [(i, f"https://board.postboard.example/news/{i}/", None, 200, page.format(body)) for i, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "fetch_id long, url string, fetched_at timestamp, http_status int, html string")
+    got = {r.fetch_id: r.description for r in extract_post_details(pages).collect()}
+    assert got == {i: want for i, want in enumerate(bodies.values()) if want is not None}
+
+
 def test_post_pages(spark):
     post = (
         '<h1 class="post-title"><a href="/news/1/">Title</a> <a href="https://site.example/real">site</a></h1>'
