@@ -20,7 +20,7 @@ from tickerlens.session import materialize
 RANGES = 1024
 #: Expected number of sampled keys.
 SAMPLE_ROWS = 16 * RANGES
-#: A range holding over 1/OVERFULL of a shard is subdivided.
+#: A range holding over 1/OVERFULL of a shard's bytes or rows is subdivided.
 OVERFULL = 8
 
 
@@ -42,7 +42,7 @@ def _packed(ranges: DataFrame, shards: int) -> DataFrame:
     """Give every range a shard and its first slot there: largest range first,
     each into the shard that holds the fewest bytes so far.
 
-    ``ranges`` has at most ``RANGES + OVERFULL * shards`` rows or so, however
+    ``ranges`` has at most ``RANGES + 4 * OVERFULL * shards`` rows or so, however
     many records there are.
     """
     return ranges.agg(
@@ -80,7 +80,8 @@ def shard_by_size(docs: DataFrame, shards: int = 16) -> DataFrame:
         ),
         "shard-records",
     )
-    total = records.agg(F.sum("size")).first()[0] or 0
+    total, count = records.agg(F.sum("size"), F.count("*")).first()
+    total = total or 0
     sample = records.where(F.rand(7) * total < F.col("size") * SAMPLE_ROWS)
     tiles = sample.select("key", F.ntile(RANGES).over(Window.orderBy("key")).alias("tile"))
     splitters = [r[0] for r in tiles.where("tile > 1").groupBy("tile").agg(F.min("key")).select("min(key)").collect()]
@@ -91,14 +92,15 @@ def shard_by_size(docs: DataFrame, shards: int = 16) -> DataFrame:
             "place": F.xxhash64("_metadata.file_path", "_metadata.row_index"),
         }
     )
-    share = max(total // (shards * OVERFULL), 1)
+    share, row_share = max(total // (shards * OVERFULL), 1), max(count // (shards * OVERFULL), 1)
+    parts = F.ceil(F.greatest(F.col("bytes") / share, F.col("rows") / row_share)).cast("int")
     overfull = (
         ranged.groupBy("key_range")
         .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-        .where((F.col("bytes") > share) & (F.col("rows") > 1))
-        .select("key_range", F.ceil(F.col("bytes") / share).cast("int").alias("parts"))
+        .select("key_range", F.when(F.col("rows") > 1, parts).alias("parts"))
+        .where("parts > 1")
     )
-    # At most shards * OVERFULL ranges can be overfull, so this side is small.
+    # At most 2 * shards * OVERFULL ranges can hold too many bytes or rows, so this side is small.
     divided = ranged.join(F.broadcast(overfull), "key_range", "left").withColumn(
         "part", F.coalesce(F.expr("cast(pmod(place, parts) as int)"), F.lit(0))
     )
