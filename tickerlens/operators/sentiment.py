@@ -7,12 +7,15 @@ table's measured size.  Only known words leave the map side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.functions.parsing import epoch_millis
 from tickerlens.functions.text import label_histogram, majority_label, polarity_label, positive_share, sentences, tokens
 from tickerlens.operators.news import asset_matches, bitcoin_articles
+from tickerlens.operators.tone import ToneModel
 from tickerlens.session import materialize
 
 
@@ -28,12 +31,20 @@ class Lexicon:
     def with_labels(self, df: DataFrame, text: str = "content", out: str = "labels") -> DataFrame:
         """Adds one label per sentence of ``text``, in order: the sign of its
         summed word weights.  NULL text gives NULL."""
+        return self._label_sentences(df, text, out, _in_order(), polarity_label)
+
+    def with_learned_labels(self, df: DataFrame, model: ToneModel, text: str = "content", out: str = "labels") -> DataFrame:
+        """Adds one label per sentence of ``text``, in order: what ``model``
+        makes of the mean weight of its known words.  NULL text gives NULL."""
+        return self._label_sentences(df, text, out, _mean_weight(), model.label)
+
+    def _label_sentences(self, df: DataFrame, text: str, out: str, score: Column, label: Callable[[Column], Column]) -> DataFrame:
         texts = _numbered(df)
         spoken = texts.select("_row", F.posexplode(sentences(F.col(text))).alias("_sentence", "_said"))
         words = spoken.select("_row", "_sentence", F.posexplode(tokens(F.col("_said"))).alias("_at", "word"))
-        scores = words.join(self.table, "word", "left").groupBy("_row", "_sentence").agg(_in_order().alias("_score"))
-        label = F.struct("_sentence", polarity_label(F.col("_score")).alias("label"))
-        labels = scores.groupBy("_row").agg(F.array_sort(F.collect_list(label))["label"].alias("_labels"))
+        scores = words.join(self.table, "word", "left").groupBy("_row", "_sentence").agg(score.alias("_score"))
+        labelled = F.struct("_sentence", label(F.col("_score")).alias("label"))
+        labels = scores.groupBy("_row").agg(F.array_sort(F.collect_list(labelled))["label"].alias("_labels"))
         found = F.coalesce(F.col("_labels"), F.array().cast("array<string>"))
         return texts.join(labels, "_row", "left").withColumn(out, F.when(F.col(text).isNotNull(), found)).drop("_row", "_labels")
 
@@ -56,6 +67,11 @@ def _in_order() -> Column:
     return F.aggregate(F.array_sort(F.collect_list(known)), F.lit(0.0), lambda total, x: total + x["weight"])
 
 
+def _mean_weight() -> Column:
+    """Mean weight of the known words, 0 when there are none."""
+    return F.coalesce(F.try_divide(_in_order(), F.count("weight")), F.lit(0.0))
+
+
 def sentence_sentiment(news: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Label of every sentence of every article with text."""
     return lexicon.with_labels(news.where(F.col("content").isNotNull()).select("article_id", "content")).select(
@@ -71,6 +87,13 @@ def article_sentiment(news: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
+def learned_article_sentiment(news: DataFrame, lexicon: Lexicon, model: ToneModel) -> DataFrame:
+    """Each Bitcoin article's sentence labels by a learned model, and the most
+    frequent of them.  Articles without text have neither."""
+    labelled = lexicon.with_learned_labels(bitcoin_articles(news).select("article_id", "content", "timestamp"), model)
+    return labelled.select("article_id", "timestamp", "labels", majority_label(F.col("labels")).alias("sentiment"))
+
+
 def sentence_label_histogram(news: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Count of each sentence label per Bitcoin article, in first-seen order."""
     labelled = lexicon.with_labels(bitcoin_articles(news).select("article_id", "content"))

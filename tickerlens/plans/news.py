@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerlens.functions.text import polarity_label
 from tickerlens.operators import news as N
 from tickerlens.operators import profile as P
 from tickerlens.operators import sentiment as S
-from tickerlens.session import use_utc
+from tickerlens.operators import tone
+from tickerlens.operators.feeds import validate_feed_responses
+from tickerlens.session import materialize, use_utc
 from tickerlens.sources import tables
 
 
@@ -100,3 +104,33 @@ def provider_tone(spark: SparkSession, root: str) -> DataFrame:
     """Mean article polarity and counts per provider and UTC day."""
     use_utc(spark)
     return S.provider_tone(tables.news_articles(spark, root), _lexicon(spark, root))
+
+
+def _labelled_tones(spark: SparkSession, root: str) -> DataFrame:
+    """The sentiment feed's items with the provider's label and the lexicon's polarity."""
+    items = tone.labelled_items(validate_feed_responses(tables.feed_responses(spark, root)))
+    return materialize(_lexicon(spark, root).with_polarity(items).select("url", "label", "polarity"), "labelled-tones")
+
+
+def learned_sentence_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Sentence labels and majority label of every Bitcoin article, by a model
+    learnt from the sentiment feed's own labels."""
+    model = tone.learn_tone(_labelled_tones(spark, root))
+    return S.learned_article_sentiment(tables.news_articles(spark, root), _lexicon(spark, root), model)
+
+
+def sentiment_model_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Whether learning pays: per label of the sentiment feed, the items that
+    the lexicon's sign and the learned model label rightly.
+
+    Each item is judged by a model that has not seen it: items fall into two
+    halves by their URL, and each half is labelled by the other's model.
+    """
+    items = _labelled_tones(spark, root)
+    half = F.crc32("url") % 2
+    cards = [
+        tone.label_scorecard(items.where(half == k), tone.learn_tone(items.where(half != k)), polarity_label(F.col("polarity")))
+        for k in (0, 1)
+    ]
+    counts = ("item_count", "lexicon_correct", "model_correct")
+    return cards[0].unionByName(cards[1]).groupBy("label").agg(*(F.sum(c).alias(c) for c in counts))
