@@ -15,6 +15,13 @@ def test_symbol_filter_and_pruning_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<msg_id:bigint,symbol:string,priceUsd:string,timestamp:bigint>" in plan
 
 
+def test_ticks_are_shuffled_before_they_are_copied_into_windows(spark, small_dir):
+    plan = _plan(rates.price_windows(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 1
+    # Operators are listed from the last to the first.
+    assert plan.index("explode(filter(") < plan.index("Exchange hashpartitioning")
+
+
 def test_top_n_limits_each_group_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in _plan(pages.feed_top_n(spark, small_dir))
 
