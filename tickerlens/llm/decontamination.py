@@ -44,8 +44,8 @@ def _winnowed(grams: Column, gram: int, window: int) -> Column:
     """The least gram hash of every window: ``print``, the place of the first
     window that can hold it, and the hashes of all windows that can.
 
-    With grams of half a window, the two grams at a window's ends cover all of
-    its words, so their hashes together stand for the window's text.
+    With grams of at least half a window, the two grams at a window's ends cover
+    all of its words, so their hashes together stand for the window's text.
     """
     reach = window - gram  # grams in a window, less one
 
@@ -79,7 +79,7 @@ def _winnowed(grams: Column, gram: int, window: int) -> Column:
 
 def _fingerprinted(texts: DataFrame, window: int) -> DataFrame:
     """Add the words' ``hashes`` and the winnowed ``fingerprints`` of ``words``."""
-    gram = window // 2
+    gram = (window + 1) // 2
     texts = texts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     return texts.withColumn("fingerprints", _winnowed(_hashes(gram, F.col("hashes")), gram, window))
 
@@ -94,11 +94,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, keys: list[str], windo
     """One row per document: ``keys``, ``n_words``, ``hits`` and ``items``.
 
     ``hits`` holds the places (from zero) of all words inside an occurrence of
-    ``window`` consecutive words of a benchmark item; an item with fewer words
-    counts as one window.  ``items`` are the ids, as strings in order, of the
+    ``window`` (two or more) consecutive words of a benchmark item; an item with
+    fewer words counts as one window.  ``items`` are the ids, as strings in order, of the
     items that occur.  ``keys`` name a document row.  NULL and empty texts have
     no words and no hits; items without an id are found but not listed.
     """
+    if window < 2:
+        raise ValueError("a window has at least two words")
     items = _fingerprinted(benchmark.select("item_id", words_of(F.col("text")).alias("words")), window)
     items = items.withColumn("length", F.least(F.size("words"), F.lit(window))).where("length > 0")
     lengths = [r[0] for r in items.where(F.col("length") < window).select("length").distinct().collect()]
