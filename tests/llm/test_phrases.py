@@ -12,8 +12,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
-from tickerlens.llm import collocations, hard_negatives, passages, words
+from tickerlens.llm import bitmaps, collocations, hard_negatives, passages, words
 
 PLAIN = "the of and market coin price news rises falls with from over under again trade bank".split()
 
@@ -115,6 +116,19 @@ def test_collocations_match_counts_of_all_phrases(spark, longest, shards, monkey
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_phrases_that_share_a_bit_with_earlier_ones_are_counted_whole(spark):
+    code = lambda word: np.uint64(xxhash.xxh64_intdigest(word) ^ xxhash.xxh64_intdigest("en"))
+    early = [f"e{i}" for i in range(4096)]
+    taken = set(bitmaps.bucket(np.array([code(w) for w in early])).tolist())
+    singles = np.array([code(f"w{i}") for i in range(40_000)])
+    word = f"w{next(i for i, bit in enumerate(bitmaps.bucket(singles * words.BASE + singles)) if int(bit) in taken)}"
+    run = " ".join([word] * 9)  # too rare in one shard, frequent in both
+    texts = [". ".join([run, *early * 10]), run]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").coalesce(1)
+    found = {r.phrase: r.n for r in collocations.phrase_counts(docs, 3, 10, 2).where("size > 0").collect()}
+    assert [found.get(" ".join([word] * k)) for k in (1, 2, 3)] == [18, 16, 14]
+
+
 def test_scores_beyond_64_bits_are_exact(spark, monkeypatch):
     a, l, r = 3_000_000_000_000, 3_000_000_000_007, 4_000_000_000_001
     counts = [(0, "en", "", 10**14), (1, "en", "new", l), (1, "en", "york", r), (2, "en", "new york", a)]

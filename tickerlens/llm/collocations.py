@@ -66,10 +66,12 @@ def _count(texts: pa.Array, lang: str, step: int, since: np.ndarray, shards: int
         yield rows(1, words.distinct, n, np.zeros(len(n), int), hashes)
         yield rows(0, pa.array([b""]), np.array([len(words.codes)]), np.zeros(1, int), np.zeros(1, np.uint64))
 
-    # Places, ids, hashes and names of the phrases one word shorter.
+    # Places, ids, hashes, names and first steps of the phrases one word shorter.
     at, ids, hashes, names = np.arange(len(words.codes)), words.codes, single, words.distinct
+    began = np.zeros(len(at), int)
     for size in range(2, longest + 1):
-        start = since[bucket(hashes)].astype(int)
+        # Phrases can share a bit, so it may tell of a step before the parts themselves were counted.
+        start = np.maximum(since[bucket(hashes)], began)
         start = np.maximum(start[:-1], start[1:])
         follows = (at[1:] == at[:-1] + 1) & (start <= step)
         if size == 2:
@@ -82,7 +84,8 @@ def _count(texts: pa.Array, lang: str, step: int, since: np.ndarray, shards: int
         at, hashes = at[here], hashes[here] * BASE + single[at[here] + size - 1]
         added = words.codes[at[example] + size - 1]
         names = pc.binary_join_element_wise(names.take(pa.array(before[example])), words.distinct.take(pa.array(added)), b" ")
-        ids, start = inverse, start[here][example]
+        ids, began = inverse, start[here]
+        start = began[example]
         counted = start + shards > step
         yield rows(size, names.filter(pa.array(counted)), n[counted], start[counted], hashes[example][counted])
 
