@@ -68,7 +68,9 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
         "print",
         F.explode(F.array(*(F.struct(F.lit(p).alias("places"), F.col("print").bitwiseAND(F.lit(signed(m))).alias("bytes")) for p, m in masks))).alias("key"),
     ).select("print", "key.places", "key.bytes")
-    a, b = index.alias("a"), index.alias("b")
+    # The index has a row for every key of a fingerprint.  Spark judges it by the fingerprints alone
+    # and would broadcast it, so the shuffled join is asked for.
+    a, b = index.alias("a"), index.hint("merge").alias("b")
     shared = _shared_bytes(F.col("a.print"), F.col("b.print"))
     # A pair that shares more bytes meets under several keys; only its lowest shared places count.
     highest = {p: p.bit_length() for p, _ in masks}
