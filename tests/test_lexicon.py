@@ -32,3 +32,18 @@ def test_scores_match_sums_by_hand_and_ignore_unused_words(spark, small_dir):
         lexicon = S.Lexicon(table)
         assert Counter((r.article_id, tuple(r.labels)) for r in S.sentence_sentiment(news, lexicon).collect()) == labels
         assert Counter((r.article_id, round(r.polarity, 9)) for r in S.document_polarity(news, lexicon).collect()) == polarity
+
+
+def test_small_news_files_share_a_micro_batch(spark, tmp_path):
+    from tickerlens.plans.archive import article_sentiment_stream
+    from tickerlens.sources.schemas import NEWS_ARTICLES
+
+    # Made-up articles, each in a file of its own.
+    texts = {"a": "Bitcoin is good. Bitcoin waits.", "b": "Bitcoin is bad.", "c": "No coin here.", "d": "BTC. BTC!"}
+    for key, text in texts.items():
+        row = tuple({"article_id": key, "content": text}.get(name) for name in NEWS_ARTICLES.names)
+        spark.createDataFrame([row], NEWS_ARTICLES).coalesce(1).write.mode("append").parquet(f"{tmp_path}/news_articles.parquet")
+    spark.createDataFrame([("good", 1.0), ("bad", -1.0)], "word string, weight double").write.parquet(f"{tmp_path}/sentiment_lexicon.parquet")
+    got = {r.article_id: r.sentiment for r in article_sentiment_stream(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    assert got == {"a": "neutral", "b": "negative", "d": None}
+    assert len(list((tmp_path / "out" / "labels").glob("batch=*"))) == 1

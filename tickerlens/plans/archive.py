@@ -15,6 +15,8 @@ from tickerlens.sources.schemas import NEWS_ARTICLES, RATE_TICKS
 from tickerlens.streaming import jobs as SJ
 from tickerlens.streaming.core import table_stream
 
+#: Stored bytes of a micro-batch of news; small files share one, so that many of them cost little more than one large file.
+BATCH_BYTES = 1 << 30
 LANDED_TICKS = T.StructType([*RATE_TICKS.fields, T.StructField("day", T.StringType())])
 CURATED_RATES = T.StructType(
     [
@@ -209,7 +211,8 @@ def article_sentiment_stream(spark: SparkSession, root: str, work_dir: str | Non
         write(batch, batch_id)
         show(spark.read.parquet(f"{out}/labels/batch={batch_id}"), batch_id)
 
-    run_batches(table_stream(spark, root, "news_articles", NEWS_ARTICLES, 1), handle, f"{out}/checkpoint")
+    news = table_stream(spark, root, "news_articles", NEWS_ARTICLES, max_bytes_per_trigger=BATCH_BYTES)
+    run_batches(news, handle, f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/labels").select("article_id", "text", "timestamp", "sentiment")
 
 
