@@ -13,16 +13,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: link each node's larger
     neighbours to its least neighbour, then its smaller ones.  Only links move
-    between tasks; each round is written, so a lost executor repeats one round.
+    between tasks, never through Spark's driver; each round is written, so a
+    lost executor repeats one round.
     """
     links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     while True:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        large = both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
         roots = large.groupBy("a").agg(F.min("b").alias("root"))
-        small = large.join(roots, "a").select(F.explode(F.array("a", "b")).alias("a"), "root").where("a <> root")
+        small = large.join(roots.hint("merge"), "a").select(F.explode(F.array("a", "b")).alias("a"), "root").where("a <> root")
         links = materialize(small.select("a", F.col("root").alias("b")).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

@@ -91,24 +91,37 @@ def near_duplicate_groups(docs: DataFrame, keys: list[str]) -> DataFrame:
     several components when ids are missing or repeat.  NULL and empty texts
     have fingerprint zero and are linked like any other.  Copies share a
     fingerprint, so only distinct fingerprints are compared.
+
+    Joins with a row for every document or component ask for a shuffle: Spark
+    judges them by the compressed size of stored columns and would send
+    documents' keys through its driver.  The smaller side is stored first, so
+    that a group of very many copies can be split between tasks.
     """
     columns = list(dict.fromkeys([*keys, "doc_id"]))
     prints = materialize(docs.select(*columns, fingerprint("text").alias("print")), "fingerprints")
     roots = connected_components(near_fingerprints(prints.select("print").distinct()))
-    rooted = prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rooted.join(names, "root").select(*columns, "print", "root", "component_id")
+    roots = roots.withColumnRenamed("node", "print").hint("merge")
+    rooted = prints.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    names = materialize(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "component-names")
+    return rooted.join(names.hint("merge"), "root").select(*columns, "print", "root", "component_id")
+
+
+def later_copies(groups: DataFrame) -> DataFrame:
+    """The rows of ``groups`` (with row keys) but one of each component: the one with the smallest ``doc_id``."""
+    first = groups.groupBy("root").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *ROW)).alias("first"), F.count("*").alias("rows")
+    )
+    first = materialize(first.where("rows > 1").select("root", "first"), "first-copies")
+    return groups.join(first.hint("merge"), "root").where(
+        (F.col(ROW[0]) != F.col(f"first.{ROW[0]}")) | (F.col(ROW[1]) != F.col(f"first.{ROW[1]}"))
+    )
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest ``doc_id``."""
     docs = with_row_key(docs)
     groups = materialize(near_duplicate_groups(docs, ROW), "near-duplicates")
-    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *ROW)).alias("first"))
-    rest = groups.join(first, "root").where(
-        (F.col(ROW[0]) != F.col(f"first.{ROW[0]}")) | (F.col(ROW[1]) != F.col(f"first.{ROW[1]}"))
-    )
-    return without_rows(docs, rest)
+    return without_rows(docs, later_copies(groups))
 
 
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,9 @@ from tickerlens.session import materialize
 
 ROW_FILE, ROW_AT = "_row_file", "_row_at"
 ROW = [ROW_FILE, ROW_AT]
+#: Up to so many row keys are broadcast, at about 150 bytes each; beyond it both
+#: sides are shuffled.
+BROADCAST_KEYS = 300_000
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,10 +38,11 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` (with row keys) less the rows whose keys are in ``dropped``.
 
-    The keys are written first, so that Spark knows their size when it
-    chooses between broadcasting them and shuffling the documents.
+    The keys are written first and counted.  Stored they take some 5 bytes each,
+    by which Spark would broadcast far more of them than its driver can hold.
     """
     keys = materialize(dropped.select(*ROW), "dropped-rows")
+    keys = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys.hint("merge")
     return docs.join(keys, ROW, "left_anti").drop(*ROW)
 
 
