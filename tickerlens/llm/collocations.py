@@ -38,13 +38,24 @@ BLOCK_BYTES = 8 << 20
 NEVER = 255
 NO_LANGUAGE = "und"
 BLANKS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
-COUNTS = "size int, lang string, phrase string, n long, last int, bit int"
+#: Bytes of all texts for each part of the phrases; one task adds up a part of a language and size at once.
+PART_BYTES = 16 << 20
+#: Phrases travel many to a row: joined by line ends, which no phrase holds, with the number of occurrences of each.
+KEY = ["size", "lang", "last", "part"]
+COUNTS = "size int, lang string, last int, part int, phrases string, n array<long>"
 
 
-def _count(texts: pa.Array, lang: str, step: int, since: np.ndarray, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
+def _language(lang: str) -> np.uint64:
+    """Tells apart the hashes of the same word in different languages."""
+    return np.uint64(xxhash.xxh64_intdigest(lang))
+
+
+def _count(
+    texts: pa.Array, lang: str, step: int, since: np.ndarray, shards: int, longest: int, parts: int
+) -> Iterator[pa.RecordBatch]:
     """Occurrences of the phrases of one language that are counted in this step.
 
-    ``since`` tells from which step on a phrase is frequent, by its ``bit``;
+    ``since`` tells from which step on a phrase is frequent, by its bit;
     ``last`` is the step that completes its own cycle.  A row of size zero
     counts all words.
     """
@@ -52,23 +63,39 @@ def _count(texts: pa.Array, lang: str, step: int, since: np.ndarray, shards: int
     if not len(words.codes):
         return
 
-    def rows(size: int, phrases: pa.Array, n: np.ndarray, start: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-        full = lambda value, kind: pa.array([value], kind).take(pa.array(np.zeros(len(n), np.int32)))
-        last = pa.array((start + (shards - 1)).astype(np.int32))
-        columns = [full(size, pa.int32()), full(lang, pa.string()), phrases.cast(pa.string()), pa.array(n), last, pa.array(bucket(hashes))]
-        return pa.RecordBatch.from_arrays(columns, names=["size", "lang", "phrase", "n", "last", "bit"])
-
-    single = words.hashes() ^ np.uint64(xxhash.xxh64_intdigest(lang))
+    def rows(size: int, at: np.ndarray, n: np.ndarray, start: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        """The phrases at the places ``at``, a row for each part and first step."""
+        group = start * parts + ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(group)
+        held, cuts = np.unique(group[order], return_index=True)
+        cuts = pa.array(np.append(cuts, len(order)).astype(np.int32))
+        spelled = [words.distinct.take(pa.array(words.codes[at[order] + k])) for k in range(size)] or [pa.array([b""])]
+        phrases = pa.ListArray.from_arrays(cuts, pc.binary_join_element_wise(*spelled, b" "))
+        columns = {
+            "size": pa.array(np.full(len(held), size, np.int32)),
+            "lang": pa.array([lang] * len(held), pa.string()),
+            "last": pa.array((held // parts + shards - 1).astype(np.int32)),
+            "part": pa.array((held % parts).astype(np.int32)),
+            "phrases": pc.binary_join(phrases, b"\n").cast(pa.string()),
+            "n": pa.ListArray.from_arrays(cuts, pa.array(n[order])),
+        }
+        return pa.RecordBatch.from_pydict(columns)
+
+    def examples(ids: np.ndarray, distinct: int) -> np.ndarray:
+        """A place of each id."""
+        places = np.zeros(distinct, np.int64)
+        places[ids] = np.arange(len(ids))
+        return places
+
+    # Places, ids, hashes and first steps of the phrases one word shorter.
+    at, ids, distinct = np.arange(len(words.codes)), words.codes, len(words.distinct)
+    single = hashes = words.hashes() ^ _language(lang)
+    began = np.zeros(len(at), np.int64)
     if step < shards:
-        n = np.bincount(words.codes, minlength=len(words.distinct))
-        hashes = np.zeros(len(n), np.uint64)
-        hashes[words.codes] = single
-        yield rows(1, words.distinct, n, np.zeros(len(n), int), hashes)
-        yield rows(0, pa.array([b""]), np.array([len(words.codes)]), np.zeros(1, int), np.zeros(1, np.uint64))
-
-    # Places, ids, hashes, names and first steps of the phrases one word shorter.
-    at, ids, hashes, names = np.arange(len(words.codes)), words.codes, single, words.distinct
-    began = np.zeros(len(at), int)
+        example = examples(ids, distinct)
+        yield rows(1, example, np.bincount(ids), began[example], hashes[example])
+        yield rows(0, at[:1], np.array([len(at)]), began[:1], np.zeros(1, np.uint64))
+
     for size in range(2, longest + 1):
         # Phrases can share a bit, so it may tell of a step before the parts themselves were counted.
         start = np.maximum(since[bucket(hashes)], began)
@@ -76,18 +103,43 @@ def _count(texts: pa.Array, lang: str, step: int, since: np.ndarray, shards: int
         follows = (at[1:] == at[:-1] + 1) & (start <= step)
         if size == 2:
             follows &= words.joined[:-1]
+        if size == longest:
+            follows &= start + shards > step
         here = np.flatnonzero(follows)
         if not len(here):
             return
-        before = ids[here]
-        _, example, inverse, n = np.unique(before * len(names) + ids[here + 1], return_index=True, return_inverse=True, return_counts=True)
-        at, hashes = at[here], hashes[here] * BASE + single[at[here] + size - 1]
-        added = words.codes[at[example] + size - 1]
-        names = pc.binary_join_element_wise(names.take(pa.array(before[example])), words.distinct.take(pa.array(added)), b" ")
-        ids, began = inverse, start[here]
-        start = began[example]
-        counted = start + shards > step
-        yield rows(size, names.filter(pa.array(counted)), n[counted], start[counted], hashes[example][counted])
+        coded = pa.array(ids[here] * distinct + ids[here + 1]).dictionary_encode()
+        ids, distinct = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+        at, began = at[here], start[here]
+        hashes = hashes[here] * BASE + single[at + size - 1]
+        example = examples(ids, distinct)
+        counted = began[example] + shards > step
+        example = example[counted]
+        if len(example):
+            yield rows(size, at[example], np.bincount(ids)[counted], began[example], hashes[example])
+
+
+def _add_up(rows: pa.Table, step: int, least: int, longest: int) -> pa.Table:
+    """All counts of one part in one row, with the ``bits`` of the phrases that are frequent and can grow.
+
+    Complete phrases below the threshold are dropped.
+    """
+    size, lang, last = (rows[name][0].as_py() for name in ("size", "lang", "last"))
+    each = {"phrase": pc.list_flatten(pc.split_pattern(rows["phrases"], "\n")), "n": pc.list_flatten(rows["n"])}
+    counts = pa.table(each).group_by("phrase", use_threads=False).aggregate([("n", "sum")]).combine_chunks()
+    frequent = counts.filter(pc.greater_equal(counts["n_sum"], least))
+    if size and last == step:
+        counts = frequent
+    bits = np.zeros(0, np.int32)
+    if 0 < size < longest and len(frequent):
+        single = split_words(pa.concat_arrays(frequent["phrase"].chunks), BLANKS).hashes() ^ _language(lang)
+        bits = bucket(reduce(lambda hashes, word: hashes * BASE + word, single.reshape(-1, size).T))
+
+    whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    phrases, n = (pa.concat_arrays(counts[name].chunks or [pa.array([], counts[name].type)]) for name in ("phrase", "n_sum"))
+    merged = rows.select(KEY).slice(0, 1).append_column("phrases", pc.binary_join(whole(phrases), "\n"))
+    merged = merged.append_column("n", whole(n)).append_column("bits", whole(pa.array(bits)))
+    return merged if len(n) else merged.slice(1)
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, shards: int = SHARDS) -> DataFrame:
@@ -104,9 +156,10 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, s
     dealt = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text", (F.monotonically_increasing_id() % shards).alias("shard"))
     dealt.write.partitionBy("shard").parquet(path)
     texts = spark.read.schema("lang string, text string, shard int").parquet(path)
+    parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
 
     since = np.full(BITS, NEVER, np.uint8)
-    key, running, done = ["size", "lang", "phrase"], None, []
+    running, done = None, []
     step, end = 0, shards
     while step < end:
         shared = spark.sparkContext.broadcast(since)
@@ -116,25 +169,17 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, s
                 for lang in batch["lang"].unique().to_pylist():
                     own = batch["text"].filter(pc.equal(batch["lang"], lang))
                     for block in blocks(own, BLOCK_BYTES):
-                        yield from _count(own[block], lang, step, shared.value, shards, longest)
+                        yield from _count(own[block], lang, step, shared.value, shards, longest, parts)
 
         counts = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(count, COUNTS)
-        counts = counts.withColumn("earlier", F.lit(0).cast("long"))
         if running is not None:
-            counts = counts.unionByName(running.where(F.col("last") >= step).drop("fresh").withColumn("earlier", F.col("n")))
-        summed = counts.groupBy(*key).agg(
-            F.sum("n").alias("n"), F.max("last").alias("last"), F.max("bit").alias("bit"), F.sum("earlier").alias("earlier")
-        )
-        # Complete phrases below the threshold are dropped.
-        running = materialize(
-            summed.where((F.col("last") > step) | (F.col("n") >= least) | (F.col("size") == 0)).select(
-                *key, "n", "last", "bit", ((F.col("n") >= least) & (F.col("earlier") < least)).alias("fresh")
-            ),
-            "phrase-counts",
-        )
-        done.append(running.where(F.col("last") == step).select(*key, "n"))
+            counts = counts.unionByName(running.where(F.col("last") >= step).drop("bits"))
+        summed = counts.groupBy(*KEY).applyInArrow(lambda rows: _add_up(rows, step, least, longest), f"{COUNTS}, bits array<int>")
+        running = materialize(summed, "phrase-counts")
+        each = F.arrays_zip(F.split("phrases", "\n").alias("phrase"), F.col("n"))
+        done.append(running.where(F.col("last") == step).select("size", "lang", F.inline(each)))
         step += 1
-        fresh = bitmap(running.where(F.col("fresh") & F.col("size").between(1, longest - 1)), F.col("bit")) & (since == NEVER)
+        fresh = bitmap(running.select(F.explode("bits").alias("bit")), F.col("bit")) & (since == NEVER)
         if fresh.any():
             since[fresh] = step
             end = step + shards
