trend_forecast_with_error: make the trend's weights once per window

Symptom: trend_forecast_with_error spent most of its CPU on the linear trend, a sum of about ten products per window.
Evidence: the lambda over the prices used the array's length, so the sliced array was built again for every price; the two stages with the trend took 19 of 36 CPU seconds in the event log.
Fix: the weights come from one sequence per window, and the lambda only multiplies; the order of the sums and the results stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 654 -> 285 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.24 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 9402 -> 698 s, shuffle 0.49 -> 0.51 GB, spill 3.52 -> 0.00 GB, read 1.99 -> 1.17 GB, longest task 476 -> 41 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 802 -> 326 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.24 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -22,9 +22,9 @@ def linear_trend(y: Column) -> Column:
     and runs inside one projection.
     """
     m = F.size(y)
-    weighted = F.transform(
-        y, lambda v, i: (F.lit(6) * (i + 1) - F.lit(2) * m - F.lit(4)).cast("double") * v
-    )
+    # Weights are made once per row; a lambda that names ``m`` would build ``y`` again for each value.
+    weights = F.sequence(2 - 2 * m, 4 * m - 4, F.lit(6))
+    weighted = F.zip_with(y, weights, lambda v, w: w.cast("double") * v)
     return (
         F.when(m == 1, F.element_at(y, 1))
         .when(m >= 2, array_sum(weighted) / (m * (m - 1)).cast("double"))
