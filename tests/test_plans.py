@@ -31,3 +31,7 @@ def test_rolling_error_never_windows_a_whole_coin(spark, small_dir):
     # Every window operator is partitioned by (coin, hour) or runs over the
     # one-row-per-hour carry table, never by coin alone over all windows.
     assert "_chunk" in plan
+
+
+def test_trend_is_computed_before_the_rolling_error_branches(spark, small_dir):
+    assert "zip_with(" not in _plan(rates.trend_forecast_with_error(spark, small_dir))
