@@ -22,6 +22,11 @@ def test_ticks_are_shuffled_before_they_are_copied_into_windows(spark, small_dir
     assert plan.index("explode(filter(") < plan.index("Exchange hashpartitioning")
 
 
+def test_ticks_are_sorted_before_they_are_copied_into_windows(spark, small_dir):
+    plan = _plan(rates.price_windows(spark, small_dir))
+    assert plan.index("explode(sequence(") < plan.index("ObjectHashAggregate")
+
+
 def test_top_n_limits_each_group_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in _plan(pages.feed_top_n(spark, small_dir))
 
