@@ -8,8 +8,7 @@ which are small enough to send to every task.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -30,23 +29,35 @@ ALPHA, BETA, L1, L2 = 1.0, 1.0, 6.0, 0.01
 #: Bytes of a word's beginning.
 STEMS = (6, 7)
 THRESHOLD = 0.7
-WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
+#: Lower-cases letters, keeps digits and bytes beyond ASCII, and blanks all that lies between words.
+WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 #: Words hashed at once, so that a very long text needs little memory.
 BLOCK = 1 << 18
 
 
 def features(text: str | None) -> Iterator[np.ndarray]:
     """Hashed features of a text, block by block; blocks overlap by two words."""
-    words = WORD.findall((text or "").encode().lower())
+    words = (text or "").encode().translate(WORD_BYTES).split()
     for start in range(0, len(words), BLOCK):
         block = words[max(start - 2, 0) : start + BLOCK]
         h = np.fromiter(map(crc32, block), np.uint64)
-        stems = [np.fromiter((crc32(w[:size]) for w in block), np.uint64) + np.uint64(size) for size in STEMS]
+        lengths = np.fromiter(map(len, block), np.int64)
+        stems = []
+        for size in STEMS:
+            stem = h + np.uint64(size)  # shorter words are their own beginning
+            stem[lengths > size] = [crc32(w[:size]) + size for w in block if len(w) > size]
+            stems.append(stem)
         odd = np.uint64(0x9E3779B97F4A7C15)
         grams = [h * odd, (h[:-1] * np.uint64(31) + h[1:] + np.uint64(1)) * odd, (h[:-2] * np.uint64(37) + h[2:] + np.uint64(2)) * odd]
         yield np.concatenate([*grams, *(stem * odd for stem in stems)]) >> np.uint64(64 - BITS)
 
 
+def _distinct(found: Iterable[np.ndarray]) -> np.ndarray:
+    """Each feature once, in ascending order.  Sorting is much faster here than ``np.unique``, which hashes."""
+    at = np.sort(np.concatenate([np.empty(0, np.uint64), *found]).astype(np.int64))
+    return at[np.diff(at, prepend=-1) > 0]
+
+
 def _sigmoid(x: float) -> float:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
@@ -59,23 +70,29 @@ def fit(examples: pd.DataFrame) -> dict[int, float]:
     size = 1 << BITS
     z, n = np.zeros(size + 1), np.zeros(size + 1)
     examples = examples.sort_values(["place", "text"])
-    rows = [np.append(np.unique(np.concatenate([*features(t), np.empty(0, np.uint64)])), np.uint64(size)).astype(np.int64) for t in examples["text"]]
-    penalty = lambda at: np.where(at == size, 0.0, L1)
-
-    def weights(at: np.ndarray) -> np.ndarray:
-        lasso = penalty(at)
-        return np.where(np.abs(z[at]) <= lasso, 0.0, -(z[at] - np.sign(z[at]) * lasso) / ((BETA + np.sqrt(n[at])) / ALPHA + L2))
+    rows = [np.append(_distinct(features(t)), size) for t in examples["text"]]
+
+    def weights(z: np.ndarray, root: np.ndarray) -> np.ndarray:
+        """Weights of features in ascending order up to the intercept, which has no L1 penalty."""
+        lasso = np.full(len(z), L1)
+        lasso[-1] = 0
+        w = np.zeros(len(z))
+        kept = np.flatnonzero(np.abs(z) > lasso)
+        z, root, lasso = z[kept], root[kept], lasso[kept]
+        w[kept] = -(z - np.sign(z) * lasso) / ((BETA + root) / ALPHA + L2)
+        return w
 
     for _ in range(EPOCHS):
         for at, target in zip(rows, examples["target"]):
-            w = weights(at)
+            z_at, n_at = z[at], n[at]
+            root = np.sqrt(n_at)
+            w = weights(z_at, root)
             g = _sigmoid(w.sum()) - target
-            rate = (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / ALPHA
-            z[at] += g - rate * w
-            n[at] += g * g
-    every = np.arange(size + 1)
-    w = weights(every)
-    return {int(i): float(w[i]) for i in every[w != 0]}
+            n_at += g * g
+            z[at] = z_at + (g - (np.sqrt(n_at) - root) / ALPHA * w)
+            n[at] = n_at
+    w = weights(z, np.sqrt(n))
+    return {int(i): float(w[i]) for i in np.flatnonzero(w)}
 
 
 def train(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
@@ -105,9 +122,8 @@ def toxicity_scores(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
         used = dense != 0
 
         def one(text: str | None) -> float:
-            found = [at[used[at]] for at in features(text)]
-            at = np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
-            return float(_sigmoid(dense[-1] + dense[at.astype(np.int64)].sum()))
+            at = _distinct(found[used[found]] for found in features(text))
+            return float(_sigmoid(dense[-1] + dense[at].sum()))
 
         for batch in batches:
             yield batch.map(one, na_action=None).astype(float)
