@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,18 @@ def test_latest_version_of_an_article(spark, scratch):
     assert got == {"a": ("2", "newer", 4, 4), "b": ("1", None, 1, 1)}
 
 
+def test_versions_of_repeated_and_missing_articles(spark, scratch):
+    row = lambda i, day, content: {"article_id": i, "day": day, "content": content}
+    rows = [row("a", "1", "x"), row("a", "1", "x"), row("a", "1", "x "), row("b", None, ""), row("b", None, None), row(None, "1", None), row(None, "1", None)]
+    _store(spark, scratch, news_articles=rows)
+    got = insight.current_articles(spark, scratch)
+    # Texts are no shuffle keys, which would send each of them several times.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert not any("content#" in keys for keys in re.findall(r"hashpartitioning\(([^)]*)\)", plan))
+    found = {r.article_id: (r.day, r.content, r.landing_count, r.version_count) for r in got.collect()}
+    assert found == {"a": ("1", "x ", 3, 2), "b": (None, "", 2, 2), None: ("1", None, 2, 1)}
+
+
 def test_scorecard_takes_the_first_price_within_reach(spark, scratch):
     at = lambda s: DAY + dt.timedelta(seconds=s)
     served = lambda s, lr, **more: {"batch_id": 1, "written_at": DAY, "end_window": at(s), "start_window": DAY, "currency": "BTC", "prediction_lr": lr, "prediction_arf": 12.0, "real_previous_value": 9.0, **more}

current_articles: shuffle article texts once

Symptom: current_articles shuffled about four times the size of its stored input.
Evidence: counting the different texts made the text a grouping key, so it was sent both as key and inside the row, and the whole row was sent again in a second shuffle (37 and 28 MB).
Fix: different texts are counted from rows that hold only the article's id and the text's SHA-256; the full rows are merged before their only shuffle. No join or broadcast is needed. The table is now scanned twice, the second time for two columns.
Effect: at 1 GB of input CPU 209 -> 175 s, shuffle 0.65 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.33 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 70 MB; at 6 GB of input CPU 377 -> 314 s, shuffle 3.91 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.97 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 170 -> 203 MB; with hot keys, at 1 GB of input CPU 194 -> 136 s, shuffle 0.65 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.33 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 102 -> 70 MB.

@@ -25,12 +25,21 @@ def _priced_ticks(spark: SparkSession, root: str, name: str) -> DataFrame:
 def current_articles(spark: SparkSession, root: str) -> DataFrame:
     """Every archived article once, in its latest version: the one landed on
     the last day and, among those, the longest; with the number of its
-    landings and of its different texts."""
+    landings and of its different texts.
+
+    Different texts are told apart by their SHA-256 and counted from rows of
+    their own, so the texts themselves are shuffled once.
+    """
     news = tables.news_articles(spark, root)
     copied = ["provider", "day", "title", "content", "language", "url", "timestamp"]
-    newest = F.max_by(F.struct(*copied), F.struct("day", F.coalesce(F.length("content"), F.lit(-1))))
-    texts = F.count_distinct("content") + F.max(F.col("content").isNull().cast("bigint"))
-    found = news.groupBy("article_id").agg(newest.alias("row"), F.count("*").alias("landing_count"), texts.alias("version_count"))
+    rank = F.struct("day", F.coalesce(F.length("content"), F.lit(-1)))
+    landings = news.select("article_id", F.struct(*copied).alias("row"), rank.alias("rank"))
+    texts = news.select("article_id", F.unhex(F.sha2("content", 256)).alias("text")).distinct().select("article_id", F.lit(True).alias("is_text"))
+    found = (
+        landings.unionByName(texts, allowMissingColumns=True)
+        .groupBy("article_id")
+        .agg(F.max_by("row", "rank").alias("row"), F.count("rank").alias("landing_count"), F.count("is_text").alias("version_count"))
+    )
     return found.select("article_id", "row.*", "landing_count", "version_count")
 
 
